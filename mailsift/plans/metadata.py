@@ -39,7 +39,8 @@ def loaded_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_metadata_table(df: DataFrame, keys=(KEY,)) -> CleanResult:
     """Load, type and clean a metadata table with the default rules."""
-    typed = infer_and_cast(loaded(df), [c for c in df.columns if c not in keys])
+    table = loaded(df)
+    typed = infer_and_cast(table, [c for c in table.columns if c not in keys])
     return clean_table(typed, DEFAULT_RULES, keys=keys, normalize=False)
 
 

@@ -12,12 +12,10 @@ be split across tasks. All later work on the records is Spark expressions.
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,26 +23,14 @@ from pyspark.sql import types as T
 from mailsift.functions.columns import col
 from mailsift.functions.tokens import LOAD_TOKENS
 from mailsift.operators.clean import nullify_tokens
+from mailsift.sources import csv_tasks
+from mailsift.sources.csv_tasks import MissingColumnError
 
-_CHUNK_ROWS = 20_000
-_MAX_LAYOUTS = 10_000
-
-
-class MissingColumnError(ValueError):
-    """A CSV file's header lacks a required column."""
-
-
-def _decoded(blob, encoding: str, translate_newlines: bool) -> str:
-    text = bytes(blob).decode(encoding)
-    if translate_newlines:
-        text = text.replace("\r\n", "\n").replace("\r", "\n")
-    return text
+cloudpickle.register_pickle_by_value(csv_tasks)
 
+_MAX_LAYOUTS = 10_000
 
-def _records(text: str) -> tuple[list[str], Iterator[list[str]]]:
-    reader = csv.reader(io.StringIO(text, newline=""))
-    header = next(reader, [])
-    return header, (row for row in reader if row)
+__all__ = ["MissingColumnError", "parse_csv_files", "csv_headers", "read_messages_csv", "read_table_csv"]
 
 
 def parse_csv_files(
@@ -76,31 +62,15 @@ def parse_csv_files(
     )
     out_names = [key, "record_no", *wanted]
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        csv.field_size_limit(sys.maxsize)
-        buf: list[list] = []
-        for pdf in batches:
-            for file_key, blob in zip(pdf["k"], pdf["c"]):
-                header, rows = _records(_decoded(blob, encoding, translate_newlines))
-                pos = {name: i for i, name in enumerate(header)}
-                absent = [c for c in wanted if c not in pos]
-                if required and absent:
-                    raise MissingColumnError(
-                        f"CSV file {file_key!r}: header {header!r} lacks column(s) {absent!r}"
-                    )
-                idx = [pos.get(c) for c in wanted]
-                for n, row in enumerate(rows, start=1):
-                    width = len(row)
-                    buf.append(
-                        [file_key, n]
-                        + [row[i] if i is not None and i < width else missing for i in idx]
-                    )
-                    if len(buf) >= _CHUNK_ROWS:
-                        yield pd.DataFrame(buf, columns=out_names)
-                        buf = []
-        if buf:
-            yield pd.DataFrame(buf, columns=out_names)
-
+    parse = partial(
+        csv_tasks.parse_batches,
+        columns=wanted,
+        out_names=out_names,
+        encoding=encoding,
+        translate_newlines=translate_newlines,
+        required=required,
+        missing=missing,
+    )
     return files.select(col(key).alias("k"), col(content).alias("c")).mapInPandas(parse, schema)
 
 
@@ -112,14 +82,7 @@ def csv_headers(
     Only the layouts (one short list of names each) reach the driver; their
     number is checked, since it is schema, not data.
     """
-    def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for file_key, blob in zip(pdf["k"], pdf["c"]):
-                head, _ = _records(_decoded(blob, encoding, False))
-                out.append((file_key, head))
-            yield pd.DataFrame(out, columns=["k", "header"])
-
+    heads = partial(csv_tasks.header_batches, encoding=encoding)
     key_type = files.schema[key].dataType
     schema = T.StructType(
         [T.StructField("k", key_type), T.StructField("header", T.ArrayType(T.StringType()))]
