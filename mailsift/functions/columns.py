@@ -39,3 +39,15 @@ def select_positions(df: DataFrame, positions: Sequence[int]) -> DataFrame:
 def string_columns(df: DataFrame) -> list[str]:
     """Names of the columns whose type is string."""
     return [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """The same rows and columns, behind a node filters cannot be pushed through.
+
+    Catalyst pushes a filter below the projection that computes its
+    columns by copying their expressions into the filter. For columns that
+    are expensive to compute (the parsed message features) that doubles the
+    work and can exceed the generated-code size limit. Re-emitting each row
+    through a one-element ``inline`` keeps the filter above the projection.
+    """
+    return df.select(F.inline(F.array(F.struct(*[col(c).alias(c) for c in df.columns]))))

@@ -145,7 +145,11 @@ def extract_sender_domain(df: DataFrame, col_name: str = "sender") -> DataFrame:
 def feature_exprs(
     subject: Column, content: Column, label: Column
 ) -> list[Column]:
-    """The ten feature columns computed from raw subject, content and label."""
+    """The ten feature columns computed from raw subject, content and label.
+
+    A single projection; :func:`extract_features` stages the same work so
+    that each regular expression runs once per row.
+    """
     text = normalized_text_expr(content)
     head = header_block_expr(text)
     sender = header_value_expr(head, "from")
@@ -176,8 +180,43 @@ def extract_features(
 
     Missing subject, content or label count as ''. Title and label are kept
     unchanged; sender and domain are lower case; the body keeps its case.
+    The work is staged in projections (text; header block; sender, date
+    text, links and body; date; the record). Catalyst keeps the stages apart because
+    their values are used more than once, so every regular expression runs
+    once per row, and all three stages share one generated code stage.
     """
-    return df.select(
-        *[col(k) for k in keep],
-        *feature_exprs(col(subject), col(content), col(label)),
+    keys = [col(k).alias(f"_k{i}") for i, k in enumerate(keep)]
+    kept = [f"_k{i}" for i in range(len(keep))]
+    text = df.select(
+        *keys,
+        F.coalesce(col(subject), F.lit("")).alias("_title"),
+        F.coalesce(col(label), F.lit("")).alias("_label"),
+        normalized_text_expr(col(content)).alias("_text"),
+    )
+    headed = text.select(*kept, "_title", "_label", "_text", header_block_expr(F.col("_text")).alias("_head"))
+    parsed = headed.select(
+        *kept,
+        "_title",
+        "_label",
+        header_value_expr(F.col("_head"), "from").alias("_sender"),
+        header_value_expr(F.col("_head"), "date").alias("_date_text"),
+        urls_expr(F.col("_text")).alias("_links"),
+        body_expr(F.col("_text"), F.col("_head")).alias("_body"),
+    )
+    dated = parsed.select(
+        *kept, "_title", "_label", "_sender", "_links", "_body",
+        date_expr(F.col("_date_text")).alias("_date"),
+    )
+    return dated.select(
+        *[F.col(k).alias(name) for k, name in zip(kept, keep)],
+        F.dayofmonth("_date").alias("day"),
+        F.month("_date").alias("month"),
+        F.year("_date").alias("year"),
+        F.array_join("_links", "|").alias("urls"),
+        F.size("_links").alias("url_count"),
+        sender_domain_expr(F.col("_sender")).alias("sender_domain"),
+        F.col("_sender").alias("sender"),
+        F.col("_title").alias("title"),
+        F.col("_body").alias("body"),
+        F.col("_label").alias("label"),
     )

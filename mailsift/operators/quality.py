@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.functions.columns import col
+from mailsift.functions.columns import col, fence
 from mailsift.functions.text import is_blank
 from mailsift.operators.extract import FEATURE_COLUMNS
 
@@ -20,8 +20,12 @@ def any_blank_expr(cols: Sequence[str]) -> Column:
 
 
 def incomplete_rows(df: DataFrame, cols: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Rows where any of ``cols`` is blank; rows unchanged, duplicates kept."""
-    return df.where(any_blank_expr(cols))
+    """Rows where any of ``cols`` is blank; rows unchanged, duplicates kept.
+
+    The filter is fenced off from the columns' computation (see
+    :func:`~mailsift.functions.columns.fence`).
+    """
+    return fence(df).where(any_blank_expr(cols))
 
 
 def summary_exprs(cols: Sequence[str] = FEATURE_COLUMNS) -> list[Column]:

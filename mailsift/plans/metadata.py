@@ -37,6 +37,11 @@ def loaded_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     return loaded(mail_metadata(spark, base_dir))
 
 
+def clean_loaded_table(df: DataFrame, keys=(KEY,)) -> CleanResult:
+    """Load and clean a metadata table with the default rules, keeping its types."""
+    return clean_table(loaded(df), DEFAULT_RULES, keys=keys, normalize=False)
+
+
 def clean_metadata_table(df: DataFrame, keys=(KEY,)) -> CleanResult:
     """Load, type and clean a metadata table with the default rules."""
     table = loaded(df)
