@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.functions.columns import present
 from mailsift.operators.extract import MESSAGE_COLUMNS, extract_features
+from mailsift.plans.rules import DEFAULT_RULES
 from mailsift.plans.metadata import clean_metadata_table
 from mailsift.session import run_dir
 from mailsift.sources import sinks
@@ -118,4 +120,5 @@ def clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "landed-clean")
     sinks.write_csv(result.cleaned, f"{out}/cleaned")
     result.comparison.write.mode("overwrite").parquet(f"{out}/comparison")
-    return sinks.read_csv(spark, f"{out}/cleaned", result.cleaned.schema, empty_as_blank=False)
+    scrubbed = present(result.cleaned, DEFAULT_RULES.text_columns)
+    return sinks.read_csv(spark, f"{out}/cleaned", result.cleaned.schema, blank_columns=scrubbed)

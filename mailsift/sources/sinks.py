@@ -46,20 +46,26 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, empty_as_blank: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    blank_columns: Sequence[str] | None = None,
+) -> DataFrame:
     """Read a folder written by :func:`write_csv` back with ``schema``.
 
-    An empty field is null for typed columns; with ``empty_as_blank`` it is
-    '' for text columns, since the writer writes '' and null alike.
+    The writer writes '' and null alike as an empty field, so the reader
+    needs to know which text columns hold '' rather than null: an empty
+    field is '' in ``blank_columns`` (default: every text column) and null
+    everywhere else.
     """
     df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
-    if not empty_as_blank:
-        return df
+    if blank_columns is None:
+        blank_columns = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    blanks = set(blank_columns)
     return df.select(
         *[
-            F.coalesce(col(f.name), F.lit("")).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else col(f.name)
+            F.coalesce(col(f.name), F.lit("")).alias(f.name) if f.name in blanks else col(f.name)
             for f in schema.fields
         ]
     )
