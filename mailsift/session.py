@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,11 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster to share with; give it a
+        # private folder, as a test session would.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mailsift-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call "
