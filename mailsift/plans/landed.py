@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from mailsift.functions.columns import present
 from mailsift.operators.extract import MESSAGE_COLUMNS, extract_features
 from mailsift.plans.rules import DEFAULT_RULES
 from mailsift.plans.metadata import clean_metadata_table
@@ -98,27 +98,33 @@ def landed_metadata(files: DataFrame) -> DataFrame:
 
 @dataclass
 class CleanRun:
-    """Where a cleaning run wrote the cleaned table and the comparison."""
+    """Where a cleaning run wrote its tables."""
 
+    loaded_path: str
     cleaned_path: str
     comparison_path: str
+    cleaned_schema: T.StructType | None = None
 
 
 def run_clean_job(files: DataFrame, out_dir: str) -> CleanRun:
-    """Landed metadata files to a cleaned CSV table and a missing-value comparison."""
-    result = clean_metadata_table(landed_metadata(files), keys=KEYS)
-    cleaned_path, comparison_path = f"{out_dir}/cleaned", f"{out_dir}/comparison"
-    sinks.write_csv(result.cleaned, cleaned_path)
-    result.comparison.write.mode("overwrite").parquet(comparison_path)
-    return CleanRun(cleaned_path, comparison_path)
+    """Landed metadata files to a cleaned CSV table and a missing-value comparison.
+
+    The files are parsed once, into a loaded Parquet table below
+    ``out_dir``; type inference, the mode job, the cleaned table and both
+    profiles then read that table instead of parsing the CSV again.
+    """
+    run = CleanRun(f"{out_dir}/loaded", f"{out_dir}/cleaned", f"{out_dir}/comparison")
+    landed_metadata(files).write.mode("overwrite").parquet(run.loaded_path)
+    loaded = files.sparkSession.read.parquet(run.loaded_path)
+    result = clean_metadata_table(loaded, keys=KEYS)
+    sinks.write_csv(result.cleaned, run.cleaned_path)
+    result.comparison.write.mode("overwrite").parquet(run.comparison_path)
+    run.cleaned_schema = result.cleaned.schema
+    return run
 
 
 def clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the landed cleaning and return the cleaned table read back."""
-    files = landed_files(spark, base_dir)
-    result = clean_metadata_table(landed_metadata(files), keys=KEYS)
-    out = run_dir(spark, "landed-clean")
-    sinks.write_csv(result.cleaned, f"{out}/cleaned")
-    result.comparison.write.mode("overwrite").parquet(f"{out}/comparison")
-    scrubbed = present(result.cleaned, DEFAULT_RULES.text_columns)
-    return sinks.read_csv(spark, f"{out}/cleaned", result.cleaned.schema, blank_columns=scrubbed)
+    run = run_clean_job(landed_files(spark, base_dir), run_dir(spark, "landed-clean"))
+    scrubbed = [n for n in DEFAULT_RULES.text_columns if n in run.cleaned_schema.names]
+    return sinks.read_csv(spark, run.cleaned_path, run.cleaned_schema, blank_columns=scrubbed)

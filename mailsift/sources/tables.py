@@ -19,9 +19,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A small table stored as one file with one row group is scanned by a
+    single task, which leaves the CPU-heavy parsing on one core. Such a
+    scan is dealt round-robin to one partition per core. A large table
+    already yields far more scan partitions than cores and is returned
+    unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def mail_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Received raw messages: row_id, message_id, subject, content, label, received_at."""
-    return read_table(spark, base_dir, MAIL_MESSAGES)
+    return spread(read_table(spark, base_dir, MAIL_MESSAGES))
 
 
 def mail_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,4 +46,4 @@ def mail_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """CSV files dropped into the landing folder: file_id, path, kind, content, landed_at."""
-    return read_table(spark, base_dir, LANDED_FILES)
+    return spread(read_table(spark, base_dir, LANDED_FILES))
