@@ -128,3 +128,9 @@ def clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_clean_job(landed_files(spark, base_dir), run_dir(spark, "landed-clean"))
     scrubbed = [n for n in DEFAULT_RULES.text_columns if n in run.cleaned_schema.names]
     return sinks.read_csv(spark, run.cleaned_path, run.cleaned_schema, blank_columns=scrubbed)
+
+
+def landed_missing_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the landed cleaning and return its before/after missing-value comparison."""
+    run = run_clean_job(landed_files(spark, base_dir), run_dir(spark, "landed-clean"))
+    return spark.read.parquet(run.comparison_path).orderBy("column_name")

@@ -9,10 +9,11 @@ profiles are global aggregates.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailsift.functions.columns import col, present
 from mailsift.functions.tokens import (
@@ -63,16 +64,51 @@ DEFAULT_RULES = CleaningRules()
 
 @dataclass
 class CleanResult:
-    """A cleaned table and its missing-value report."""
+    """A cleaned table and its missing-value report.
 
+    ``apply`` is the cleaning projection (with the modes fixed), so the
+    report can run it over a table that also carries the loaded columns.
+    """
+
+    loaded: DataFrame
     cleaned: DataFrame
-    missing_before: DataFrame
-    missing_after: DataFrame
+    apply: Callable[[DataFrame], DataFrame]
+    exclude: tuple[str, ...]
+
+    @property
+    def missing_before(self) -> DataFrame:
+        """Null cells per column of the loaded table."""
+        return missing_profile(self.loaded, self.exclude)
+
+    @property
+    def missing_after(self) -> DataFrame:
+        """Null cells per column of the cleaned table."""
+        return missing_profile(self.cleaned, self.exclude)
 
     @property
     def comparison(self) -> DataFrame:
-        """Null counts per column before and after, ordered by column name."""
-        return compare_missing(self.missing_before, self.missing_after)
+        """Null counts per column before and after, ordered by column name.
+
+        One pass: the loaded columns ride along under private names through
+        the cleaning projection, and one global aggregate counts both
+        sides. A column the cleaning dropped has a null "after" count.
+        """
+        before = [c for c in self.loaded.columns if c not in self.exclude]
+        tags = {c: f"__before_{i}" for i, c in enumerate(before)}
+        wide = self.apply(
+            self.loaded.select(*[col(c) for c in self.loaded.columns], *[col(c).alias(t) for c, t in tags.items()])
+        )
+        after = [c for c in self.cleaned.columns if c not in self.exclude]
+        counts = wide.agg(
+            *[F.count_if(col(t).isNull()).alias(f"b{i}") for i, t in enumerate(tags.values())],
+            *[F.count_if(col(c).isNull()).alias(f"a{j}") for j, c in enumerate(after)],
+        )
+        rows = []
+        for name in sorted(set(before) | set(after)):
+            b = F.col(f"b{before.index(name)}") if name in tags else F.lit(None).cast("bigint")
+            a = F.col(f"a{after.index(name)}") if name in after else F.lit(None).cast("bigint")
+            rows.append(F.struct(F.lit(name).alias("column_name"), b.alias("missing_before"), a.alias("missing_after")))
+        return counts.select(F.inline(F.array(*rows))).orderBy("column_name")
 
 
 def load_tokens_to_null(df: DataFrame, tokens: Sequence[str] = LOAD_TOKENS) -> DataFrame:
@@ -110,24 +146,26 @@ def clean_table(
     category tokens nulled and filled with the mode, else the fallback;
     listed columns dropped; free-text columns scrubbed. ``keys`` are carried
     through and left out of the profiles, as are ``rules.profile_exclude``.
+    The modes are found by one aggregation job when this is called; the
+    cleaning itself is a lazy projection.
     """
     if normalize:
         df = normalize_column_names(df)
     exclude = tuple(keys) + tuple(rules.profile_exclude)
-    before = missing_profile(df, exclude)
-    prepared = _prepared(df, rules)
-    modes = column_modes(prepared, _imputed_columns(df, rules))
-    ts_modes = {n: modes[n] for n in present(df, rules.timestamp_columns)}
-    cat_modes = {n: modes[n] for n in present(df, rules.category_columns)}
-    filled = fill_with_modes(prepared, ts_modes)
-    filled = fill_with_modes(filled, cat_modes, rules.category_fallback)
-    dropped = drop_columns(filled, rules.drop)
-    scrubbed = _replace(
-        dropped,
-        {
-            n: clean_text_expr(col(n), rules.text_tokens, rules.text_placeholder)
-            for n in present(dropped, rules.text_columns)
-        },
-    )
-    after = missing_profile(scrubbed, exclude)
-    return CleanResult(scrubbed, before, after)
+    ts_cols = present(df, rules.timestamp_columns)
+    cat_cols = present(df, rules.category_columns)
+    modes = column_modes(_prepared(df, rules), ts_cols + cat_cols)
+
+    def apply(frame: DataFrame) -> DataFrame:
+        filled = fill_with_modes(_prepared(frame, rules), {n: modes[n] for n in ts_cols})
+        filled = fill_with_modes(filled, {n: modes[n] for n in cat_cols}, rules.category_fallback)
+        dropped = drop_columns(filled, rules.drop)
+        return _replace(
+            dropped,
+            {
+                n: clean_text_expr(col(n), rules.text_tokens, rules.text_placeholder)
+                for n in present(dropped, rules.text_columns)
+            },
+        )
+
+    return CleanResult(df, apply(df), apply, exclude)
