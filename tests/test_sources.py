@@ -6,6 +6,8 @@ import glob
 import os
 
 import pytest
+
+from conftest import dataset
 from pyspark.sql import types as T
 
 from mailsift.operators.extract import extract_features
@@ -145,3 +147,27 @@ def test_parse_keeps_every_record_of_many_files(spark):
     df = parse_csv_files(files(spark, *contents).repartition(5), ["Email_Subject"])
     assert df.count() == sum(range(1, 30))
     assert df.groupBy("file_id", "record_no").count().where("count > 1").count() == 0
+
+
+def test_metadata_round_trip_reads_back_as_the_loader_sees_it(spark):
+    from mailsift.functions.tokens import LOAD_TOKENS
+    from mailsift.plans import metadata
+
+    folder = dataset("sf0.01")
+    cleaned = metadata.clean_metadata(spark, folder).collect()
+    back = metadata.metadata_csv_roundtrip(spark, folder)
+    assert back.schema["Sending_Date"].dataType.simpleString() == "string"
+    assert back.schema["Recipients"].dataType.simpleString() == "bigint"
+
+    def as_loaded(value):
+        if value is None:
+            return None
+        if isinstance(value, str):
+            text = value.encode("utf-8").decode("latin-1")
+            return None if text in LOAD_TOKENS else text
+        if hasattr(value, "strftime"):
+            return value.strftime("%Y-%m-%d %H:%M:%S")
+        return value
+
+    expected = sorted((tuple(as_loaded(v) for v in r) for r in cleaned), key=repr)
+    assert sorted((tuple(r) for r in back.collect()), key=repr) == expected
