@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsift.functions.columns import col
 from mailsift.operators.extract import FEATURE_COLUMNS
-from mailsift.operators.quality import any_blank_expr
+from mailsift.operators.quality import any_blank_expr, incomplete_rows
 
 # Writer options: a header, minimal quoting with doubled quotes, nulls and
 # empty strings both written as nothing, values never trimmed, zone-free
@@ -80,25 +79,24 @@ def write_with_audit(
 ) -> dict[str, int]:
     """Write all rows to ``path`` and copy the incomplete ones to ``audit_path``.
 
-    The rows are computed once: they are persisted to executor disk, the
-    main write counts total and incomplete rows as it goes (an observed
-    metric, no extra pass), and the audit write filters the persisted rows.
-    Lost blocks are recomputed from the source. Both outputs are overwritten
-    and both get a header, even when no row is incomplete.
+    The rows are computed once: the main write counts total and incomplete
+    rows as it goes (an observed metric, no extra pass), and the audit is
+    then read from the written main output rather than recomputed. The
+    copy is therefore exactly the written rows that are incomplete, and
+    losing an executor after the main write costs nothing but a re-read.
+    Both outputs are overwritten and both get a header, even when no row
+    is incomplete.
     """
-    flagged = df.withColumn("_incomplete", any_blank_expr(cols)).persist(StorageLevel.DISK_ONLY)
-    try:
-        obs = Observation("write_with_audit")
-        observed = flagged.observe(
-            obs,
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count_if(F.col("_incomplete")).alias("incomplete_rows"),
-        )
-        _write(observed.drop("_incomplete"), path, fmt)
-        _write(flagged.where(F.col("_incomplete")).drop("_incomplete"), audit_path, fmt)
-        metrics = obs.get
-    finally:
-        flagged.unpersist()
+    obs = Observation("write_with_audit")
+    observed = df.observe(
+        obs,
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(any_blank_expr(cols)).alias("incomplete_rows"),
+    )
+    _write(observed, path, fmt)
+    metrics = obs.get
+    written = _read(df.sparkSession, path, df.schema, fmt)
+    _write(incomplete_rows(written, cols), audit_path, fmt)
     return {"total_rows": int(metrics["total_rows"]), "incomplete_rows": int(metrics["incomplete_rows"])}
 
 
@@ -107,3 +105,9 @@ def _write(df: DataFrame, path: str, fmt: str) -> None:
         write_csv(df, path)
     else:
         df.write.mode("overwrite").format(fmt).save(path)
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
+    if fmt == "csv":
+        return read_csv(spark, path, schema, blank_columns=())
+    return spark.read.schema(schema).format(fmt).load(path)
