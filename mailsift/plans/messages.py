@@ -145,15 +145,18 @@ def write_with_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.read_csv(spark, f"{out}/audit", MESSAGE_FEATURE_SCHEMA)
 
 
-def extract_then_clean_table(messages: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> CleanResult:
+def extract_then_clean_table(
+    messages: DataFrame, rules: CleaningRules = DEFAULT_RULES, keys: tuple[str, ...] = (KEY,)
+) -> CleanResult:
     """Extraction then cleaning in one plan, with no intermediate file.
 
     Load tokens are nulled in the feature table's text columns, as a CSV
     loader would; the default rules name no feature column, so nothing else
     changes unless ``rules`` aim at the feature names.
     """
-    loaded = load_tokens_to_null(features(messages), rules.load_tokens)
-    return clean_table(loaded, rules, keys=(KEY,))
+    extracted = ex.extract_features(messages, keep=keys)
+    loaded = load_tokens_to_null(extracted, rules.load_tokens)
+    return clean_table(loaded, rules, keys=keys)
 
 
 def extract_then_clean(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,15 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "mailsift", **conf: str) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "mailsift", **conf: str) -> SparkSession:
     """A session with adaptive execution on and the UI off.
 
+    ``master=None`` keeps whatever master the launcher configured.
+
     Extra ``conf`` entries are applied as given (use dotted keys through a
     dict: ``build_session(**{"spark.sql.shuffle.partitions": "8"})``).
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
