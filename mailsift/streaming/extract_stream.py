@@ -12,8 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from mailsift.operators.extract import MESSAGE_COLUMNS, extract_features
 from mailsift.operators.quality import incomplete_rows
+from mailsift.sources.csv_files import parse_csv_files
 from mailsift.plans.landed import landed_features
 from mailsift.plans.messages import features
 
@@ -117,3 +120,25 @@ def landed_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 def landed_features_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Features (keyed by file_id, record_no) of landed message files as they arrive."""
     return landed_features(landed_stream(spark, source, max_files_per_trigger))
+
+
+def landing_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Features of raw-message CSV files as they are dropped into ``folder``.
+
+    Files are picked up by Spark's ``binaryFile`` source (subfolders
+    included); each row is keyed by the file's path and record number.
+    """
+    schema = T.StructType(
+        [
+            T.StructField("path", T.StringType(), False),
+            T.StructField("modificationTime", T.TimestampType(), False),
+            T.StructField("length", T.LongType(), False),
+            T.StructField("content", T.BinaryType(), True),
+        ]
+    )
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(folder).select("path", "content")
+    records = parse_csv_files(files, MESSAGE_COLUMNS, key="path")
+    return extract_features(records, keep=("path", "record_no"))

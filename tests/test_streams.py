@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import types as T
+
 from mailsift.plans import landed, messages, streams
-from mailsift.plans.messages import MESSAGE_FEATURE_SCHEMA
+from mailsift.plans.messages import FEATURE_SCHEMA, MESSAGE_FEATURE_SCHEMA
 from mailsift.sources.tables import mail_messages
 from mailsift.streaming import extract_stream as es
 
@@ -45,3 +49,28 @@ def test_restart_resumes_without_loss_or_repeats(spark, scratch):
     assert _same(got, messages.features(rows))
     audit = es.read_output(spark, out.audit_path, MESSAGE_FEATURE_SCHEMA)
     assert audit.exceptAll(got).count() == 0
+
+
+def test_landing_folder_stream_picks_up_new_files_once(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(f"{landing}/2024/01")
+
+    def drop(name: str, n: int) -> None:
+        # Made-up messages for the test.
+        with open(f"{landing}/2024/01/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write("Email_Subject,Email_Content,Label\n")
+            for i in range(n):
+                f.write(f's{i},"From: a{i}@x.example\nDate: 1/2/2024\n\nsee http://x.example/{i}",l\n')
+
+    out = es.stream_outputs(f"{scratch}/out")
+    drop("a.csv", 3)
+    es.run_stream(es.landing_folder_stream(spark, landing, max_files_per_trigger=1), out)
+    drop("b.csv", 4)
+    es.run_stream(es.landing_folder_stream(spark, landing, max_files_per_trigger=1), out)
+    schema = T.StructType(
+        [T.StructField("path", T.StringType()), T.StructField("record_no", T.IntegerType())] + FEATURE_SCHEMA.fields
+    )
+    got = es.read_output(spark, out.features_path, schema)
+    assert got.count() == 7
+    assert got.select("path", "record_no").distinct().count() == 7
+    assert es.read_output(spark, out.audit_path, schema).count() == 0
