@@ -50,8 +50,8 @@ def header_block_expr(content: Column) -> Column:
 def header_value_expr(head: Column, name: str) -> Column:
     """Value of the last ``name:`` line of a header block, lower case, '' if none.
 
-    Every occurrence of ``name:`` in that line is removed, as in the original
-    extractor; an empty last line wins over earlier ones.
+    Every occurrence of ``name:`` in that line is removed, not only the
+    leading one; an empty last line wins over earlier ones.
     """
     prefix = name.lower() + ":"
     line = F.regexp_extract(F.lower(head), last_field_pattern(prefix), 1)

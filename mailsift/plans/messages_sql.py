@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the message jobs, used as test oracles.
+"""SQL (DuckDB dialect) stating what each message job returns, used as test oracles.
 
 Each constant states in SQL what the job of the same name in
 :mod:`mailsift.plans.messages` returns, over a view named ``mail_messages``.

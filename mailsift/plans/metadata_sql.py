@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the metadata jobs, used as test oracles.
+"""SQL (DuckDB dialect) stating what each metadata job returns, used as test oracles.
 
 Each constant states what the job of the same name in
 :mod:`mailsift.plans.metadata` returns, over a view named ``mail_metadata``

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against the SQL stating its result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ def duckdb_rows(folder: str, sql: str):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_its_sql(spark, name, folder):
     job, sql = CASES[name]
     path = dataset(folder)
     got = _rows(job(spark, path).collect())
