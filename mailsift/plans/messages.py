@@ -9,10 +9,8 @@ merged in one small final step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailsift.functions.columns import col
 from mailsift.operators import extract as ex
 from mailsift.operators.quality import (
     blank_profile,

@@ -10,9 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from mailsift.functions.columns import col
 from mailsift.functions.tokens import CATEGORY_TOKENS, LOAD_TOKENS, TEXT_TOKENS
 from mailsift.operators import clean as cl
 from mailsift.operators import impute as im

@@ -34,7 +34,7 @@ from mailsift.operators.clean import (
     token_null_expr,
 )
 from mailsift.operators.impute import column_modes, fill_with_modes
-from mailsift.operators.quality import compare_missing, missing_profile
+from mailsift.operators.quality import missing_profile
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 def build_session(master: str | None = "local[*]", app_name: str = "mailsift", **conf: str) -> SparkSession:
     """A session with adaptive execution on and the UI off.
 
-    ``master=None`` keeps whatever master the launcher configured.
+    ``master=None`` keeps whatever master the launcher configured. Arrow
+    batches are capped at 256 rows: the only Python step parses whole CSV
+    files, one file per row, so a batch holds that many files in memory.
 
     Extra ``conf`` entries are applied as given (use dotted keys through a
     dict: ``build_session(**{"spark.sql.shuffle.partitions": "8"})``).
@@ -23,6 +25,7 @@ def build_session(master: str | None = "local[*]", app_name: str = "mailsift", *
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
     )
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from mailsift.operators import extract as ex
 from mailsift.operators.quality import incomplete_rows, run_summary
