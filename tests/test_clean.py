@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from mailsift.functions.tokens import LOAD_TOKENS
 from mailsift.operators import clean as cl
@@ -13,6 +15,8 @@ from mailsift.operators.infer import infer_types
 from mailsift.operators.quality import compare_missing, missing_profile
 from mailsift.plans.rules import DEFAULT_RULES, CleaningRules, clean_table, load_tokens_to_null
 
+import oracles
+
 TEXT_CASES = [
     ("  BEST Regards! ", "Best regards!"),
     (None, "No data provided"),
@@ -139,3 +143,36 @@ def test_missing_profile_counts_only_nulls(spark):
     assert [tuple(r) for r in missing_profile(df).collect()] == [("a", 1), ("b", 2)]
     before = missing_profile(df)
     assert [tuple(r) for r in compare_missing(before, before).collect()] == [("a", 1, 1), ("b", 2, 2)]
+
+
+# Generated cells mix tokens, padding, case, punctuation and non-ASCII letters.
+CELL_PIECES = ["", " ", "NA", "na", "N/A", "nil", "None", "(none)", "***", "- Thanks", "BEST Regards!",
+               "Élan", "\xa0x\xa0", "a@b.example", "No Data", "12", "3.5", "true", "TRUE", "yes", "İstanbul", "ß"]
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.sampled_from(CELL_PIECES), st.text(max_size=8)), min_size=1, max_size=30))
+def test_scrub_matches_brute_force(spark, cells):
+    df = spark.createDataFrame([(c,) for c in cells], "t string")
+    got = [r[0] for r in cl.clean_text(df, ["t"]).collect()]
+    assert got == [oracles.scrub(c) for c in cells]
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.sampled_from(["9:00", "10:00", "NaT", "", "Unknown", "b", "a", " a"])),
+                min_size=1, max_size=40))
+def test_category_mode_matches_brute_force(spark, cells):
+    df = spark.createDataFrame([(c,) for c in cells], "Day string").repartition(3)
+    nulled = [None if c in oracles.CATEGORY_TOKENS else c for c in cells]
+    m = oracles.mode(nulled)
+    expected = sorted([c if c is not None else (m if m is not None else "Unknown") for c in nulled])
+    assert sorted(r[0] for r in im.impute_category_mode(df, ["Day"]).collect()) == expected
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.sampled_from(["1", "-2", "+3", "1.5", "1e3", ".5", "nan", "inf", "True",
+                                                        "false", "yes", "1d", "", " 1", "99999999999999999999"])),
+                min_size=1, max_size=12))
+def test_infer_matches_brute_force(spark, cells):
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    assert infer_types(df)["c"] == oracles.infer(cells)
