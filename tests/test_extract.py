@@ -8,8 +8,11 @@ from hypothesis import strategies as st
 
 from mailsift.operators import extract as ex
 from mailsift.operators.quality import incomplete_rows, run_summary
+from mailsift.plans import messages as jobs
+from mailsift.sources.tables import mail_messages
 
 import oracles
+from conftest import dataset
 
 # All addresses, names and links below are made up for the tests.
 HEADER_CASES = [
@@ -151,3 +154,19 @@ def test_plans_stay_in_the_jvm_without_shuffles(spark, op):
     assert "Exchange" not in text
     assert "EvalPython" not in text
     assert "WholeStageCodegen" in text or "*(" in text
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_laws_over_the_stored_messages(spark, folder):
+    path = dataset(folder)
+    feats = jobs.extract_messages(spark, path)
+    rows = feats.collect()
+    assert len(rows) == mail_messages(spark, path).count()
+    for r in rows:
+        assert (r.day is None) == (r.month is None) == (r.year is None)
+        assert r.url_count == (0 if r.urls == "" else len(r.urls.split("|")))
+        assert r.sender == r.sender.lower() and r.sender_domain == r.sender_domain.lower()
+    audit = jobs.messages_audit(spark, path)
+    assert audit.exceptAll(feats).count() == 0
+    total, incomplete = jobs.messages_run_summary(spark, path).first()
+    assert (total, incomplete) == (len(rows), audit.count())
