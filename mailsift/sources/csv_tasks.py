@@ -71,12 +71,34 @@ def parse_batches(
         yield pd.DataFrame(buf, columns=list(out_names))
 
 
+def header_of(blob, encoding: str, prefix: int = 65536) -> list[str]:
+    """The header record of one CSV file, decoding only as much as it needs.
+
+    A growing prefix is decoded until the header record ends inside it, so
+    a large file is not decoded whole just to learn its column names.
+    """
+    data = bytes(blob)
+    size = prefix
+    while True:
+        whole = size >= len(data)
+        text = data.decode(encoding) if whole else data[:size].decode(encoding, errors="ignore")
+        consumed = 0
+
+        def lines():
+            nonlocal consumed
+            for line in io.StringIO(text, newline=""):
+                consumed += len(line)
+                yield line
+
+        header = next(csv.reader(lines()), [])
+        if whole or consumed < len(text):
+            return header
+        size *= 4
+
+
 def header_batches(batches: Iterator[pd.DataFrame], encoding: str) -> Iterator[pd.DataFrame]:
     """The header of every file in the batches: key and list of names."""
     csv.field_size_limit(sys.maxsize)
     for pdf in batches:
-        out = []
-        for file_key, blob in zip(pdf["k"], pdf["c"]):
-            head, _ = records(decoded(blob, encoding, False))
-            out.append((file_key, head))
+        out = [(file_key, header_of(blob, encoding)) for file_key, blob in zip(pdf["k"], pdf["c"])]
         yield pd.DataFrame(out, columns=["k", "header"])

@@ -171,3 +171,12 @@ def test_metadata_round_trip_reads_back_as_the_loader_sees_it(spark):
 
     expected = sorted((tuple(as_loaded(v) for v in r) for r in cleaned), key=repr)
     assert sorted((tuple(r) for r in back.collect()), key=repr) == expected
+
+
+def test_header_discovery_reads_long_and_quoted_headers():
+    from mailsift.sources.csv_tasks import header_of
+
+    assert header_of(b'"a\nb",c\n1,2\n', "utf-8", prefix=4) == ["a\nb", "c"]
+    assert header_of(("x," * 50000 + "y\n1").encode(), "utf-8", prefix=16)[-1] == "y"
+    assert header_of("﻿A,B\nrow".encode("utf-8"), "utf-8-sig", prefix=3) == ["A", "B"]
+    assert header_of(b"", "utf-8") == []
