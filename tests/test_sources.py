@@ -178,5 +178,5 @@ def test_header_discovery_reads_long_and_quoted_headers():
 
     assert header_of(b'"a\nb",c\n1,2\n', "utf-8", prefix=4) == ["a\nb", "c"]
     assert header_of(("x," * 50000 + "y\n1").encode(), "utf-8", prefix=16)[-1] == "y"
-    assert header_of("﻿A,B\nrow".encode("utf-8"), "utf-8-sig", prefix=3) == ["A", "B"]
+    assert header_of("\ufeffA,B\nrow".encode("utf-8"), "utf-8-sig", prefix=3) == ["A", "B"]
     assert header_of(b"", "utf-8") == []
