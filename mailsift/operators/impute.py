@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mailsift.functions.columns import col, present
 from mailsift.functions.tokens import CATEGORY_FALLBACK, CATEGORY_TOKENS
@@ -26,38 +27,73 @@ from mailsift.operators.clean import (
 )
 
 
-def column_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
-    """Most frequent non-null value of each column; ties go to the smallest.
-
-    "Smallest" is the column's own order: earliest for timestamps, code-point
-    order for strings. A column with no value maps to None.
+def _order_fields(c, dtype: T.DataType) -> list:
+    """Typed sort keys for a column's values: exactly one is non-null per type."""
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)):
+        as_long, as_double, as_ts = c.cast("bigint"), None, None
+    elif isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        as_long, as_double, as_ts = None, c.cast("double"), None
+    elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
+        as_long, as_double, as_ts = None, None, c.cast("timestamp_ntz")
+    else:
+        as_long = as_double = as_ts = None
+    return [
+        (as_long if as_long is not None else F.lit(None).cast("bigint")).alias("o_long"),
+        (as_double if as_double is not None else F.lit(None).cast("double")).alias("o_double"),
+        (as_ts if as_ts is not None else F.lit(None).cast("timestamp_ntz")).alias("o_ts"),
+    ]
+
+
+def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows of (column_name, value as text, typed sort keys, n) for the columns' non-null values.
+
+    One aggregation over the unpivoted columns with map-side partial
+    counts. Counts of separate parts of a table can be summed by
+    ``(column_name, v)`` before :func:`modes_from_counts`.
     """
     names = present(df, cols)
-    if not names:
-        return {}
+    types = {f.name: f.dataType for f in df.schema.fields}
     pairs = df.select(
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(i).alias("k"), col(n).cast("string").alias("v"))
-                    for i, n in enumerate(names)
+                    F.struct(
+                        F.lit(n).alias("column_name"),
+                        col(n).cast("string").alias("v"),
+                        *_order_fields(col(n), types[n]),
+                    )
+                    for n in names
                 ]
             )
         )
     ).where(F.col("v").isNotNull())
-    winners = (
-        pairs.groupBy("k", "v")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("k")
-        .agg(F.min_by("v", F.struct((-F.col("n")).alias("rank"), F.col("v"))).alias("mode"))
-        .collect()
-    )
-    types = {f.name: f.dataType for f in df.schema.fields}
-    found = {names[r["k"]]: r["mode"] for r in winners}
-    out: dict[str, object] = {}
-    for n in names:
-        out[n] = None if found.get(n) is None else (found[n], types[n])
-    return out
+    return pairs.groupBy("column_name", "v", "o_long", "o_double", "o_ts").agg(F.count(F.lit(1)).alias("n"))
+
+
+def modes_from_counts(counts: DataFrame, types: dict[str, T.DataType]) -> dict[str, object]:
+    """The winner of each column in ``types``: most rows, then the smallest value.
+
+    Only one row per column reaches the driver.
+    """
+    ranked = counts.groupBy("column_name", "v", "o_long", "o_double", "o_ts").agg(F.sum("n").alias("n"))
+    rank = F.struct((-F.col("n")).alias("r"), "o_long", "o_double", "o_ts", "v")
+    winners = ranked.groupBy("column_name").agg(F.min_by("v", rank).alias("mode")).collect()
+    found = {r["column_name"]: r["mode"] for r in winners}
+    return {n: (None if found.get(n) is None else (found[n], t)) for n, t in types.items()}
+
+
+def column_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
+    """Most frequent non-null value of each column; ties go to the smallest.
+
+    "Smallest" is the column's own order: earliest for timestamps, numeric
+    for numbers, code-point order for strings. A column with no value maps
+    to None.
+    """
+    names = present(df, cols)
+    if not names:
+        return {}
+    types = {f.name: f.dataType for f in df.schema.fields if f.name in names}
+    return modes_from_counts(value_counts(df, names), {n: types[n] for n in names})
 
 
 def fill_with_modes(df: DataFrame, modes: dict[str, object], fallback: str | None = None) -> DataFrame:

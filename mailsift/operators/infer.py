@@ -25,49 +25,79 @@ FLOAT_PATTERN = (
 BOOLEAN_VALUES = ("True", "False", "TRUE", "FALSE", "true", "false")
 
 
-def infer_types(df: DataFrame, cols: Sequence[str] | None = None) -> dict[str, str]:
-    """Map each column to 'bigint', 'double', 'boolean' or 'string'.
+def type_checks(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """One row per text column: non-null count and whether all values fit each type.
 
-    A text column gets the first type that all of its non-null values fit;
-    a column with no value at all stays 'string'. Typed columns keep their
-    type. Values must also fit the type's range, so an overlong integer
-    makes the column a double or string rather than failing.
+    A single global aggregate. Checks of separate parts of a table combine
+    with a sum and ``bool_and`` by column name (see :func:`types_from_checks`).
     """
     strings = set(string_columns(df))
-    names = [n for n in (df.columns if cols is None else cols) if n in df.columns]
-    tested = [n for n in names if n in strings]
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    if not tested:
-        return {n: types[n] for n in names}
-    checks = []
-    for i, n in enumerate(tested):
+    names = [n for n in (df.columns if cols is None else cols) if n in strings]
+    aggs = []
+    for i, n in enumerate(names):
         c = col(n)
-        checks += [
+        aggs += [
             F.count(c).alias(f"n{i}"),
             F.bool_and(c.isNull() | (c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull())).alias(f"i{i}"),
             F.bool_and(c.isNull() | (c.rlike(FLOAT_PATTERN) & c.try_cast("double").isNotNull())).alias(f"f{i}"),
             F.bool_and(c.isNull() | c.isin(*BOOLEAN_VALUES)).alias(f"b{i}"),
         ]
-    row = df.agg(*checks).first()
+    rows = [
+        F.struct(
+            F.lit(n).alias("column_name"),
+            F.col(f"n{i}").alias("n"),
+            F.col(f"i{i}").alias("all_int"),
+            F.col(f"f{i}").alias("all_float"),
+            F.col(f"b{i}").alias("all_bool"),
+        )
+        for i, n in enumerate(names)
+    ]
+    if not rows:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, n bigint, all_int boolean, all_float boolean, all_bool boolean"
+        )
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def types_from_checks(checks: DataFrame) -> dict[str, str]:
+    """The chosen type of each checked column (one small row per column reaches the driver)."""
+    merged = checks.groupBy("column_name").agg(
+        F.sum("n").alias("n"),
+        F.bool_and("all_int").alias("all_int"),
+        F.bool_and("all_float").alias("all_float"),
+        F.bool_and("all_bool").alias("all_bool"),
+    )
     out = {}
-    for n in names:
-        if n not in strings:
-            out[n] = types[n]
-            continue
-        i = tested.index(n)
-        if row[f"n{i}"] == 0:
-            out[n] = "string"
-        elif row[f"i{i}"]:
-            out[n] = "bigint"
-        elif row[f"f{i}"]:
-            out[n] = "double"
-        elif row[f"b{i}"]:
-            out[n] = "boolean"
+    for r in merged.collect():
+        if not r["n"]:
+            out[r["column_name"]] = "string"
+        elif r["all_int"]:
+            out[r["column_name"]] = "bigint"
+        elif r["all_float"]:
+            out[r["column_name"]] = "double"
+        elif r["all_bool"]:
+            out[r["column_name"]] = "boolean"
         else:
-            out[n] = "string"
+            out[r["column_name"]] = "string"
     return out
 
 
+def infer_types(df: DataFrame, cols: Sequence[str] | None = None) -> dict[str, str]:
+    """Map each column to 'bigint', 'double', 'boolean' or 'string'.
+
+    A text column gets the first type that all of its non-null values fit;
+    a column with no value at all stays 'string'. Typed columns keep their
+    type. Values must also fit the type's range, so an overlong integer
+    makes the column a double or string rather than failing.
+    """
+    names = [n for n in (df.columns if cols is None else cols) if n in df.columns]
+    current = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    strings = set(string_columns(df))
+    tested = [n for n in names if n in strings]
+    chosen = types_from_checks(type_checks(df, tested)) if tested else {}
+    return {n: chosen.get(n, "string") if n in strings else current[n] for n in names}
+
+
 def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast the columns whose inferred type differs from their current one."""
     current = {f.name: f.dataType.simpleString() for f in df.schema.fields}

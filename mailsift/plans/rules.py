@@ -118,15 +118,15 @@ def load_tokens_to_null(df: DataFrame, tokens: Sequence[str] = LOAD_TOKENS) -> D
 
 def imputation_modes(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> dict[str, object]:
     """The fill value of every imputed column, found in one job."""
-    return column_modes(_prepared(df, rules), _imputed_columns(df, rules))
+    return column_modes(prepare_imputed(df, rules), _imputed_columns(df, rules))
 
 
 def _imputed_columns(df: DataFrame, rules: CleaningRules) -> list[str]:
     return present(df, rules.timestamp_columns) + present(df, rules.category_columns)
 
 
-def _prepared(df: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Timestamps parsed and category tokens nulled, ready for the modes."""
+def prepare_imputed(df: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The imputed columns as the modes see them: timestamps parsed, category tokens null."""
     exprs = {n: timestamp_expr(col(n), rules.timestamp_formats) for n in present(df, rules.timestamp_columns)}
     exprs.update(
         {n: token_null_expr(col(n), rules.category_tokens) for n in present(df, rules.category_columns)}
@@ -139,6 +139,7 @@ def clean_table(
     rules: CleaningRules = DEFAULT_RULES,
     keys: Sequence[str] = (),
     normalize: bool = True,
+    modes: dict[str, object] | None = None,
 ) -> CleanResult:
     """Clean a loaded table (load tokens already null) and profile it.
 
@@ -146,18 +147,21 @@ def clean_table(
     category tokens nulled and filled with the mode, else the fallback;
     listed columns dropped; free-text columns scrubbed. ``keys`` are carried
     through and left out of the profiles, as are ``rules.profile_exclude``.
-    The modes are found by one aggregation job when this is called; the
-    cleaning itself is a lazy projection.
+    The modes are found by one aggregation job when this is called, unless
+    ``modes`` gives them (as from counts kept by a stream); the cleaning
+    itself is a lazy projection.
     """
     if normalize:
         df = normalize_column_names(df)
     exclude = tuple(keys) + tuple(rules.profile_exclude)
     ts_cols = present(df, rules.timestamp_columns)
     cat_cols = present(df, rules.category_columns)
-    modes = column_modes(_prepared(df, rules), ts_cols + cat_cols)
+    if modes is None:
+        modes = column_modes(prepare_imputed(df, rules), ts_cols + cat_cols)
+    modes = {n: modes.get(n) for n in ts_cols + cat_cols}
 
     def apply(frame: DataFrame) -> DataFrame:
-        filled = fill_with_modes(_prepared(frame, rules), {n: modes[n] for n in ts_cols})
+        filled = fill_with_modes(prepare_imputed(frame, rules), {n: modes[n] for n in ts_cols})
         filled = fill_with_modes(filled, {n: modes[n] for n in cat_cols}, rules.category_fallback)
         dropped = drop_columns(filled, rules.drop)
         return _replace(

@@ -42,5 +42,5 @@ def landed_stream_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed metadata files streamed into a loaded table; returns it cleaned."""
     out = run_dir(spark, "landed-clean-stream")
     stream = cs.loaded_metadata_stream(spark, table_path(base_dir, LANDED_FILES))
-    cs.run_loaded_stream(stream, f"{out}/loaded", f"{out}/_progress")
-    return cs.cleaned_from_loaded(spark, f"{out}/loaded").cleaned
+    cs.run_loaded_stream(stream, out)
+    return cs.cleaned_from_loaded(spark, out).cleaned

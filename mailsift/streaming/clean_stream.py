@@ -1,10 +1,12 @@
 """A restartable stream that loads landed metadata files as they arrive.
 
 Each micro-batch parses its files, nulls load tokens and appends the raw
-records to a loaded table (idempotently per batch id). Cleaning imputes
-with modes over every record seen so far, so the cleaned table is derived
-from the loaded table when it is read: it always reflects all arrived files
-and never needs rewriting after a restart.
+records to a loaded table (idempotently per batch id), together with small
+per-batch statistics: type checks and value counts of the imputed columns.
+Cleaning imputes with modes over every record seen so far, so the cleaned
+table is derived when it is read, from the records plus the summed
+statistics: it always reflects all arrived files, needs no rewriting after
+a restart, and never rescans the records to find types or modes.
 """
 
 from __future__ import annotations
@@ -13,11 +15,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailsift.functions.columns import present
 from mailsift.functions.tokens import LOAD_TOKENS
 from mailsift.operators.clean import nullify_tokens
+from mailsift.operators.impute import modes_from_counts, value_counts
+from mailsift.operators.infer import apply_types, type_checks, types_from_checks
 from mailsift.plans.landed import KEYS, metadata_files
-from mailsift.plans.metadata import clean_metadata_table
-from mailsift.plans.rules import CleanResult
+from mailsift.plans.metadata import loaded
+from mailsift.plans.rules import DEFAULT_RULES, CleaningRules, CleanResult, prepare_imputed, clean_table
 from mailsift.sources.csv_files import csv_headers, parse_csv_files, union_columns
 from mailsift.streaming.extract_stream import file_stream_reader, stream_path
 
@@ -44,13 +49,43 @@ def loaded_metadata_stream(
     return nullify_tokens(parsed, names, LOAD_TOKENS)
 
 
-def run_loaded_stream(stream: DataFrame, loaded_path: str, checkpoint_path: str, available_now: bool = True):
-    """Append loaded records to ``loaded_path``, exactly once per record."""
+def _statistics(batch: DataFrame, keys: Sequence[str], rules: CleaningRules):
+    """Per-batch type checks and value counts of the columns cleaning imputes."""
+    table = loaded(batch)
+    checks = type_checks(table, [c for c in table.columns if c not in keys])
+    prepared = prepare_imputed(table, rules)
+    imputed = present(table, rules.timestamp_columns) + present(table, rules.category_columns)
+    return checks, value_counts(prepared, imputed)
+
+
+def run_loaded_stream(
+    stream: DataFrame,
+    out_dir: str,
+    available_now: bool = True,
+    keys: Sequence[str] = KEYS,
+    rules: CleaningRules = DEFAULT_RULES,
+):
+    """Append loaded records below ``out_dir``, exactly once per record.
+
+    Beside the records, each micro-batch writes its type checks and the
+    value counts of the imputed columns; both are a few rows per column,
+    so the cleaned view later combines them instead of rescanning every
+    record for types and modes. Each batch overwrites its own
+    ``batch_id=N`` folders, so a replayed batch replaces its partial output.
+    """
+    paths = StreamTables(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{loaded_path}/batch_id={batch_id}")
+        rows = batch.persist()
+        try:
+            rows.write.mode("overwrite").parquet(f"{paths.loaded}/batch_id={batch_id}")
+            checks, counts = _statistics(rows, keys, rules)
+            checks.write.mode("overwrite").parquet(f"{paths.type_checks}/batch_id={batch_id}")
+            counts.write.mode("overwrite").parquet(f"{paths.value_counts}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
 
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.progress)
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -59,7 +94,32 @@ def run_loaded_stream(stream: DataFrame, loaded_path: str, checkpoint_path: str,
     return query
 
 
-def cleaned_from_loaded(spark: SparkSession, loaded_path: str) -> CleanResult:
-    """Clean every record loaded so far with the default rules."""
-    loaded = spark.read.parquet(loaded_path).drop("batch_id")
-    return clean_metadata_table(loaded, keys=KEYS)
+class StreamTables:
+    """The folders of a metadata stream: records, statistics and progress."""
+
+    def __init__(self, out_dir: str) -> None:
+        self.loaded = f"{out_dir}/loaded"
+        self.type_checks = f"{out_dir}/type_checks"
+        self.value_counts = f"{out_dir}/value_counts"
+        self.progress = f"{out_dir}/_progress"
+
+
+def cleaned_from_loaded(
+    spark: SparkSession, out_dir: str, keys: Sequence[str] = KEYS, rules: CleaningRules = DEFAULT_RULES
+) -> CleanResult:
+    """Clean every record loaded so far with types and modes from the kept statistics.
+
+    Types and modes are decided from the small per-batch tables (the modes
+    are taken over the text values, before typing), so the records are
+    read once, by the cleaning projection itself.
+    """
+    paths = StreamTables(out_dir)
+    table = loaded(spark.read.parquet(paths.loaded).drop("batch_id"))
+    types = types_from_checks(spark.read.parquet(paths.type_checks).drop("batch_id"))
+    typed = apply_types(table, types)
+    prepared_types = {f.name: f.dataType for f in prepare_imputed(table, rules).schema.fields}
+    imputed = present(table, rules.timestamp_columns) + present(table, rules.category_columns)
+    modes = modes_from_counts(
+        spark.read.parquet(paths.value_counts).drop("batch_id"), {n: prepared_types[n] for n in imputed}
+    )
+    return clean_table(typed, rules, keys=keys, normalize=False, modes=modes)

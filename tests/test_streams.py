@@ -74,3 +74,20 @@ def test_landing_folder_stream_picks_up_new_files_once(spark, scratch):
     assert got.count() == 7
     assert got.select("path", "record_no").distinct().count() == 7
     assert es.read_output(spark, out.audit_path, schema).count() == 0
+
+
+def test_metadata_stream_restart_equals_batch_over_all_files(spark, scratch):
+    from mailsift.streaming import clean_stream as cs
+
+    files = spark.read.parquet(f"{dataset('sf0.01')}/landed_files.parquet")
+    source = f"{scratch}/landed"
+    ordered = files.orderBy("landed_at").collect()
+    half = len(ordered) // 2
+    spark.createDataFrame(ordered[:half], files.schema).write.mode("append").parquet(source)
+    columns = cs.metadata_columns(spark, f"{dataset('sf0.01')}/landed_files.parquet")
+    out = f"{scratch}/out"
+    cs.run_loaded_stream(cs.loaded_metadata_stream(spark, source, columns, max_files_per_trigger=1), out)
+    spark.createDataFrame(ordered[half:], files.schema).write.mode("append").parquet(source)
+    cs.run_loaded_stream(cs.loaded_metadata_stream(spark, source, columns, max_files_per_trigger=1), out)
+    streamed = cs.cleaned_from_loaded(spark, out).cleaned
+    assert _same(streamed, landed.clean_job(spark, dataset("sf0.01")))
