@@ -36,6 +36,29 @@ def select_positions(df: DataFrame, positions: Sequence[int]) -> DataFrame:
     return df.toDF(*tmp).select(*[tmp[i] for i in positions]).toDF(*[names[i] for i in positions])
 
 
+def value_set(values: Sequence[str] | Column) -> Column:
+    """An array literal of ``values``, for membership tests with :func:`is_one_of`.
+
+    Build it once and share it across the columns an operator touches:
+    every literal is a separate call into the JVM while the plan is built,
+    so a per-column ``isin`` over a long token list makes plan building,
+    not the data, the slow part of a wide table. A Column is returned as is.
+    """
+    if isinstance(values, Column):
+        return values
+    if not values:
+        return F.array().cast("array<string>")
+    return F.array(*[F.lit(v) for v in values])
+
+
+def is_one_of(c: Column, values: Column) -> Column:
+    """Whether ``c`` equals a member of the set built by :func:`value_set`.
+
+    Null when ``c`` is null, as with ``isin``.
+    """
+    return F.array_contains(values, c)
+
+
 def string_columns(df: DataFrame) -> list[str]:
     """Names of the columns whose type is string."""
     return [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.functions.columns import col, present, select_positions, string_columns
+from mailsift.functions.columns import col, is_one_of, present, select_positions, string_columns, value_set
 from mailsift.functions.text import WS_CLASS, capitalize_first, strip_ws
 from mailsift.functions.tokens import TEXT_PLACEHOLDER, TEXT_TOKENS
 
@@ -114,16 +114,17 @@ def coerce_timestamp(
     return _replace(df, {col_name: timestamp_expr(col(col_name), formats)})
 
 
-def token_null_expr(c: Column, tokens: Sequence[str], fold: bool = False) -> Column:
+def token_null_expr(c: Column, tokens: Sequence[str] | Column, fold: bool = False) -> Column:
     """The cell as text, or null when it equals a token.
 
     With ``fold``, the cell is stripped and lower-cased first and the folded
-    text is the result.
+    text is the result. ``tokens`` may be a set from
+    :func:`~mailsift.functions.columns.value_set`, shared by many columns.
     """
     text = c.cast("string")
     if fold:
         text = F.lower(strip_ws(text))
-    return F.when(~text.isin(list(tokens)), text)
+    return F.when(~is_one_of(text, value_set(tokens)), text)
 
 
 def nullify_tokens(
@@ -131,7 +132,10 @@ def nullify_tokens(
 ) -> DataFrame:
     """Null cells equal to a token in ``cols`` (default: every string column)."""
     names = string_columns(df) if cols is None else present(df, cols)
-    return _replace(df, {n: token_null_expr(col(n), tokens, fold) for n in names})
+    if not names:
+        return df
+    token_set = value_set(tokens)
+    return _replace(df, {n: token_null_expr(col(n), token_set, fold) for n in names})
 
 
 def fill_constant(df: DataFrame, cols: Sequence[str], value: str = TEXT_PLACEHOLDER) -> DataFrame:
@@ -140,7 +144,7 @@ def fill_constant(df: DataFrame, cols: Sequence[str], value: str = TEXT_PLACEHOL
 
 
 def clean_text_expr(
-    c: Column, tokens: Sequence[str] = TEXT_TOKENS, placeholder: str = TEXT_PLACEHOLDER
+    c: Column, tokens: Sequence[str] | Column = TEXT_TOKENS, placeholder: str = TEXT_PLACEHOLDER
 ) -> Column:
     """Fold and null tokens, delete disallowed characters, capitalise, fill.
 
@@ -159,9 +163,11 @@ def clean_text(
     placeholder: str = TEXT_PLACEHOLDER,
 ) -> DataFrame:
     """Scrub the free-text columns that exist under exactly these names."""
-    return _replace(
-        df, {n: clean_text_expr(col(n), tokens, placeholder) for n in present(df, cols)}
-    )
+    names = present(df, cols)
+    if not names:
+        return df
+    token_set = value_set(tokens)
+    return _replace(df, {n: clean_text_expr(col(n), token_set, placeholder) for n in names})
 
 
 def _replace(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailsift.functions.columns import col, present
+from mailsift.functions.columns import col, present, value_set
 from mailsift.functions.tokens import CATEGORY_FALLBACK, CATEGORY_TOKENS
 from mailsift.operators.clean import (
     DEFAULT_TIMESTAMP_FORMATS,
@@ -134,5 +134,6 @@ def impute_category_mode(
     names = present(df, cols)
     if not names:
         return df
-    nulled = _replace(df, {n: token_null_expr(col(n), tokens) for n in names})
+    token_set = value_set(tokens)
+    nulled = _replace(df, {n: token_null_expr(col(n), token_set) for n in names})
     return fill_with_modes(nulled, column_modes(nulled, names), fallback)

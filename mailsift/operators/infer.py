@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.functions.columns import col, string_columns
+from mailsift.functions.columns import col, is_one_of, string_columns, value_set
 from mailsift.operators.clean import _replace
 
 # An optional sign and ASCII digits.
@@ -34,13 +34,14 @@ def type_checks(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     strings = set(string_columns(df))
     names = [n for n in (df.columns if cols is None else cols) if n in strings]
     aggs = []
+    booleans = value_set(BOOLEAN_VALUES)
     for i, n in enumerate(names):
         c = col(n)
         aggs += [
             F.count(c).alias(f"n{i}"),
             F.bool_and(c.isNull() | (c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull())).alias(f"i{i}"),
             F.bool_and(c.isNull() | (c.rlike(FLOAT_PATTERN) & c.try_cast("double").isNotNull())).alias(f"f{i}"),
-            F.bool_and(c.isNull() | c.isin(*BOOLEAN_VALUES)).alias(f"b{i}"),
+            F.bool_and(c.isNull() | is_one_of(c, booleans)).alias(f"b{i}"),
         ]
     rows = [
         F.struct(

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.functions.columns import col, present
+from mailsift.functions.columns import col, present, value_set
 from mailsift.functions.tokens import (
     CATEGORY_FALLBACK,
     CATEGORY_TOKENS,
@@ -128,9 +128,10 @@ def _imputed_columns(df: DataFrame, rules: CleaningRules) -> list[str]:
 def prepare_imputed(df: DataFrame, rules: CleaningRules) -> DataFrame:
     """The imputed columns as the modes see them: timestamps parsed, category tokens null."""
     exprs = {n: timestamp_expr(col(n), rules.timestamp_formats) for n in present(df, rules.timestamp_columns)}
-    exprs.update(
-        {n: token_null_expr(col(n), rules.category_tokens) for n in present(df, rules.category_columns)}
-    )
+    categories = present(df, rules.category_columns)
+    if categories:
+        token_set = value_set(rules.category_tokens)
+        exprs.update({n: token_null_expr(col(n), token_set) for n in categories})
     return _replace(df, exprs)
 
 
@@ -164,12 +165,12 @@ def clean_table(
         filled = fill_with_modes(prepare_imputed(frame, rules), {n: modes[n] for n in ts_cols})
         filled = fill_with_modes(filled, {n: modes[n] for n in cat_cols}, rules.category_fallback)
         dropped = drop_columns(filled, rules.drop)
+        texts = present(dropped, rules.text_columns)
+        if not texts:
+            return dropped
+        token_set = value_set(rules.text_tokens)
         return _replace(
-            dropped,
-            {
-                n: clean_text_expr(col(n), rules.text_tokens, rules.text_placeholder)
-                for n in present(dropped, rules.text_columns)
-            },
+            dropped, {n: clean_text_expr(col(n), token_set, rules.text_placeholder) for n in texts}
         )
 
     return CleanResult(df, apply(df), apply, exclude)

@@ -14,6 +14,9 @@ def build_session(master: str | None = "local[*]", app_name: str = "mailsift", *
     ``master=None`` keeps whatever master the launcher configured. Arrow
     batches are capped at 256 rows: the only Python step parses whole CSV
     files, one file per row, so a batch holds that many files in memory.
+    Python call-site capture for error messages is off: it costs several
+    JVM round trips per Column call, which makes building the plan of a
+    wide cleaning job slower than running it on a small table.
 
     Extra ``conf`` entries are applied as given (use dotted keys through a
     dict: ``build_session(**{"spark.sql.shuffle.partitions": "8"})``).
@@ -26,6 +29,7 @@ def build_session(master: str | None = "local[*]", app_name: str = "mailsift", *
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -46,6 +46,24 @@ def test_clean_text_is_not_idempotent(spark):
     assert once.first()[0] == "None" and twice.first()[0] == "No data provided"
 
 
+def test_token_sets_match_isin(spark):
+    from pyspark.sql import functions as F
+
+    from mailsift.functions.columns import is_one_of, value_set
+
+    df = spark.createDataFrame([("na",), ("",), (None,), ("NA ",), ("x",)], "t string")
+    tokens = ("na", "")
+    got = df.select(
+        is_one_of(F.col("t"), value_set(tokens)).alias("set"),
+        F.col("t").isin(*tokens).alias("isin"),
+        is_one_of(F.col("t"), value_set(())).alias("none"),
+    ).collect()
+    assert [r["set"] for r in got] == [r["isin"] for r in got] == [True, True, None, False, False]
+    assert [r["none"] for r in got] == [False, False, None, False, False]
+    nulled = cl.nullify_tokens(df, ["t"], ())
+    assert [r[0] for r in nulled.collect()] == ["na", "", None, "NA ", "x"]
+
+
 def test_normalize_names():
     names = [" Sending Date ", "Coined.Word", "Url Title?", "a  b", "Open Rate (%)", "Is Bulk?"]
     assert cl.normalized_names(names) == ["Sending_Date", "CoinedWord", "Url_Title", "a__b", "Open_Rate_", "Is_Bulk"]
