@@ -41,7 +41,7 @@ def mail_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mail_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exported campaign metadata, one text column per export field plus record_id."""
-    return read_table(spark, base_dir, MAIL_METADATA)
+    return spread(read_table(spark, base_dir, MAIL_METADATA))
 
 
 def landed_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,22 +1,13 @@
-"""Shared fixtures: one local Spark session and the dataset folders.
+"""Shared fixtures: one local Spark session and a scratch folder per test.
 
-The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
+Dataset folders are named by :mod:`datasets`.
 """
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def dataset(name: str) -> str:
-    """Path of one dataset folder (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,6 +16,7 @@ def spark(tmp_path_factory):
         .appName("mailsift-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

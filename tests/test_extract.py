@@ -12,7 +12,7 @@ from mailsift.plans import messages as jobs
 from mailsift.sources.tables import mail_messages
 
 import oracles
-from conftest import dataset
+from datasets import dataset
 
 # All addresses, names and links below are made up for the tests.
 HEADER_CASES = [

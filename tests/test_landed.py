@@ -11,7 +11,7 @@ import pytest
 from mailsift.plans import landed
 
 import oracles
-from conftest import dataset
+from datasets import dataset
 
 
 def brute_force_records(folder: str):

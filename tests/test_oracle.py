@@ -9,7 +9,7 @@ import pytest
 
 from mailsift.plans import messages, messages_sql, metadata, metadata_sql
 
-from conftest import dataset
+from datasets import dataset
 
 CASES = {
     "extract_messages": (messages.extract_messages, messages_sql.EXTRACT_MESSAGES_SQL),

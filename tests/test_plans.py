@@ -8,7 +8,7 @@ import pytest
 
 from mailsift.plans import messages, metadata
 
-from conftest import dataset
+from datasets import dataset
 
 
 def _plan(df) -> str:
@@ -42,4 +42,8 @@ def test_extraction_runs_in_the_jvm(spark, job):
 
 def test_metadata_cleaning_is_a_projection_after_the_modes(spark):
     plan = _plan(metadata.clean_metadata(spark, dataset("sf0.01")))
-    assert "Join" not in plan and "Exchange" not in plan and "EvalPython" not in plan
+    assert "Join" not in plan and "EvalPython" not in plan
+    # The only exchange allowed is the round-robin spread of a scan that
+    # has fewer partitions than cores; nothing is shuffled by key.
+    exchanges = re.findall(r"Exchange (\w+)", plan)
+    assert set(exchanges) <= {"RoundRobinPartitioning"}, plan

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import dataset
+from datasets import dataset
 from pyspark.sql import types as T
 
 from mailsift.operators.extract import extract_features

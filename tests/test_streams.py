@@ -11,7 +11,7 @@ from mailsift.plans.messages import FEATURE_SCHEMA, MESSAGE_FEATURE_SCHEMA
 from mailsift.sources.tables import mail_messages
 from mailsift.streaming import extract_stream as es
 
-from conftest import dataset
+from datasets import dataset
 
 
 def _same(a, b):
