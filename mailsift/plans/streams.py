@@ -25,8 +25,8 @@ LANDED_FEATURE_SCHEMA = T.StructType(
 def messages_stream_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored messages streamed through extraction; returns every row written."""
     out = es.stream_outputs(run_dir(spark, "messages-stream"))
-    stream = es.message_features_stream(spark, table_path(base_dir, MAIL_MESSAGES))
-    es.run_stream(stream, out, with_audit=False)
+    stream = es.message_stream(spark, table_path(base_dir, MAIL_MESSAGES))
+    es.run_stream(stream, out, with_audit=False, per_batch=es.batch_features)
     return es.read_output(spark, out.features_path, MESSAGE_FEATURE_SCHEMA)
 
 

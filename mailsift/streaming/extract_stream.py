@@ -9,6 +9,7 @@ features depend on that row alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from mailsift.operators.quality import incomplete_rows
 from mailsift.sources.csv_files import parse_csv_files
 from mailsift.plans.landed import landed_features
 from mailsift.plans.messages import features
+from mailsift.sources.tables import spread
 
 
 @dataclass
@@ -35,34 +37,44 @@ def stream_outputs(out_dir: str) -> StreamOutput:
     return StreamOutput(f"{out_dir}/features", f"{out_dir}/audit", f"{out_dir}/_progress")
 
 
-def _batch_writer(out: StreamOutput, with_audit: bool):
+BatchTransform = Callable[[DataFrame], DataFrame]
+
+
+def _batch_writer(out: StreamOutput, with_audit: bool, per_batch: BatchTransform | None):
     """A foreachBatch sink that is idempotent per batch id.
 
     Each micro-batch overwrites its own ``batch_id=N`` folder, so a batch
     replayed after a failure replaces its earlier partial output instead of
-    adding to it.
+    adding to it. The audit copy is read back from the batch's written
+    folder, so a batch is computed once and never held in memory, however
+    large the backlog it covers.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            rows.write.mode("overwrite").parquet(f"{out.features_path}/batch_id={batch_id}")
-            if with_audit:
-                incomplete_rows(rows).write.mode("overwrite").parquet(
-                    f"{out.audit_path}/batch_id={batch_id}"
-                )
-        finally:
-            rows.unpersist()
+        rows = per_batch(batch) if per_batch is not None else batch
+        features_dir = f"{out.features_path}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(features_dir)
+        if with_audit:
+            written = batch.sparkSession.read.parquet(features_dir)
+            incomplete_rows(written).write.mode("overwrite").parquet(f"{out.audit_path}/batch_id={batch_id}")
 
     return write
 
 
 def run_stream(
-    stream_features: DataFrame, out: StreamOutput, with_audit: bool = True, available_now: bool = True
+    stream_features: DataFrame,
+    out: StreamOutput,
+    with_audit: bool = True,
+    available_now: bool = True,
+    per_batch: BatchTransform | None = None,
 ):
-    """Start writing a feature stream; with ``available_now``, process what is there and stop."""
+    """Start writing a feature stream; with ``available_now``, process what is there and stop.
+
+    ``per_batch``, when given, turns each micro-batch into the rows written
+    (as :func:`batch_features` does for a stream of raw messages).
+    """
     writer = (
-        stream_features.writeStream.foreachBatch(_batch_writer(out, with_audit))
+        stream_features.writeStream.foreachBatch(_batch_writer(out, with_audit, per_batch))
         .option("checkpointLocation", out.checkpoint_path)
     )
     if available_now:
@@ -103,6 +115,16 @@ def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(stream_path(source))
 
 
+def batch_features(batch: DataFrame) -> DataFrame:
+    """Features of one micro-batch of raw messages, keyed by row_id.
+
+    The batch is spread over the cores first when it has fewer partitions
+    (a backlog of one stored file is one partition); a batch of many files
+    is extracted where it was read.
+    """
+    return features(spread(batch))
+
+
 def message_features_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Features (keyed by row_id) of stored messages as they arrive."""
     return features(message_stream(spark, source, max_files_per_trigger))

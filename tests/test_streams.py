@@ -7,6 +7,7 @@ import os
 from pyspark.sql import types as T
 
 from mailsift.plans import landed, messages, streams
+from mailsift.operators.quality import incomplete_rows
 from mailsift.plans.messages import FEATURE_SCHEMA, MESSAGE_FEATURE_SCHEMA
 from mailsift.sources.tables import mail_messages
 from mailsift.streaming import extract_stream as es
@@ -51,6 +52,23 @@ def test_restart_resumes_without_loss_or_repeats(spark, scratch):
     assert audit.exceptAll(got).count() == 0
 
 
+def test_raw_stream_extracted_per_batch_resumes_and_audits_exactly(spark, scratch):
+    source = f"{scratch}/arrivals"
+    rows = mail_messages(spark, dataset("sf0.001"))
+    first, second = rows.where("row_id % 2 = 0"), rows.where("row_id % 2 = 1")
+    first.write.mode("append").parquet(source)
+    out = es.stream_outputs(f"{scratch}/out")
+    es.run_stream(es.message_stream(spark, source), out, per_batch=es.batch_features)
+    second.write.mode("append").parquet(source)
+    es.run_stream(es.message_stream(spark, source), out, per_batch=es.batch_features)
+    got = es.read_output(spark, out.features_path, MESSAGE_FEATURE_SCHEMA)
+    expected = messages.features(rows)
+    assert got.count() == rows.count()
+    assert _same(got, expected)
+    audit = es.read_output(spark, out.audit_path, MESSAGE_FEATURE_SCHEMA)
+    assert _same(audit, incomplete_rows(expected))
+
+
 def test_landing_folder_stream_picks_up_new_files_once(spark, scratch):
     landing = f"{scratch}/landing"
     os.makedirs(f"{landing}/2024/01")
