@@ -156,6 +156,31 @@ def clean_text_expr(
     return F.coalesce(capitalize_first(kept), F.lit(placeholder))
 
 
+def scrub_text_columns(
+    df: DataFrame,
+    names: Sequence[str],
+    tokens: Sequence[str] | Column = TEXT_TOKENS,
+    placeholder: str = TEXT_PLACEHOLDER,
+) -> DataFrame:
+    """:func:`clean_text_expr` over many columns, staged in three projections.
+
+    Folding, token nulling with character deletion, and capitalising with
+    the fill each read the previous value twice; as separate projections
+    (which Catalyst keeps apart for that reason) each value is computed
+    once and the generated code stays small, however many columns are
+    scrubbed.
+    """
+    if not names:
+        return df
+    token_set = value_set(tokens)
+    folded = _replace(df, {n: F.lower(strip_ws(col(n).cast("string"))) for n in names})
+    kept = _replace(
+        folded,
+        {n: F.regexp_replace(F.when(~is_one_of(col(n), token_set), col(n)), _DISALLOWED_TEXT, "") for n in names},
+    )
+    return _replace(kept, {n: F.coalesce(capitalize_first(col(n)), F.lit(placeholder)) for n in names})
+
+
 def clean_text(
     df: DataFrame,
     cols: Sequence[str] = ("Closing_Remarks", "Coined.Word", "Sender_Email", "Sender_Title", "Url_Title"),
@@ -163,11 +188,7 @@ def clean_text(
     placeholder: str = TEXT_PLACEHOLDER,
 ) -> DataFrame:
     """Scrub the free-text columns that exist under exactly these names."""
-    names = present(df, cols)
-    if not names:
-        return df
-    token_set = value_set(tokens)
-    return _replace(df, {n: clean_text_expr(col(n), token_set, placeholder) for n in names})
+    return scrub_text_columns(df, present(df, cols), tokens, placeholder)
 
 
 def _replace(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:

@@ -26,10 +26,10 @@ from mailsift.functions.tokens import (
 from mailsift.operators.clean import (
     DEFAULT_TIMESTAMP_FORMATS,
     _replace,
-    clean_text_expr,
     drop_columns,
     normalize_column_names,
     nullify_tokens,
+    scrub_text_columns,
     timestamp_expr,
     token_null_expr,
 )
@@ -165,12 +165,8 @@ def clean_table(
         filled = fill_with_modes(prepare_imputed(frame, rules), {n: modes[n] for n in ts_cols})
         filled = fill_with_modes(filled, {n: modes[n] for n in cat_cols}, rules.category_fallback)
         dropped = drop_columns(filled, rules.drop)
-        texts = present(dropped, rules.text_columns)
-        if not texts:
-            return dropped
-        token_set = value_set(rules.text_tokens)
-        return _replace(
-            dropped, {n: clean_text_expr(col(n), token_set, rules.text_placeholder) for n in texts}
+        return scrub_text_columns(
+            dropped, present(dropped, rules.text_columns), rules.text_tokens, rules.text_placeholder
         )
 
     return CleanResult(df, apply(df), apply, exclude)

@@ -16,7 +16,11 @@ def build_session(master: str | None = "local[*]", app_name: str = "mailsift", *
     files, one file per row, so a batch holds that many files in memory.
     Python call-site capture for error messages is off: it costs several
     JVM round trips per Column call, which makes building the plan of a
-    wide cleaning job slower than running it on a small table.
+    wide cleaning job slower than running it on a small table. Generated
+    methods are capped at 8000 bytes of bytecode, the largest the HotSpot
+    JIT compiles: a wider fused stage (many scrubbed text columns and a
+    date parse in one projection) then falls back to per-expression code
+    instead of running uncompiled, which is several times slower.
 
     Extra ``conf`` entries are applied as given (use dotted keys through a
     dict: ``build_session(**{"spark.sql.shuffle.partitions": "8"})``).
@@ -30,6 +34,7 @@ def build_session(master: str | None = "local[*]", app_name: str = "mailsift", *
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
     for key, value in conf.items():
         builder = builder.config(key, value)

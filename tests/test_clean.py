@@ -39,6 +39,12 @@ def test_clean_text_cases(spark):
     assert got == [e for _, e in TEXT_CASES]
 
 
+def test_single_column_scrub_matches_staged_scrub(spark):
+    df = spark.createDataFrame([(c,) for c, _ in TEXT_CASES], "t string")
+    one = [r[0] for r in df.select(cl.clean_text_expr(df["t"])).collect()]
+    assert one == [e for _, e in TEXT_CASES]
+
+
 def test_clean_text_is_not_idempotent(spark):
     df = spark.createDataFrame([("(none)",)], "t string")
     once = cl.clean_text(df, ["t"])
