@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailsift.operators.extract import MESSAGE_COLUMNS, extract_features
+from mailsift.operators.extract import FEATURE_COLUMNS, MESSAGE_COLUMNS, extract_features
+from mailsift.operators.quality import any_blank_expr
 from mailsift.plans.rules import DEFAULT_RULES
 from mailsift.plans.metadata import clean_metadata_table
 from mailsift.session import run_dir
@@ -91,6 +92,34 @@ def landed_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def file_counts(files: DataFrame) -> DataFrame:
+    """Per landed message file: records extracted and how many are incomplete.
+
+    Every message file is listed, one that yields no record with zeros, so
+    a file the parser cannot read, or one whose records all lack a field,
+    stands out. The counts are a grouped count by file_id with map-side
+    partial counts; the file list joins them on its unique key, so both
+    join sides hold one row per file and never one row per record.
+    """
+    counts = landed_features(files).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(any_blank_expr(FEATURE_COLUMNS)).alias("incomplete_rows"),
+    )
+    listed = message_files(files).select("file_id", "path", "landed_at")
+    return listed.join(counts, "file_id", "left").select(
+        "file_id",
+        "path",
+        "landed_at",
+        F.coalesce("total_rows", F.lit(0)).alias("total_rows"),
+        F.coalesce("incomplete_rows", F.lit(0)).alias("incomplete_rows"),
+    )
+
+
+def extract_job_counts_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total and incomplete records extracted from each landed message file."""
+    return file_counts(landed_files(spark, base_dir))
+
+
 def landed_metadata(files: DataFrame) -> DataFrame:
     """Landed metadata records decoded as ISO-8859-1, NA tokens null, raw names."""
     return load_landed_table(metadata_files(files))

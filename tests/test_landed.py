@@ -81,3 +81,39 @@ def test_clean_job_matches_brute_force(spark, folder):
 
     expected = sorted((norm(k + tuple(r)) for k, r in zip(keys, rows)), key=repr)
     assert sorted((norm(tuple(r)) for r in got.collect()), key=repr) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_counts_by_file_match_brute_force(spark, folder):
+    path = dataset(folder)
+    records = brute_force_records(path)
+    totals, incomplete = {}, {}
+    for f, n, s, c, lb in records:
+        totals[f] = totals.get(f, 0) + 1
+        blank = any(oracles.is_blank(v) for v in oracles.features(s, c, lb))
+        incomplete[f] = incomplete.get(f, 0) + int(blank)
+    files = [r for r in pq.read_table(f"{path}/landed_files.parquet").to_pylist() if r["kind"] == "messages"]
+    expected = sorted((r["file_id"], r["path"], totals.get(r["file_id"], 0), incomplete.get(r["file_id"], 0)) for r in files)
+    got = landed.extract_job_counts_by_file(spark, path)
+    assert got.columns == ["file_id", "path", "landed_at", "total_rows", "incomplete_rows"]
+    assert sorted((r[0], r[1], r[3], r[4]) for r in got.collect()) == expected
+
+
+def test_counts_by_file_list_files_without_records(spark):
+    from datetime import datetime
+
+    # Made-up landed files for the test: one header-only file, one with a
+    # complete record, and one metadata file that must not be listed.
+    header = b"Email_Subject,Email_Content,Label\r\n"
+    record = b'Hi,"From: a@b.example\nDate: 3/4/2024\nSee https://x.example now",spam\r\n'
+    when = datetime(2024, 1, 1)
+    files = spark.createDataFrame(
+        [
+            (1, "in/empty.csv", "messages", header, when),
+            (2, "in/one.csv", "messages", header + record, when),
+            (3, "in/meta.csv", "metadata", b"Day\r\nMonday\r\n", when),
+        ],
+        "file_id long, path string, kind string, content binary, landed_at timestamp",
+    )
+    got = sorted((r["file_id"], r["total_rows"], r["incomplete_rows"]) for r in landed.file_counts(files).collect())
+    assert got == [(1, 0, 0), (2, 1, 0)]
