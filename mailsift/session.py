@@ -12,8 +12,10 @@ def build_session(master: str | None = "local[*]", app_name: str = "mailsift", *
     """A session with adaptive execution on and the UI off.
 
     ``master=None`` keeps whatever master the launcher configured. Arrow
-    batches are capped at 256 rows: the only Python step parses whole CSV
-    files, one file per row, so a batch holds that many files in memory.
+    batches are capped at 256 rows and 64 MB, whichever comes first: the
+    only Python step parses whole CSV files, one file per row, so a batch
+    holds that many files in memory (a single larger file still makes a
+    batch of its own).
     Python call-site capture for error messages is off: it costs several
     JVM round trips per Column call, which makes building the plan of a
     wide cleaning job slower than running it on a small table. Generated
@@ -33,6 +35,7 @@ def build_session(master: str | None = "local[*]", app_name: str = "mailsift", *
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
