@@ -72,18 +72,18 @@ def run_loaded_stream(
     so the cleaned view later combines them instead of rescanning every
     record for types and modes. Each batch overwrites its own
     ``batch_id=N`` folders, so a replayed batch replaces its partial output.
+    The statistics are computed from the batch's written records, so the
+    files are parsed once and no batch is held in memory.
     """
     paths = StreamTables(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            rows.write.mode("overwrite").parquet(f"{paths.loaded}/batch_id={batch_id}")
-            checks, counts = _statistics(rows, keys, rules)
-            checks.write.mode("overwrite").parquet(f"{paths.type_checks}/batch_id={batch_id}")
-            counts.write.mode("overwrite").parquet(f"{paths.value_counts}/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
+        loaded_dir = f"{paths.loaded}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(loaded_dir)
+        rows = batch.sparkSession.read.parquet(loaded_dir)
+        checks, counts = _statistics(rows, keys, rules)
+        checks.write.mode("overwrite").parquet(f"{paths.type_checks}/batch_id={batch_id}")
+        counts.write.mode("overwrite").parquet(f"{paths.value_counts}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.progress)
     if available_now:
