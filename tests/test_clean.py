@@ -200,3 +200,16 @@ def test_category_mode_matches_brute_force(spark, cells):
 def test_infer_matches_brute_force(spark, cells):
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     assert infer_types(df)["c"] == oracles.infer(cells)
+
+
+def test_metadata_cleaning_does_not_depend_on_partitioning(spark):
+    from mailsift.plans.metadata import clean_metadata_table
+    from mailsift.sources.tables import read_table
+
+    from datasets import dataset
+
+    raw = read_table(spark, dataset("odd"), "mail_metadata")
+    one, many = clean_metadata_table(raw.coalesce(1)), clean_metadata_table(raw.repartition(7))
+    assert one.cleaned.schema == many.cleaned.schema
+    assert one.cleaned.exceptAll(many.cleaned).count() == 0 and many.cleaned.exceptAll(one.cleaned).count() == 0
+    assert one.comparison.collect() == many.comparison.collect()
