@@ -30,6 +30,10 @@ cloudpickle.register_pickle_by_value(csv_tasks)
 
 _MAX_LAYOUTS = 10_000
 
+# Bytes of each file sent to Python to find its header. A header record
+# longer than this is found by a second pass over the longer files.
+HEADER_PREFIX = 1 << 20
+
 __all__ = ["MissingColumnError", "parse_csv_files", "csv_headers", "read_messages_csv", "read_table_csv"]
 
 
@@ -79,26 +83,47 @@ def csv_headers(
 ) -> list[list[str]]:
     """The distinct header layouts of the files, earliest key first.
 
-    Only the layouts (one short list of names each) reach the driver; their
+    Only the first :data:`HEADER_PREFIX` bytes of each file go to Python,
+    so finding the headers costs a fraction of parsing the files. Should a
+    header record run past that prefix, the files longer than the prefix
+    are read whole in a second pass, so the layouts are always exact. Only
+    the layouts (one short list of names each) reach the driver; their
     number is checked, since it is schema, not data.
     """
-    heads = partial(csv_tasks.header_batches, encoding=encoding)
     key_type = files.schema[key].dataType
     schema = T.StructType(
         [T.StructField("k", key_type), T.StructField("header", T.ArrayType(T.StringType()))]
     )
-    layouts = (
-        files.select(col(key).alias("k"), col(content).alias("c"))
-        .mapInPandas(heads, schema)
-        .groupBy("header")
+    size = F.length(col(content))
+    prefixes = files.select(
+        col(key).alias("k"),
+        F.substring(col(content), 1, HEADER_PREFIX).alias("c"),
+        (size <= F.lit(HEADER_PREFIX)).alias("whole"),
+    )
+    found = _layouts(prefixes.mapInPandas(partial(csv_tasks.prefix_header_batches, encoding=encoding), schema))
+    firsts = {tuple(h): k for h, k in found if h is not None}
+    if len(firsts) < len(found):
+        longer = files.where(size > F.lit(HEADER_PREFIX)).select(col(key).alias("k"), col(content).alias("c"))
+        for h, k in _layouts(longer.mapInPandas(partial(csv_tasks.header_batches, encoding=encoding), schema)):
+            if tuple(h) not in firsts or k < firsts[tuple(h)]:
+                firsts[tuple(h)] = k
+    if len(firsts) > _MAX_LAYOUTS:
+        raise ValueError(f"more than {_MAX_LAYOUTS} distinct CSV header layouts")
+    return [list(h) for h, _ in sorted(firsts.items(), key=lambda item: item[1])]
+
+
+def _layouts(heads: DataFrame) -> list[tuple]:
+    """(header, first key) of each distinct header, at most one more than the limit allows."""
+    rows = (
+        heads.groupBy("header")
         .agg(F.min("k").alias("first"))
         .orderBy("first")
-        .limit(_MAX_LAYOUTS + 1)
+        .limit(_MAX_LAYOUTS + 2)
         .collect()
     )
-    if len(layouts) > _MAX_LAYOUTS:
+    if len(rows) > _MAX_LAYOUTS + 1:
         raise ValueError(f"more than {_MAX_LAYOUTS} distinct CSV header layouts")
-    return [list(r["header"]) for r in layouts]
+    return [(None if r["header"] is None else list(r["header"]), r["first"]) for r in rows]
 
 
 def union_columns(layouts: Sequence[Sequence[str]]) -> list[str]:

@@ -71,6 +71,28 @@ def parse_batches(
         yield pd.DataFrame(buf, columns=list(out_names))
 
 
+def header_from(data: bytes, whole: bool, encoding: str) -> list[str] | None:
+    """The header record of a file or of its leading bytes; None if it may continue.
+
+    With ``whole``, ``data`` is the entire file. Otherwise it is a prefix,
+    and the header is returned only when its record ends inside it (a
+    character cut at the end of the prefix is ignored).
+    """
+    text = data.decode(encoding) if whole else data.decode(encoding, errors="ignore")
+    consumed = 0
+
+    def lines():
+        nonlocal consumed
+        for line in io.StringIO(text, newline=""):
+            consumed += len(line)
+            yield line
+
+    header = next(csv.reader(lines()), [])
+    if whole or consumed < len(text):
+        return header
+    return None
+
+
 def header_of(blob, encoding: str, prefix: int = 65536) -> list[str]:
     """The header record of one CSV file, decoding only as much as it needs.
 
@@ -81,21 +103,27 @@ def header_of(blob, encoding: str, prefix: int = 65536) -> list[str]:
     size = prefix
     while True:
         whole = size >= len(data)
-        text = data.decode(encoding) if whole else data[:size].decode(encoding, errors="ignore")
-        consumed = 0
-
-        def lines():
-            nonlocal consumed
-            for line in io.StringIO(text, newline=""):
-                consumed += len(line)
-                yield line
-
-        header = next(csv.reader(lines()), [])
-        if whole or consumed < len(text):
+        header = header_from(data if whole else data[:size], whole, encoding)
+        if header is not None:
             return header
         size *= 4
 
 
+def prefix_header_batches(batches: Iterator[pd.DataFrame], encoding: str) -> Iterator[pd.DataFrame]:
+    """The header of every file from its leading bytes: key and names, or None.
+
+    Each row holds a file's first bytes and whether they are the whole
+    file; None marks a file whose header record runs past its prefix.
+    """
+    csv.field_size_limit(sys.maxsize)
+    for pdf in batches:
+        out = [
+            (file_key, header_from(bytes(blob), bool(whole), encoding))
+            for file_key, blob, whole in zip(pdf["k"], pdf["c"], pdf["whole"])
+        ]
+        yield pd.DataFrame(out, columns=["k", "header"])
+
+
 def header_batches(batches: Iterator[pd.DataFrame], encoding: str) -> Iterator[pd.DataFrame]:
     """The header of every file in the batches: key and list of names."""
     csv.field_size_limit(sys.maxsize)

@@ -180,3 +180,26 @@ def test_header_discovery_reads_long_and_quoted_headers():
     assert header_of(("x," * 50000 + "y\n1").encode(), "utf-8", prefix=16)[-1] == "y"
     assert header_of("\ufeffA,B\nrow".encode("utf-8"), "utf-8-sig", prefix=3) == ["A", "B"]
     assert header_of(b"", "utf-8") == []
+
+
+@pytest.mark.parametrize("prefix", [8, 1 << 20])
+def test_headers_from_prefixes_equal_headers_of_whole_files(spark, monkeypatch, prefix):
+    from mailsift.sources import csv_files
+    from mailsift.sources.csv_tasks import header_of
+
+    monkeypatch.setattr(csv_files, "HEADER_PREFIX", prefix)
+    contents = [
+        b"A,B\n1,2\n",
+        ("Col" + "x" * 40 + ",B\n1,2\n").encode("utf-8"),
+        b'"multi\nline",B\n1,2\n',
+        "\ufeffA,B\nrow,2\n".encode("utf-8"),
+        b"",
+        b"A,B\n3,4\n",
+    ]
+    got = csv_files.csv_headers(files(spark, *contents))
+    expected = []
+    for c in contents:
+        h = header_of(c, "utf-8-sig")
+        if h not in expected:
+            expected.append(h)
+    assert got == expected
