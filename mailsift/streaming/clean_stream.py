@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailsift.functions.columns import present
 from mailsift.functions.tokens import LOAD_TOKENS
@@ -119,7 +120,26 @@ def cleaned_from_loaded(
     typed = apply_types(table, types)
     prepared_types = {f.name: f.dataType for f in prepare_imputed(table, rules).schema.fields}
     imputed = present(table, rules.timestamp_columns) + present(table, rules.category_columns)
-    modes = modes_from_counts(
-        spark.read.parquet(paths.value_counts).drop("batch_id"), {n: prepared_types[n] for n in imputed}
+    counts = _typed_category_counts(
+        spark.read.parquet(paths.value_counts).drop("batch_id"),
+        {n: types[n] for n in present(table, rules.category_columns) if types.get(n, "string") != "string"},
     )
+    modes = modes_from_counts(counts, {n: prepared_types[n] for n in imputed})
     return clean_table(typed, rules, keys=keys, normalize=False, modes=modes)
+
+
+def _typed_category_counts(counts: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Value counts of category columns re-keyed as their typed values read as text.
+
+    The batches count raw text before the column types are known; cleaning
+    compares a typed category column as its typed value read as text
+    ('007' and '7' are both 7), so each counted value goes through the same
+    casts. Counts that fall together are summed when the modes are taken.
+    """
+    if not types:
+        return counts
+    v = None
+    for name, dtype in types.items():
+        recast = F.col("v").cast(dtype).cast("string")
+        v = F.when(F.col("column_name") == name, recast) if v is None else v.when(F.col("column_name") == name, recast)
+    return counts.withColumn("v", v.otherwise(F.col("v")))

@@ -109,3 +109,29 @@ def test_metadata_stream_restart_equals_batch_over_all_files(spark, scratch):
     cs.run_loaded_stream(cs.loaded_metadata_stream(spark, source, columns, max_files_per_trigger=1), out)
     streamed = cs.cleaned_from_loaded(spark, out).cleaned
     assert _same(streamed, landed.clean_job(spark, dataset("sf0.01")))
+
+
+def test_metadata_stream_matches_batch_on_numeric_categories(spark, scratch):
+    from datetime import datetime
+
+    from mailsift.streaming import clean_stream as cs
+
+    # Made-up metadata files for the test: Day and Sending_Time hold numbers
+    # written with and without leading zeros, so they load as integers and
+    # their modes must be taken over the typed values.
+    first = b"Sending_Date,Sending_Time,Day\r\n2024-01-02,0900,007\r\n2024-01-02,0900,007\r\n,,\r\n"
+    second = b"Sending_Date,Sending_Time,Day\r\n2024-01-03,900,7\r\n2024-01-03,1000,3\r\n2024-01-03,1000,3\r\n,,\r\n"
+    rows = [
+        (1, "in/a.csv", "metadata", first, datetime(2024, 1, 1)),
+        (2, "in/b.csv", "metadata", second, datetime(2024, 1, 2)),
+    ]
+    schema = "file_id long, path string, kind string, content binary, landed_at timestamp"
+    folder = f"{scratch}/data"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/landed_files.parquet")
+    source = f"{folder}/landed_files.parquet"
+    out = f"{scratch}/out"
+    cs.run_loaded_stream(cs.loaded_metadata_stream(spark, source, max_files_per_trigger=1), out)
+    streamed = cs.cleaned_from_loaded(spark, out).cleaned
+    batch = landed.clean_job(spark, folder)
+    assert streamed.where("Day IS NULL OR Sending_Time IS NULL").count() == 0
+    assert _same(streamed, batch)
