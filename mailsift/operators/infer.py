@@ -33,16 +33,7 @@ def type_checks(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """
     strings = set(string_columns(df))
     names = [n for n in (df.columns if cols is None else cols) if n in strings]
-    aggs = []
-    booleans = value_set(BOOLEAN_VALUES)
-    for i, n in enumerate(names):
-        c = col(n)
-        aggs += [
-            F.count(c).alias(f"n{i}"),
-            F.bool_and(c.isNull() | (c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull())).alias(f"i{i}"),
-            F.bool_and(c.isNull() | (c.rlike(FLOAT_PATTERN) & c.try_cast("double").isNotNull())).alias(f"f{i}"),
-            F.bool_and(c.isNull() | is_one_of(c, booleans)).alias(f"b{i}"),
-        ]
+    aggs = _check_aggregates(names)
     rows = [
         F.struct(
             F.lit(n).alias("column_name"),
@@ -60,6 +51,34 @@ def type_checks(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+def _check_aggregates(names: Sequence[str]) -> list:
+    """Per column i: non-null count ``n{i}`` and whether all values fit each type."""
+    aggs = []
+    booleans = value_set(BOOLEAN_VALUES)
+    for i, n in enumerate(names):
+        c = col(n)
+        aggs += [
+            F.count(c).alias(f"n{i}"),
+            F.bool_and(c.isNull() | (c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull())).alias(f"i{i}"),
+            F.bool_and(c.isNull() | (c.rlike(FLOAT_PATTERN) & c.try_cast("double").isNotNull())).alias(f"f{i}"),
+            F.bool_and(c.isNull() | is_one_of(c, booleans)).alias(f"b{i}"),
+        ]
+    return aggs
+
+
+def _choose(n, all_int, all_float, all_bool) -> str:
+    """The first type all of a column's values fit; 'string' for a column with no value."""
+    if not n:
+        return "string"
+    if all_int:
+        return "bigint"
+    if all_float:
+        return "double"
+    if all_bool:
+        return "boolean"
+    return "string"
+
+
 def types_from_checks(checks: DataFrame) -> dict[str, str]:
     """The chosen type of each checked column (one small row per column reaches the driver)."""
     merged = checks.groupBy("column_name").agg(
@@ -68,19 +87,10 @@ def types_from_checks(checks: DataFrame) -> dict[str, str]:
         F.bool_and("all_float").alias("all_float"),
         F.bool_and("all_bool").alias("all_bool"),
     )
-    out = {}
-    for r in merged.collect():
-        if not r["n"]:
-            out[r["column_name"]] = "string"
-        elif r["all_int"]:
-            out[r["column_name"]] = "bigint"
-        elif r["all_float"]:
-            out[r["column_name"]] = "double"
-        elif r["all_bool"]:
-            out[r["column_name"]] = "boolean"
-        else:
-            out[r["column_name"]] = "string"
-    return out
+    return {
+        r["column_name"]: _choose(r["n"], r["all_int"], r["all_float"], r["all_bool"])
+        for r in merged.collect()
+    }
 
 
 def infer_types(df: DataFrame, cols: Sequence[str] | None = None) -> dict[str, str]:
@@ -95,7 +105,11 @@ def infer_types(df: DataFrame, cols: Sequence[str] | None = None) -> dict[str, s
     current = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     strings = set(string_columns(df))
     tested = [n for n in names if n in strings]
-    chosen = types_from_checks(type_checks(df, tested)) if tested else {}
+    chosen = {}
+    if tested:
+        # One global aggregate; its single row reaches the driver.
+        row = df.agg(*_check_aggregates(tested)).first()
+        chosen = {n: _choose(row[f"n{i}"], row[f"i{i}"], row[f"f{i}"], row[f"b{i}"]) for i, n in enumerate(tested)}
     return {n: chosen.get(n, "string") if n in strings else current[n] for n in names}
 
 
