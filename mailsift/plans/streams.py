@@ -33,8 +33,8 @@ def messages_stream_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 def landed_stream_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed message files streamed through extraction; returns every row written."""
     out = es.stream_outputs(run_dir(spark, "landed-stream"))
-    stream = es.landed_features_stream(spark, table_path(base_dir, LANDED_FILES))
-    es.run_stream(stream, out, with_audit=True)
+    stream = es.landed_stream(spark, table_path(base_dir, LANDED_FILES))
+    es.run_stream(stream, out, with_audit=True, per_batch=es.batch_landed_features)
     return es.read_output(spark, out.features_path, LANDED_FEATURE_SCHEMA)
 
 

@@ -139,6 +139,15 @@ def landed_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(stream_path(source))
 
 
+def batch_landed_features(batch: DataFrame) -> DataFrame:
+    """Features of one micro-batch of landed message files, keyed by file_id and record_no.
+
+    The batch's files are spread over the cores first when it has fewer
+    partitions, so they are parsed in parallel.
+    """
+    return landed_features(spread(batch))
+
+
 def landed_features_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Features (keyed by file_id, record_no) of landed message files as they arrive."""
     return landed_features(landed_stream(spark, source, max_files_per_trigger))
