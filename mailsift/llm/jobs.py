@@ -9,7 +9,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsift.llm import benchmark, mixing, outliers, simhash, splitters
+from mailsift.llm import benchmark, mixing, outliers, passages, simhash, splitters
 from mailsift.llm.common import documents
 from mailsift.sources.tables import read_table
 
@@ -51,3 +51,9 @@ def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest doc_id among its near duplicates."""
     found = simhash.near_duplicates(documents(spark, base_dir))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages of 20 words or more that stand earlier in the corpus."""
+    kept = passages.without_repeats(documents(spark, base_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
