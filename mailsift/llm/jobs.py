@@ -9,8 +9,9 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsift.llm import benchmark, mixing, outliers, passages, simhash, splitters
+from mailsift.llm import benchmark, language, mixing, outliers, passages, simhash, splitters, toxicity
 from mailsift.llm.common import documents
+from mailsift.llm.folds import held_out
 from mailsift.sources.tables import read_table
 
 #: Weights of the sources in the order of their names, repeating.
@@ -57,3 +58,15 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages of 20 words or more that stand earlier in the corpus."""
     kept = passages.without_repeats(documents(spark, base_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def word_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main language of every document by a model of its words' languages."""
+    docs = documents(spark, base_dir)
+    return language.predict(docs.select("doc_id", "text"), language.learn(docs)).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is toxic, disguised insults included."""
+    scored = toxicity.toxicity(documents(spark, base_dir), read_table(spark, base_dir, "labels"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
