@@ -9,7 +9,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsift.llm import benchmark, language, mixing, outliers, passages, simhash, splitters, toxicity
+from mailsift.llm import benchmark, language, licences, mixing, outliers, passages, simhash, splitters, toxicity, wordpiece
 from mailsift.llm.common import documents
 from mailsift.llm.folds import held_out
 from mailsift.sources.tables import read_table
@@ -70,3 +70,13 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely each document is toxic, disguised insults included."""
     scored = toxicity.toxicity(documents(spark, base_dir), read_table(spark, base_dir, "labels"))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def word_piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words and greedy word pieces of every document."""
+    return wordpiece.token_counts(documents(spark, base_dir)).select("doc_id", "n_words", "n_tokens")
+
+
+def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licences.licences(documents(spark, base_dir)).select("doc_id", "licence", "similarity", "licences")
