@@ -25,9 +25,11 @@ HEADER_BLOCK_PATTERN = (
 def last_field_pattern(prefix: str) -> str:
     """Pattern whose group 1 is the last line of a block starting with ``prefix``.
 
-    The greedy lead-in makes the matcher settle on the last such line.
+    The greedy lead-in makes the matcher settle on the last such line. The
+    white space before the prefix holds no line break, so a run of blank lines
+    is read once and not once for each of its lines.
     """
-    return r"(?s)\A(?:.*\n)?[" + WS_CLASS + r"]*+(" + prefix + r"[^\n]*)"
+    return r"(?s)\A(?:.*\n)?[" + WS_CLASS + r"&&[^\n]]*+(" + prefix + r"[^\n]*)"
 
 
 # Month-first and day-first dates: one or two ASCII digits for month and day
@@ -38,4 +40,4 @@ DAY_FIRST_DATE = r"^(3[01]|[12][0-9]|0?[1-9])/(1[0-2]|0?[1-9])/([0-9]{4})$"
 
 # The mail domain: the first run of ASCII letters, digits, dots and hyphens
 # right after an '@'.
-SENDER_DOMAIN_PATTERN = r"@([-.0-9A-Za-z]+)"
+SENDER_DOMAIN_PATTERN = r"@([A-Za-z0-9.\-]+)"

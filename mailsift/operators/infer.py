@@ -15,10 +15,10 @@ from mailsift.functions.columns import col, is_one_of, string_columns, value_set
 from mailsift.operators.clean import _replace
 
 # An optional sign and ASCII digits.
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 # A decimal number with optional point and exponent, or a NaN/inf spelling.
 FLOAT_PATTERN = (
-    r"\A(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+    r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
     r"|(?i:[+-]?(?:nan|inf|infinity)))\z"
 )
 # The boolean spellings a CSV loader recognises.

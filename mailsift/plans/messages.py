@@ -116,7 +116,7 @@ def messages_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def features_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five extracted messages with the smallest row_id."""
-    return preview(extract_messages(spark, base_dir), 5, KEY)
+    return features(preview(_contents(spark, base_dir), 5, KEY))
 
 
 def feature_blank_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,8 +158,8 @@ def extract_then_clean_table(
 
 
 def extract_then_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored messages extracted and cleaned with the default rules."""
-    return extract_then_clean_table(mail_messages(spark, base_dir)).cleaned
+    """Stored messages extracted and cleaned with the default rules; saved with the missing-value report and read back."""
+    return sinks.save_result(extract_then_clean_table(mail_messages(spark, base_dir)), run_dir(spark, "extract-clean"))
 
 
 # Rules a caller aims at the feature record: title and body are scrubbed as

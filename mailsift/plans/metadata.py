@@ -24,6 +24,9 @@ from mailsift.sources.tables import mail_metadata
 
 KEY = "record_id"
 
+#: Columns that hold numbers or flags; all others stay text, so that codes such as 0042 keep their zeros.
+TYPED_COLUMNS = ("Recipients", "Open_Rate_", "Is_Bulk")
+
 
 def loaded(df: DataFrame) -> DataFrame:
     """Names normalised and load tokens null in every text column."""
@@ -41,9 +44,9 @@ def clean_loaded_table(df: DataFrame, keys=(KEY,)) -> CleanResult:
 
 
 def clean_metadata_table(df: DataFrame, keys=(KEY,)) -> CleanResult:
-    """Load, type and clean a metadata table with the default rules."""
+    """Load a metadata table, type its number and flag columns and clean it with the default rules."""
     table = loaded(df)
-    typed = infer_and_cast(table, [c for c in table.columns if c not in keys])
+    typed = infer_and_cast(table, [c for c in TYPED_COLUMNS if c in table.columns])
     return clean_table(typed, DEFAULT_RULES, keys=keys, normalize=False)
 
 
@@ -135,6 +138,12 @@ def clean_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_metadata_table(mail_metadata(spark, base_dir)).cleaned
 
 
+def save_clean_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean the stored metadata, save it with its missing-value comparison, and return the saved table."""
+    result = clean_metadata_table(mail_metadata(spark, base_dir))
+    return sinks.save_result(result, run_dir(spark, "metadata-clean"))
+
+
 def metadata_missing_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null counts per column before and after cleaning the stored metadata."""
     return clean_metadata_table(mail_metadata(spark, base_dir)).comparison

@@ -28,8 +28,6 @@ from mailsift.sources.csv_tasks import MissingColumnError
 
 cloudpickle.register_pickle_by_value(csv_tasks)
 
-_MAX_LAYOUTS = 10_000
-
 # Bytes of each file sent to Python to find its header. A header record
 # longer than this is found by a second pass over the longer files.
 HEADER_PREFIX = 1 << 20
@@ -87,8 +85,7 @@ def csv_headers(
     so finding the headers costs a fraction of parsing the files. Should a
     header record run past that prefix, the files longer than the prefix
     are read whole in a second pass, so the layouts are always exact. Only
-    the layouts (one short list of names each) reach the driver; their
-    number is checked, since it is schema, not data.
+    the distinct layouts (one short list of names each) reach the driver.
     """
     key_type = files.schema[key].dataType
     schema = T.StructType(
@@ -107,22 +104,12 @@ def csv_headers(
         for h, k in _layouts(longer.mapInPandas(partial(csv_tasks.header_batches, encoding=encoding), schema)):
             if tuple(h) not in firsts or k < firsts[tuple(h)]:
                 firsts[tuple(h)] = k
-    if len(firsts) > _MAX_LAYOUTS:
-        raise ValueError(f"more than {_MAX_LAYOUTS} distinct CSV header layouts")
     return [list(h) for h, _ in sorted(firsts.items(), key=lambda item: item[1])]
 
 
 def _layouts(heads: DataFrame) -> list[tuple]:
-    """(header, first key) of each distinct header, at most one more than the limit allows."""
-    rows = (
-        heads.groupBy("header")
-        .agg(F.min("k").alias("first"))
-        .orderBy("first")
-        .limit(_MAX_LAYOUTS + 2)
-        .collect()
-    )
-    if len(rows) > _MAX_LAYOUTS + 1:
-        raise ValueError(f"more than {_MAX_LAYOUTS} distinct CSV header layouts")
+    """(header, first key) of each distinct header."""
+    rows = heads.groupBy("header").agg(F.min("k").alias("first")).orderBy("first").collect()
     return [(None if r["header"] is None else list(r["header"]), r["first"]) for r in rows]
 
 
@@ -169,6 +156,7 @@ def read_table_csv(
         .option("escape", '"')
         .option("encoding", encoding)
         .option("inferSchema", "false")
+        .option("enforceSchema", "false")  # a file whose columns stand in another order fails the load
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )

@@ -21,6 +21,10 @@ class MissingColumnError(ValueError):
     """A CSV file's header lacks a required column."""
 
 
+class RepeatedColumnError(ValueError):
+    """A CSV file's header names a wanted column twice, so its fields can't be told apart."""
+
+
 def decoded(blob, encoding: str, translate_newlines: bool) -> str:
     """The file's text; CRLF and CR become LF when ``translate_newlines``."""
     text = bytes(blob).decode(encoding)
@@ -32,8 +36,8 @@ def decoded(blob, encoding: str, translate_newlines: bool) -> str:
 def records(text: str) -> tuple[list[str], Iterator[list[str]]]:
     """The header and the non-blank records of one CSV text."""
     reader = csv.reader(io.StringIO(text, newline=""))
-    header = next(reader, [])
-    return header, (row for row in reader if row)
+    rows = (row for row in reader if row)
+    return next(rows, []), rows
 
 
 def parse_batches(
@@ -53,6 +57,8 @@ def parse_batches(
         for file_key, blob in zip(pdf["k"], pdf["c"]):
             header, rows = records(decoded(blob, encoding, translate_newlines))
             pos = {name: i for i, name in enumerate(header)}
+            if twice := [c for c in wanted if header.count(c) > 1]:
+                raise RepeatedColumnError(f"CSV file {file_key!r}: header {header!r} repeats column(s) {twice!r}")
             absent = [c for c in wanted if c not in pos]
             if required and absent:
                 raise MissingColumnError(
@@ -87,7 +93,7 @@ def header_from(data: bytes, whole: bool, encoding: str) -> list[str] | None:
             consumed += len(line)
             yield line
 
-    header = next(csv.reader(lines()), [])
+    header = next((row for row in csv.reader(lines()) if row), [])
     if whole or consumed < len(text):
         return header
     return None

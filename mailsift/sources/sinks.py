@@ -111,3 +111,10 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> Dat
     if fmt == "csv":
         return read_csv(spark, path, schema, blank_columns=())
     return spark.read.schema(schema).format(fmt).load(path)
+
+
+def save_result(result, out_dir: str) -> DataFrame:
+    """Save a cleaning result's table and its missing-value comparison below ``out_dir``; return the saved table."""
+    result.comparison.write.mode("overwrite").parquet(f"{out_dir}/comparison")
+    result.cleaned.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
+    return result.cleaned.sparkSession.read.parquet(f"{out_dir}/cleaned")

@@ -20,18 +20,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
+    """Deal a scan to as many partitions as the session setting ``spark.mailsift.scanPartitions`` names.
 
     A small table stored as one file with one row group is scanned by a
-    single task, which leaves the CPU-heavy parsing on one core. Such a
-    scan is dealt round-robin to one partition per core. A large table
-    already yields far more scan partitions than cores and is returned
-    unchanged, so no shuffle is added at scale.
+    single task, which leaves the CPU-heavy parsing on one core; set it for
+    such tables. Unset, as it should be for large ones, scans stay as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = df.sparkSession.conf.get("spark.mailsift.scanPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def mail_messages(spark: SparkSession, base_dir: str) -> DataFrame:

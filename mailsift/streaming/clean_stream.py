@@ -22,7 +22,7 @@ from mailsift.operators.clean import nullify_tokens
 from mailsift.operators.impute import modes_from_counts, value_counts
 from mailsift.operators.infer import apply_types, type_checks, types_from_checks
 from mailsift.plans.landed import KEYS, metadata_files
-from mailsift.plans.metadata import loaded
+from mailsift.plans.metadata import TYPED_COLUMNS, loaded
 from mailsift.plans.rules import DEFAULT_RULES, CleaningRules, CleanResult, prepare_imputed, clean_table
 from mailsift.sources.csv_files import csv_headers, parse_csv_files, union_columns
 from mailsift.streaming.extract_stream import file_stream_reader, stream_path
@@ -111,35 +111,16 @@ def cleaned_from_loaded(
     """Clean every record loaded so far with types and modes from the kept statistics.
 
     Types and modes are decided from the small per-batch tables (the modes
-    are taken over the text values, before typing), so the records are
+    are taken over the text values), so the records are
     read once, by the cleaning projection itself.
     """
     paths = StreamTables(out_dir)
-    table = loaded(spark.read.parquet(paths.loaded).drop("batch_id"))
-    types = types_from_checks(spark.read.parquet(paths.type_checks).drop("batch_id"))
+    # Later batches may have brought columns that the first ones lack.
+    table = loaded(spark.read.option("mergeSchema", "true").parquet(paths.loaded).drop("batch_id"))
+    types = types_from_checks(spark.read.parquet(paths.type_checks).drop("batch_id").where(F.col("column_name").isin(*TYPED_COLUMNS)))
     typed = apply_types(table, types)
     prepared_types = {f.name: f.dataType for f in prepare_imputed(table, rules).schema.fields}
     imputed = present(table, rules.timestamp_columns) + present(table, rules.category_columns)
-    counts = _typed_category_counts(
-        spark.read.parquet(paths.value_counts).drop("batch_id"),
-        {n: types[n] for n in present(table, rules.category_columns) if types.get(n, "string") != "string"},
-    )
+    counts = spark.read.parquet(paths.value_counts).drop("batch_id")
     modes = modes_from_counts(counts, {n: prepared_types[n] for n in imputed})
     return clean_table(typed, rules, keys=keys, normalize=False, modes=modes)
-
-
-def _typed_category_counts(counts: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Value counts of category columns re-keyed as their typed values read as text.
-
-    The batches count raw text before the column types are known; cleaning
-    compares a typed category column as its typed value read as text
-    ('007' and '7' are both 7), so each counted value goes through the same
-    casts. Counts that fall together are summed when the modes are taken.
-    """
-    if not types:
-        return counts
-    v = None
-    for name, dtype in types.items():
-        recast = F.col("v").cast(dtype).cast("string")
-        v = F.when(F.col("column_name") == name, recast) if v is None else v.when(F.col("column_name") == name, recast)
-    return counts.withColumn("v", v.otherwise(F.col("v")))

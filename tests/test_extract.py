@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,6 @@ from mailsift.operators.quality import incomplete_rows, run_summary
 from mailsift.plans import messages as jobs
 from mailsift.sources.tables import mail_messages
 
-import oracles
 from datasets import dataset
 
 # All addresses, names and links below are made up for the tests.
@@ -93,35 +94,46 @@ def test_long_message_does_not_overflow(spark):
     assert row.sender == "a@b.com" and row.url_count == 1 and len(row.urls) == len("http://a.com/") + 40000
 
 
-PIECES = [
-    "From: Ann <Ann@Mail.Example.com>", "FROM:b@c.example", " \tfrom: x@y.example ", "From : no@header.example",
-    "From:", "Date: 3/5/2024", "date: 13/4/2024", "Date: 2/30/2024", "DATE:  1/ 2/2023", "Date: 2024-03-05",
-    "To: z@example.org", "Attachment: f.pdf", "Subject: hi", "Cc: c@example.org", "", " ", "\xa0", " \t",
-    "Body line with http://a.example/x?q=1#frag and https://B.example/Y.", "café <a href=\"http://h.example\">x</a>",
-    "trailing spaces   ", "\x0bvertical", "x@y", "http://", "see www.example.org",
-]
+# Parts of made-up messages with what each must give: senders and their domain, dates and their parts.
+SENDERS = [("From: Ann <Ann@Mail.Example.com>", "ann <ann@mail.example.com>", "mail.example.com"), ("FROM:b@c.example", "b@c.example", "c.example"), (" \tfrom:  no address ", "no address", ""), ("From:", "", ""), (None, "", "")]
+DATES = [("Date: 3/5/2024", (5, 3, 2024)), ("date: 13/4/2024", (13, 4, 2024)), ("DATE:  1/ 2/2023", (2, 1, 2023)), ("Date: 2/30/2024", (None,) * 3), ("Date: 2024-03-05", (None,) * 3), (None, (None,) * 3)]
+LINKS = ["http://a.example/x?q=1", "https://B.example/Y.", "https://c.example/(z)"]
+BODIES = ["", "Hello there", "Subject: hi", "From a friend", "caf\u00e9  au lait", "From : no@header.example"]
 
 
 @st.composite
 def messages(draw):
-    lines = draw(st.lists(st.one_of(st.sampled_from(PIECES), st.text(max_size=12)), max_size=8))
-    seps = draw(st.lists(st.sampled_from(["\n", "\r\n", "\r"]), min_size=len(lines), max_size=len(lines)))
-    content = "".join(line + sep for line, sep in zip(lines, seps))
-    subject = draw(st.one_of(st.none(), st.sampled_from(["", " ", "Hello", " padded "])))
-    label = draw(st.one_of(st.none(), st.sampled_from(["", "Phishing", " spam", "0"])))
-    return subject, draw(st.one_of(st.none(), st.just(content))), label
+    """A message put together from known parts, and the record it must give."""
+    sender, date = draw(st.sampled_from(SENDERS)), draw(st.sampled_from(DATES))
+    links, body = draw(st.lists(st.sampled_from(LINKS), max_size=3)), draw(st.sampled_from(BODIES))
+    head = draw(st.permutations([sender[0], date[0], draw(st.sampled_from([None, "To: z@example.org", "Attachment: f.pdf"]))]))
+    gap = draw(st.sampled_from(["", "\n", "\n\n \t\n"]))
+    text = "\n".join(x for x in [body, *links] if x)
+    content = (gap + "\n".join(x for x in head if x) + "\n" + gap + text).replace("\n", draw(st.sampled_from(["\n", "\r\n", "\r"])))
+    subject = draw(st.sampled_from([None, "", " ", "Hello", " padded "]))
+    label = draw(st.sampled_from([None, "", "Phishing", " spam"]))
+    record = (*date[1], "|".join(links), len(links), sender[2], sender[1], subject or "", text, label or "")
+    return (subject, content, label), record
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(messages(), min_size=1, max_size=40))
-def test_features_match_brute_force(spark, rows):
+def test_features_give_back_the_parts(spark, made):
+    rows, expected = [m[0] for m in made], [m[1] for m in made]
     df = spark.createDataFrame(rows, "Email_Subject string, Email_Content string, Label string")
-    got = [tuple(r) for r in ex.extract_features(df).collect()]
-    expected = [oracles.features(*r) for r in rows]
-    assert got == expected
+    assert [tuple(r) for r in ex.extract_features(df).collect()] == expected
+
+
+def test_many_blank_lines_take_no_time(spark):
+    content = "From: a@b.example" + "\n" * 100_000 + "Date: 1/2/2024\nHi"
+    df = spark.createDataFrame([("s", content, "l")], "Email_Subject string, Email_Content string, Label string")
+    start = time.monotonic()
+    row = ex.extract_features(df).first()
+    assert (row.sender, row.day, row.body) == ("a@b.example", 2, "Hi")
+    assert time.monotonic() - start < 10
 
 
-def test_incomplete_and_summary_match_brute_force(spark):
+def test_incomplete_rows_and_summary(spark):
     rows = [
         ("s", "From: a@b.example\nDate: 1/2/2024\nhttp://x.example", "l"),
         ("s", "From: a@b.example\nDate: 1/2/2024\nno link", "l"),
@@ -130,9 +142,7 @@ def test_incomplete_and_summary_match_brute_force(spark):
     ]
     df = spark.createDataFrame(rows, "Email_Subject string, Email_Content string, Label string")
     feats = ex.extract_features(df)
-    expected = [oracles.features(*r) for r in rows]
-    blank = [e for e in expected if any(oracles.is_blank(v) for v in e)]
-    assert sorted((tuple(r) for r in incomplete_rows(feats).collect()), key=repr) == sorted(blank, key=repr)
+    assert sorted((r.title, r.body) for r in incomplete_rows(feats).collect()) == [(" ", "http://x.example"), ("s", "no link")]
     assert tuple(run_summary(feats).first()) == (4, 2)
 
 

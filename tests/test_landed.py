@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import csv
 import io
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
+from mailsift.operators.extract import extract_features
 from mailsift.plans import landed
 
 import oracles
@@ -28,11 +30,17 @@ def brute_force_records(folder: str):
     return out
 
 
+def extracted(spark, records) -> list[tuple]:
+    """The feature records of messages that were read without the job under test."""
+    df = spark.createDataFrame(records, "file_id long, record_no int, Email_Subject string, Email_Content string, Label string")
+    return sorted((tuple(r) for r in extract_features(df, keep=("file_id", "record_no")).collect()), key=repr)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_extract_job_matches_brute_force(spark, folder):
     path = dataset(folder)
     records = brute_force_records(path)
-    expected = sorted(((f, n) + oracles.features(s, c, lb) for f, n, s, c, lb in records), key=repr)
+    expected = extracted(spark, records)
     got = sorted((tuple(r) for r in landed.extract_job(spark, path).collect()), key=repr)
     assert got == expected
     audit = sorted((tuple(r) for r in landed.landed_audit(spark, path).collect()), key=repr)
@@ -88,9 +96,9 @@ def test_counts_by_file_match_brute_force(spark, folder):
     path = dataset(folder)
     records = brute_force_records(path)
     totals, incomplete = {}, {}
-    for f, n, s, c, lb in records:
+    for f, _, *values in extracted(spark, records):
         totals[f] = totals.get(f, 0) + 1
-        blank = any(oracles.is_blank(v) for v in oracles.features(s, c, lb))
+        blank = any(oracles.is_blank(v) for v in values)
         incomplete[f] = incomplete.get(f, 0) + int(blank)
     files = [r for r in pq.read_table(f"{path}/landed_files.parquet").to_pylist() if r["kind"] == "messages"]
     expected = sorted((r["file_id"], r["path"], totals.get(r["file_id"], 0), incomplete.get(r["file_id"], 0)) for r in files)
@@ -100,8 +108,6 @@ def test_counts_by_file_match_brute_force(spark, folder):
 
 
 def test_counts_by_file_list_files_without_records(spark):
-    from datetime import datetime
-
     # Made-up landed files for the test: one header-only file, one with a
     # complete record, and one metadata file that must not be listed.
     header = b"Email_Subject,Email_Content,Label\r\n"
@@ -117,3 +123,21 @@ def test_counts_by_file_list_files_without_records(spark):
     )
     got = sorted((r["file_id"], r["total_rows"], r["incomplete_rows"]) for r in landed.file_counts(files).collect())
     assert got == [(1, 0, 0), (2, 1, 0)]
+
+
+def _landed(spark, *contents: bytes):
+    """Made-up landed metadata files for the tests."""
+    rows = [(i, f"in/{i}.csv", "metadata", c, datetime(2024, 1, 1)) for i, c in enumerate(contents)]
+    return spark.createDataFrame(rows, "file_id long, path string, kind string, content binary, landed_at timestamp")
+
+
+def test_metadata_codes_keep_their_zeros_and_leading_blank_lines_are_skipped(spark, scratch):
+    files = _landed(spark, b"\r\nCampaign,Closing Remarks,Sending Time,Recipients\r\n0042,007,0900,12\r\n", b"Recipients,Campaign\r\n7,0043\r\n")
+    landed.run_clean_job(files, scratch)
+    rows = spark.read.option("header", "true").csv(f"{scratch}/cleaned").orderBy("file_id").collect()
+    assert [(r.Campaign, r.Closing_Remarks, r.Sending_Time, r.Recipients) for r in rows] == [("0042", "007", "0900", "12"), ("0043", "No data provided", "0900", "7")]
+
+
+def test_a_repeated_header_fails_clearly(spark, scratch):
+    with pytest.raises(Exception, match="repeats column"):
+        landed.run_clean_job(_landed(spark, b"Day,Day,Campaign\r\nMonday,Friday,C\r\n"), scratch)

@@ -9,7 +9,6 @@ from mailsift.plans.messages import FEATURE_SCHEMA
 from mailsift.sources import sinks
 from pyspark.sql import types as T
 
-import oracles
 
 # Made-up messages for the test: two complete, one without a link, one short record.
 MESSAGES_CSV = (
@@ -40,12 +39,11 @@ def test_extract_pipeline(spark, scratch):
     assert counts == {"total_rows": 3, "incomplete_rows": 2}
     schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("record_no", T.IntegerType())] + FEATURE_SCHEMA.fields)
     got = sorted(tuple(r)[2:] for r in sinks.read_csv(spark, f"{scratch}/out", schema).collect())
-    raw = [
-        ("Hello", "From: Ann <ann@mail.example>\nDate: 3/5/2024\n\nSee https://x.example/a, ok", "Phishing"),
-        ("Quoted, subject", "From: b@b.example\nDate: 13/4/2024\nNo link here", "Legitimate"),
-        ("Short", "Date: 1/2/2023\nhttp://y.example", ""),
-    ]
-    assert got == sorted(oracles.features(*r) for r in raw)
+    assert got == sorted([
+        (5, 3, 2024, "https://x.example/a,", 1, "mail.example", "ann <ann@mail.example>", "Hello", "See https://x.example/a, ok", "Phishing"),
+        (13, 4, 2024, "", 0, "b.example", "b@b.example", "Quoted, subject", "No link here", "Legitimate"),
+        (2, 1, 2023, "http://y.example", 1, "", "", "Short", "http://y.example", ""),
+    ])
     assert sinks.read_csv(spark, f"{scratch}/audit", schema).count() == 2
 
 

@@ -117,8 +117,7 @@ def test_metadata_stream_matches_batch_on_numeric_categories(spark, scratch):
     from mailsift.streaming import clean_stream as cs
 
     # Made-up metadata files for the test: Day and Sending_Time hold numbers
-    # written with and without leading zeros, so they load as integers and
-    # their modes must be taken over the typed values.
+    # written with and without leading zeros, which stay different values.
     first = b"Sending_Date,Sending_Time,Day\r\n2024-01-02,0900,007\r\n2024-01-02,0900,007\r\n,,\r\n"
     second = b"Sending_Date,Sending_Time,Day\r\n2024-01-03,900,7\r\n2024-01-03,1000,3\r\n2024-01-03,1000,3\r\n,,\r\n"
     rows = [
