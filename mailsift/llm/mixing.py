@@ -44,7 +44,7 @@ def targets(sources: DataFrame, budget: float, epochs: float) -> DataFrame:
     )
 
 
-def mix(docs: DataFrame, weights: list[float], budget: float = 1.5, epochs: float = 2.0, seed: int = 17, block: int = 50_000) -> DataFrame:
+def mix(docs: DataFrame, weights: list[float], budget: float = 1.5, epochs: float = 2.0, seed: int = 17, block: int = 2_000) -> DataFrame:
     """Every document as ``document``, with size, source_size, target and ``times`` it is taken.
 
     Sources in code point order, null last, weigh ``weights`` in turn. The

@@ -221,4 +221,4 @@ def quality_report(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with all their columns."""
     stats = text_statistics(docs).select("document", "document.doc_id", "document.lang", "document.source", *STATISTICS)
-    return judge(stats, fit(saved(stats.drop("document")))).where("kept").select("document.*")
+    return fence(judge(stats, fit(saved(stats.drop("document"))))).where("kept").select("document.*")
