@@ -15,6 +15,9 @@ from mailsift.functions.text import WS_CLASS
 # '}', '~' and any non-ASCII character.
 URL_PATTERN = r"https?://[!$-_a-z]+"
 
+# The host of a link: what follows the scheme and a user name up to an '@'.
+LINK_HOST_PATTERN = r"\Ahttps?://(?:[^/?]*@)?([A-Za-z0-9._\-]*)"
+
 # The leading header block: any run of blank space and lines starting with
 # from:, date:, to: or attachment: (any case, after leading whitespace).
 HEADER_BLOCK_PATTERN = (

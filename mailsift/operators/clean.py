@@ -7,21 +7,19 @@ exact (case-sensitive) name is present, so a rule for ``Day`` never touches a
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.columns import col, is_one_of, present, select_positions, string_columns, value_set
+from mailsift.functions.names import normalize_name
 from mailsift.functions.text import WS_CLASS, capitalize_first, strip_ws
 from mailsift.functions.tokens import TEXT_PLACEHOLDER, TEXT_TOKENS
 
 # Default formats tried, in order, when a text column is parsed to timestamps.
 DEFAULT_TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy")
 
-_NON_WORD = re.compile(r"[^\w]")
-
 # Characters that survive text scrubbing: a-z, 0-9, whitespace and . , ! ?
 _DISALLOWED_TEXT = r"[^a-z0-9" + WS_CLASS + r".,!?]"
 
@@ -30,11 +28,6 @@ class ColumnNameCollision(ValueError):
     """Two columns normalise to the same name (compared without case)."""
 
 
-def normalize_name(name: str) -> str:
-    """Strip, turn each space into '_', then delete every non-word character."""
-    return _NON_WORD.sub("", name.strip().replace(" ", "_"))
-
-
 def normalized_names(names: Sequence[str]) -> list[str]:
     """Normalised names; raises :class:`ColumnNameCollision` on a clash."""
     out = [normalize_name(n) for n in names]

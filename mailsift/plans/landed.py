@@ -57,9 +57,16 @@ class ExtractRun:
 
 
 def run_extract_job(files: DataFrame, out_dir: str) -> ExtractRun:
-    """Landed message files to a features table and an audit table (Parquet)."""
+    """Landed message files to a features table, an audit table and their counts (Parquet).
+
+    A file is parsed by one task. Its records are stored first, so that
+    extraction is dealt out by records and not by files.
+    """
     features_path, audit_path = f"{out_dir}/features", f"{out_dir}/audit"
-    counts = sinks.write_with_audit(landed_features(files), features_path, audit_path, fmt="parquet")
+    landed_messages(files).write.mode("overwrite").parquet(f"{out_dir}/records")
+    records = files.sparkSession.read.parquet(f"{out_dir}/records")
+    counts = sinks.write_with_audit(extract_features(records, keep=KEYS), features_path, audit_path, fmt="parquet")
+    sinks.write_counts(files.sparkSession, counts, f"{out_dir}/counts")
     return ExtractRun(features_path, audit_path, counts["total_rows"], counts["incomplete_rows"])
 
 

@@ -137,9 +137,10 @@ def write_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_with_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write all features and an audit copy of incomplete rows; return the audit read back."""
+    """Write all features, an audit copy of incomplete rows and the counts of both; return the audit read back."""
     out = run_dir(spark, "features-audit")
-    sinks.write_with_audit(extract_messages(spark, base_dir), f"{out}/features", f"{out}/audit")
+    counts = sinks.write_with_audit(extract_messages(spark, base_dir), f"{out}/features", f"{out}/audit")
+    sinks.write_counts(spark, counts, f"{out}/counts")
     return sinks.read_csv(spark, f"{out}/audit", MESSAGE_FEATURE_SCHEMA)
 
 

@@ -150,8 +150,9 @@ def metadata_missing_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The five cleaned metadata rows with the smallest record_id."""
-    return preview_op(clean_metadata(spark, base_dir), 5, KEY)
+    """The five cleaned metadata rows with the smallest record_id; only they are cleaned."""
+    result = clean_metadata_table(mail_metadata(spark, base_dir))
+    return result.apply(preview_op(result.loaded, 5, KEY))
 
 
 def metadata_modes(df: DataFrame) -> DataFrame:

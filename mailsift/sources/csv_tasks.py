@@ -14,7 +14,9 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 
+#: A batch of records is handed on at this many rows or characters, whichever comes first.
 CHUNK_ROWS = 20_000
+CHUNK_CHARS = 2**25
 
 
 class MissingColumnError(ValueError):
@@ -53,6 +55,7 @@ def parse_batches(
     csv.field_size_limit(sys.maxsize)
     wanted = list(columns)
     buf: list[list] = []
+    chars = 0
     for pdf in batches:
         for file_key, blob in zip(pdf["k"], pdf["c"]):
             header, rows = records(decoded(blob, encoding, translate_newlines))
@@ -70,9 +73,10 @@ def parse_batches(
                 buf.append(
                     [file_key, n] + [row[i] if i is not None and i < width else missing for i in idx]
                 )
-                if len(buf) >= CHUNK_ROWS:
+                chars += sum(map(len, row))
+                if len(buf) >= CHUNK_ROWS or chars >= CHUNK_CHARS:
                     yield pd.DataFrame(buf, columns=list(out_names))
-                    buf = []
+                    buf, chars = [], 0
     if buf:
         yield pd.DataFrame(buf, columns=list(out_names))
 

@@ -100,6 +100,12 @@ def write_with_audit(
     return {"total_rows": int(metrics["total_rows"]), "incomplete_rows": int(metrics["incomplete_rows"])}
 
 
+def write_counts(spark: SparkSession, counts: dict[str, int], path: str) -> None:
+    """Save the counts that :func:`write_with_audit` reports as a table of one row."""
+    row = [F.lit(n).cast("long").alias(name) for name, n in counts.items()]
+    spark.range(1).select(*row).write.mode("overwrite").parquet(path)
+
+
 def _write(df: DataFrame, path: str, fmt: str) -> None:
     if fmt == "csv":
         write_csv(df, path)
