@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 
 from mailsift.functions.columns import fence
 from mailsift.llm.common import GAP, saved, small, words
+from mailsift.session import run_dir
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -155,7 +156,7 @@ def _concentrate(vectors: DataFrame, models: DataFrame, inflate: float) -> DataF
 
 
 def fit(stats: DataFrame, min_docs: int = 100, starts: int = 4, steps: int = 3) -> DataFrame:
-    """MCD estimates for each lang and source of a saved table of statistics.
+    """MCD estimates for each lang and source of a stored table of statistics.
 
     Documents that fail the fixed limits take no part. Sources with fewer than
     ``min_docs`` others are estimated together with the small sources of their
@@ -219,6 +220,13 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules, with all their columns."""
-    stats = text_statistics(docs).select("document", "document.doc_id", "document.lang", "document.source", *STATISTICS)
-    return fence(judge(stats, fit(saved(stats.drop("document"))))).where("kept").select("document.*")
+    """The documents that pass the quality rules, with all their columns.
+
+    Documents are stored with their statistics in the shared folder, so that
+    no text is counted twice; the estimates read the statistics alone.
+    """
+    spark = docs.sparkSession
+    path = run_dir(spark, "text-statistics")
+    text_statistics(docs).write.parquet(path)
+    stats = spark.read.parquet(path).select("document", "document.doc_id", "document.lang", "document.source", *STATISTICS)
+    return judge(stats, fit(stats.drop("document"))).where("kept").select("document.*")
