@@ -36,12 +36,17 @@ ORDER = 4
 #: A run of at least three letters, as words are read from plain text.
 PLAIN = re.compile(r"[a-z]{3,}")
 
-#: Words with digits, signs or separators between letters, letters three times in a row, and letters set apart by spaces.
-SUSPECT = re.compile(
-    r"(?<![^\s])(?:[a-z0-9@$!|+(] ){3,}[a-z0-9@$!|+(](?![^\s])"
-    r"|[a-z0-9@$!|+(]*(?:[a-z][0-9@$!|+(]{1,3}(?=[a-z])|(?<![a-z0-9])[0-9@$!|+(]{1,2}(?=[a-z]{2})|([a-z])\1\1)[a-z0-9@$!|+(]*"
-    r"|(?<![a-z0-9])[a-z0-9@$!](?:[.\-_*][a-z0-9@$!]){3,}(?![a-z0-9])"
-)
+#: Letters set apart by spaces.
+SPACED = re.compile(r"\s((?:[a-z0-9@$!|+(] ){3,}[a-z0-9@$!|+(])(?!\S)")
+
+#: Letters set apart by dots or the like, or else a run of letters and what may stand for them.
+RUN = re.compile(r"(?<![a-z0-9])[a-z0-9@$!](?:[.\-_*][a-z0-9@$!]){3,}(?![a-z0-9])|[a-z0-9@$!|+(]+")
+
+#: What makes a run suspect: digits or signs among letters, a letter three times in a row, or letters set apart.
+SUSPECT = re.compile(r"([a-z])(?:\1\1|[0-9@$!|+(]{1,3}[a-z])|(?<![a-z0-9])[0-9@$!|+(]{1,2}[a-z]{2}|[.\-_*][a-z0-9@$!][.\-_*]")
+
+#: Accents and other marks that follow their letter in decomposed text.
+MARKS = re.compile("[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]+")
 
 #: Stands for the rest of a character's run of three or more: one more letter or none.
 ECHO = "="
@@ -53,7 +58,7 @@ STRETCH = 64
 def plain(text: str | None) -> str:
     """Lower case without accents."""
     text = (text or "").lower()
-    return text if text.isascii() else "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
+    return text if text.isascii() else MARKS.sub("", unicodedata.normalize("NFD", text))
 
 
 class CharacterModel:
@@ -118,32 +123,62 @@ def _decode(chars: str, model: CharacterModel, spaced: bool) -> str:
     return max(states.items(), key=lambda s: s[1][0] + float(log[(*s[0], 0)]))[1][1]
 
 
-def with_stems(words: set[str]) -> set[str]:
+def with_stems(words: set[str], heads: set[str] | None = None) -> set[str]:
     """Words, and the beginnings that at least two of them and one in a hundred share, marked by a star.
 
-    Insults inflect and compound; their stem shows where the single forms are too rare.
+    Insults inflect and compound; their stem shows where the single forms are
+    too rare. Given ``heads``, only stems that begin with one of these four
+    letters are looked for.
     """
-    stems = Counter(w[:n] for w in words for n in range(4, min(8, len(w))))
+    inflected = words if heads is None else [w for w in words if w[:4] in heads]
+    stems = Counter(w[:n] for w in inflected for n in range(4, min(8, len(w))))
     least = max(2, len(words) / 100)
     return words | {f"{stem}*" for stem, n in stems.items() if n >= least}
 
 
-class Reader:
-    """Reads the plain words and stems of texts, disguised ones restored; remembers what it has restored."""
+def suspects(text: str) -> set[str]:
+    """The written words of a plain text that may be disguised."""
+    spaced = text
+    for gap in "\t\n\v\f\r":
+        spaced = spaced.replace(gap, " ")
+    found, end = set(), 0
+    for hit in SUSPECT.finditer(text):
+        if hit.start() >= end:
+            start, end = spaced.rfind(" ", end, hit.start()) + 1 or end, spaced.find(" ", hit.end())
+            end = len(text) if end < 0 else end
+            found.add(text[start:end])
+    return found
+
+
+class Reader(dict):
+    """Reads the plain words and stems of texts, disguised ones restored.
+
+    Works as a mapping from a disguised word to what it says, and remembers
+    those of up to ``LONGEST`` characters.
+    """
+
+    KEEP, LONGEST = 200_000, 100
+
+    def __init__(self, model: CharacterModel, heads: set[str] | None = None) -> None:
+        super().__init__()
+        self.model, self.heads = model, heads
 
-    def __init__(self, model: CharacterModel) -> None:
-        self.model, self.known = model, {}
+    def __missing__(self, written: str) -> list[str]:
+        found = [w for run in RUN.findall(written) if SUSPECT.search(run) for w in restore(run, self.model).split()]
+        if len(written) <= self.LONGEST:
+            if len(self) >= self.KEEP:
+                self.clear()
+            self[written] = found
+        return found
 
     def words(self, text: str | None) -> set[str]:
         text = plain(text)
         found = set(PLAIN.findall(text))
-        for stretch in {m.group() for m in SUSPECT.finditer(text)}:
-            if stretch not in self.known:
-                if len(self.known) > 200_000:
-                    self.known.clear()
-                self.known[stretch] = restore(stretch, self.model)
-            found.update(self.known[stretch].split())
-        return with_stems(found)
+        for written in suspects(text):
+            found.update(self[written])
+        for stretch in set(SPACED.findall(f" {text}")):
+            found.update(restore(stretch, self.model).split())
+        return with_stems(found, self.heads)
 
 
 def character_model(docs: DataFrame) -> CharacterModel:
@@ -168,15 +203,16 @@ class Scorer:
     bias: float
 
     def score(self, words: set[str]) -> float:
-        return 1 / (1 + math.exp(-min(30.0, max(-30.0, self.bias + sum(self.weights[w] for w in self.weights.keys() & words)))))
+        return 1 / (1 + math.exp(-min(30.0, max(-30.0, self.bias + sum(self.weights[w] for w in sorted(self.weights.keys() & words))))))
 
 
-def learn(docs: DataFrame, labels: DataFrame, model: CharacterModel, each: int = 10_000, evidence: float = 20.0) -> Scorer:
+def learn(docs: DataFrame, labels: DataFrame, model: CharacterModel, each: int = 10_000, evidence: float = 20.0, features: int = 1_000) -> Scorer:
     """Weights of the words that mark toxic documents, from labelled rows that aren't held out.
 
     ``labels`` has doc_id and toxic (0 or 1). About ``each`` documents of
     either label are used at most. A word counts if its log-likelihood ratio
-    for the label is ``evidence`` or more; logistic regression weighs those.
+    for the label is ``evidence`` or more; logistic regression weighs the
+    ``features`` strongest of those.
     """
     labels = labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = saved(training_sample(labels, "toxic", each))
@@ -195,22 +231,28 @@ def learn(docs: DataFrame, labels: DataFrame, model: CharacterModel, each: int =
         return Scorer({}, 5.0 if bad else -5.0)
     counts = rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     part = lambda seen, of: F.when(seen > 0, seen * F.log(seen * (bad + good) / ((F.col("bad") + F.col("good")) * of))).otherwise(0.0)
-    strong = counts.where((F.col("bad") * good > F.col("good") * bad) & (2 * (part(F.col("bad"), bad) + part(F.col("good"), good)) >= evidence))
-    chosen = sorted(r[0] for r in strong.select("word").collect())
+    proof = 2 * (part(F.col("bad"), bad) + part(F.col("good"), good))
+    strong = counts.withColumn("proof", proof).where((F.col("bad") * good > F.col("good") * bad) & (F.col("proof") >= evidence))
+    chosen = sorted(r[0] for r in strong.orderBy(F.desc("proof"), "word").limit(features).select("word").collect())
     if not chosen:
         return Scorer({}, math.log(bad / good))
-    hits = rows.select("toxic", F.array_intersect("words", F.array(*map(F.lit, chosen))).alias("words")).groupBy("toxic", "words").count().collect()
+    said = F.concat_ws(" ", F.array_intersect("words", F.array(*map(F.lit, chosen))))
+    hits = rows.groupBy("toxic", said.alias("said")).count().toPandas()
     place = {w: i for i, w in enumerate(chosen)}
-    x, y, n = np.zeros((len(hits), len(chosen) + 1)), np.array([r[0] for r in hits], "float64"), np.array([r[2] for r in hits], "float64")
-    x[:, -1] = 1
-    for i, r in enumerate(hits):
-        x[i, [place[w] for w in r[1]]] = 1
+    x, y, n = np.zeros((len(hits), len(chosen) + 1), bool), hits["toxic"].to_numpy("float64"), hits["count"].to_numpy("float64")
+    x[:, -1] = True
+    for i, text in enumerate(hits["said"]):
+        x[i, [place[w] for w in text.split()]] = True
     weights = np.zeros(x.shape[1])
     ridge = np.append(np.full(len(chosen), 0.1), 1e-6)
-    for _ in range(25):  # Newton's method
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (n * (y - p)) - ridge * weights
-        weights += np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + np.diag(ridge), slope)
+    for _ in range(25):  # Newton's method, a block of rows at a time to save memory
+        slope, curve = -ridge * weights, np.diag(ridge)
+        for low in range(0, len(x), 2000):
+            part_x, part_y, part_n = x[low : low + 2000].astype("float64"), y[low : low + 2000], n[low : low + 2000]
+            p = 1 / (1 + np.exp(-np.clip(part_x @ weights, -30, 30)))
+            slope += part_x.T @ (part_n * (part_y - p))
+            curve += (part_x * (part_n * p * (1 - p))[:, None]).T @ part_x
+        weights += np.linalg.solve(curve, slope)
     return Scorer(dict(zip(chosen, weights[:-1].tolist())), float(weights[-1]))
 
 
@@ -222,7 +264,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model, scorer = held.value
-        reader = Reader(model)
+        reader = Reader(model, {w[:4] for w in scorer.weights if w[-1] == "*"})
         for texts in batches:
             yield pd.Series([scorer.score(reader.words(t)) for t in texts], dtype="float64")
 
