@@ -63,6 +63,13 @@ class Words:
         last = np.flatnonzero(word[:-1] & ~word[1:])
         return Words(codes, first, last, np.searchsorted(ends, place[first - 2], side="right"))
 
+    def pick(self, at: np.ndarray) -> Words:
+        """Only the words at these places."""
+        size = self.last[at] - self.first[at] + 2  # with the zero that follows
+        first = np.cumsum(size) - size
+        codes = self.codes[np.arange(size.sum()) + np.repeat(self.first[at] - first, size)]
+        return Words(np.concatenate([[0, 0], codes, [0]]).astype("uint32"), first + 2, first + size, self.doc[at])
+
     def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Slots of each letter's pair and triple, and of each word's affixes (two a word)."""
         c = self.codes.astype("uint64")
@@ -99,7 +106,11 @@ class Model:
         return self.known[at] * (self.lexicon[at] == keys)[:, None]
 
     def scores(self, words: Words) -> np.ndarray:
-        """Log potentials of each word for each label."""
+        """Log potentials of each word for each label; equal words are scored once."""
+        _, at, back = np.unique(words.keys(), return_index=True, return_inverse=True)
+        return self._scores(words.pick(at))[back]
+
+    def _scores(self, words: Words) -> np.ndarray:
         pairs, triples, affixes = words.features()
         letters = self.weights[pairs] + self.weights[triples]
         n = len(words.first)
