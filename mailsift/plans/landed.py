@@ -20,7 +20,7 @@ from mailsift.plans.rules import DEFAULT_RULES
 from mailsift.plans.metadata import clean_metadata_table
 from mailsift.session import run_dir
 from mailsift.sources import sinks
-from mailsift.sources.csv_files import load_landed_table, parse_csv_files
+from mailsift.sources.csv_files import load_landed_table, parse_csv_files, read_large_csv
 from mailsift.sources.tables import landed_files
 
 KEYS = ("file_id", "record_no")
@@ -62,11 +62,24 @@ def run_extract_job(files: DataFrame, out_dir: str) -> ExtractRun:
     A file is parsed by one task. Its records are stored first, so that
     extraction is dealt out by records and not by files.
     """
-    features_path, audit_path = f"{out_dir}/features", f"{out_dir}/audit"
-    landed_messages(files).write.mode("overwrite").parquet(f"{out_dir}/records")
-    records = files.sparkSession.read.parquet(f"{out_dir}/records")
-    counts = sinks.write_with_audit(extract_features(records, keep=KEYS), features_path, audit_path, fmt="parquet")
-    sinks.write_counts(files.sparkSession, counts, f"{out_dir}/counts")
+    return _extract_records(landed_messages(files), KEYS, out_dir)
+
+
+def run_extract_file(spark: SparkSession, path: str, out_dir: str, key: str = "row_id") -> ExtractRun:
+    """One raw-message CSV file of any size to a features table, an audit table and their counts.
+
+    ``key`` names the file's column of whole numbers that identify its records.
+    """
+    records = read_large_csv(spark, path, (key, *MESSAGE_COLUMNS))
+    return _extract_records(records.withColumn(key, F.col(key).cast("long")), (key,), out_dir)
+
+
+def _extract_records(records: DataFrame, keys: tuple[str, ...], out_dir: str) -> ExtractRun:
+    spark, features_path, audit_path = records.sparkSession, f"{out_dir}/features", f"{out_dir}/audit"
+    records.write.mode("overwrite").parquet(f"{out_dir}/records")
+    stored = spark.read.parquet(f"{out_dir}/records")
+    counts = sinks.write_with_audit(extract_features(stored, keep=keys), features_path, audit_path, fmt="parquet")
+    sinks.write_counts(spark, counts, f"{out_dir}/counts")
     return ExtractRun(features_path, audit_path, counts["total_rows"], counts["incomplete_rows"])
 
 

@@ -18,7 +18,8 @@ from mailsift.functions.patterns import LINK_HOST_PATTERN
 from mailsift.functions.text import strip_ws
 from mailsift.functions.tokens import LOAD_TOKENS
 from mailsift.operators.clean import normalize_column_names, timestamp_expr, token_null_expr
-from mailsift.operators.extract import MESSAGE_COLUMNS, extract_features, sender_domain_expr
+from mailsift.operators.extract import FEATURE_COLUMNS, MESSAGE_COLUMNS, extract_features, sender_domain_expr
+from mailsift.operators.quality import any_blank_expr
 from mailsift.plans.metadata import KEY, loaded
 from mailsift.plans.rules import DEFAULT_RULES, CleaningRules, imputation_modes
 from mailsift.sources import csv_check
@@ -128,3 +129,27 @@ def check_files(files: DataFrame) -> DataFrame:
 def landed_file_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Find landed files that would stop or spoil the extraction and cleaning jobs."""
     return check_files(landed_files(spark, base_dir))
+
+
+def monthly_labels(messages: DataFrame) -> DataFrame:
+    """One row per year, month and label: its messages, incomplete ones, those with links, and sender domains.
+
+    Labels that differ in case or outer white space are one, missing ones are
+    ''. Messages without a valid date stand under a null year and month.
+    """
+    features = extract_features(messages)
+    marked = features.select(
+        "year", "month", F.lower(strip_ws(F.coalesce("label", F.lit("")))).alias("label"),
+        any_blank_expr(FEATURE_COLUMNS).alias("blank"), (F.col("url_count") > 0).alias("linked"), "sender_domain",
+    )
+    return fence(marked).groupBy("year", "month", "label").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("blank").alias("incomplete"),
+        F.count_if("linked").alias("with_links"),
+        F.count_distinct(F.when(F.col("sender_domain") != "", F.col("sender_domain"))).alias("sender_domains"),
+    )
+
+
+def labels_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the labelled messages are made up, month by month."""
+    return monthly_labels(mail_messages(spark, base_dir))

@@ -25,6 +25,7 @@ from mailsift.functions.tokens import LOAD_TOKENS
 from mailsift.operators.clean import nullify_tokens
 from mailsift.sources import csv_tasks
 from mailsift.sources.csv_tasks import MissingColumnError
+from mailsift.sources.sinks import CSV_READ_OPTIONS
 
 cloudpickle.register_pickle_by_value(csv_tasks)
 
@@ -32,7 +33,7 @@ cloudpickle.register_pickle_by_value(csv_tasks)
 # longer than this is found by a second pass over the longer files.
 HEADER_PREFIX = 1 << 20
 
-__all__ = ["MissingColumnError", "parse_csv_files", "csv_headers", "read_messages_csv", "read_table_csv"]
+__all__ = ["MissingColumnError", "parse_csv_files", "csv_headers", "read_messages_csv", "read_large_csv", "read_table_csv"]
 
 
 def parse_csv_files(
@@ -138,6 +139,19 @@ def read_messages_csv(spark: SparkSession, path: str) -> DataFrame:
     return parse_csv_files(files, ("Email_Subject", "Email_Content", "Label"), key="path")
 
 
+def read_large_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Columns of one UTF-8 CSV file of any size, chosen by header name, as text.
+
+    Spark streams the records, so the file is never held whole. A missing
+    field is '', and CRLF and lone CR become LF. All files of a folder must
+    have their columns in one order.
+    """
+    found = spark.read.options(**CSV_READ_OPTIONS).option("mode", "PERMISSIVE").option("enforceSchema", "false").csv(path)
+    if absent := [c for c in columns if c not in found.columns]:
+        raise MissingColumnError(f"CSV file {path!r}: header {found.columns!r} lacks column(s) {absent!r}")
+    return found.select(*[F.regexp_replace(F.coalesce(col(c), F.lit("")), r"\r\n?", "\n").alias(c) for c in columns])
+
+
 def read_table_csv(
     spark: SparkSession,
     path: str,

@@ -141,3 +141,17 @@ def test_metadata_codes_keep_their_zeros_and_leading_blank_lines_are_skipped(spa
 def test_a_repeated_header_fails_clearly(spark, scratch):
     with pytest.raises(Exception, match="repeats column"):
         landed.run_clean_job(_landed(spark, b"Day,Day,Campaign\r\nMonday,Friday,C\r\n"), scratch)
+
+
+def test_one_large_file(spark, scratch):
+    """Made-up mail with quotes, commas and line breaks in its fields, columns in another order."""
+    source = f"{scratch}/mail.csv"
+    with open(source, "w", encoding="utf-8", newline="") as f:
+        f.write('Label,row_id,Email_Content,Email_Subject\r\n')
+        f.write('safe,7,"From: Ann <ann@shop.test>\r\nDate: 01/02/2024\r\nsee ""this"", http://good.test/a",\"one,\r\ntwo\"\r\n')
+        f.write('\r\nsafe,8,,\r\n')
+    run = landed.run_extract_file(spark, source, f"{scratch}/out")
+    rows = {r.row_id: r for r in spark.read.parquet(run.features_path).collect()}
+    assert (run.total_rows, run.incomplete_rows) == (2, 1)
+    assert rows[7].title == "one,\ntwo" and rows[7].body == 'see "this", http://good.test/a' and rows[7].sender_domain == "shop.test"
+    assert [r.row_id for r in spark.read.parquet(run.audit_path).collect()] == [8]

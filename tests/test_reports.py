@@ -106,3 +106,14 @@ def test_clash_is_what_normalising_refuses():
         assert examine(b"A b,a_b\n", "metadata", [])[:2] == ("name clash", ["A b", "a_b"])
     else:
         raise AssertionError("names that clash were accepted")
+
+
+def test_monthly_labels(spark):
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in reports.monthly_labels(messages(spark)).collect()}
+    assert got == {
+        (2024, 1, "phishing"): (1, 0, 1, 1),
+        (None, None, "safe"): (1, 1, 1, 1),
+        (None, None, ""): (1, 1, 1, 0),
+        (None, None, "phishing"): (1, 1, 0, 0),
+    }
+    assert reports.monthly_labels(messages(spark).limit(0)).count() == 0
