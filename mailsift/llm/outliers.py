@@ -30,12 +30,14 @@ REPEAT_WINDOW = 8
 
 #: Least spread of each transformed statistic (word length, symbols, repeated
 #: lines, repeated words). Most clean texts have no symbols and no repeats at
-#: all; without a least spread the first symbol would make an outlier.
-FLOORS = (0.04, 0.05, 0.12, 0.15)
+#: all; without a least spread the first symbol would make an outlier. That of
+#: the symbols lets a short text have one or two, but not one at every other word.
+FLOORS = (0.04, 0.02, 0.12, 0.15)
 
 #: Words that a short text borrows from its source's average, so that the
-#: chance spread of a 20-word text doesn't count as an oddity.
-PRIOR_WORDS = 200
+#: chance spread of a 20-word text doesn't count as an oddity. More would hide
+#: what is odd in texts of up to a few hundred words.
+PRIOR_WORDS = 40
 
 #: Share of the documents that the estimates are taken from.
 CORE = 0.75

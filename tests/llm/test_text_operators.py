@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pyspark.sql.functions as F
 import pytest
+from datasets import dataset
 from xxhash import xxh64_intdigest
 
 from mailsift.llm import benchmark, folds, language, licences, mixing, outliers, passages, simhash, splitters, toxicity, wordpiece
@@ -57,6 +59,20 @@ def test_outliers_go_and_clean_texts_stay(spark):
     assert {r.doc_id for r in outliers.keep_good(df).collect()} == set(range(150))
 
 
+def test_short_menus_go_and_good_documents_stay(spark):
+    dice = random.Random(6)
+    prose = lambda n: ["".join(dice.choices("abcde", k=dice.randint(2, 8))) for _ in range(n)]
+    menus = [" | ".join(prose(n)) for n in range(15, 75, 5)]
+    stored = spark.read.parquet(dataset("sf0.1") + "/documents.parquet").where("lang = 'en'").select("doc_id", "text", "lang", F.lit("s").alias("source"))
+    labels = spark.read.parquet(dataset("sf0.1") + "/labels.parquet").where("quality = 1")
+    good = stored.join(labels.select("doc_id").distinct(), "doc_id").limit(600)
+    signs = [(-100 - i, " ".join(prose(25)) + " R&D", "en", "s") for i in range(5)]
+    df = good.unionByName(spark.createDataFrame([(-1 - i, t, "en", "s") for i, t in enumerate(menus)] + signs, good.schema))
+    report = outliers.quality_report(df).where("not base_failed").collect()  # the fixed limits are not in question here
+    assert len(report) > 500
+    assert {r.doc_id for r in report if not r.kept} == {-1 - i for i in range(len(menus))}
+
+
 def test_quality_rules_take_odd_tables(docs, none):
     assert outliers.quality_report(docs).count() == docs.count()
     assert outliers.keep_good(none).columns == none.columns
