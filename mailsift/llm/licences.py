@@ -1,14 +1,16 @@
 """Licence scan: passages that read like a known licence notice.
 
-Each line of a text, and the text as a whole, is compared with licence
-templates by the Dice coefficient of their sets of word pairs. Two sets can
-only be that similar if their sizes are near each other, so most templates
-fall out before any pair is compared.
+Every stretch of a text, over line ends and within longer lines, is compared
+with licence templates by the Dice coefficient of their sets of word pairs. The
+best stretch begins with a pair of the template, so only those are starts. A
+similar stretch holds most of a template's pairs, so texts that lack them fall
+out before any stretch is compared.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame
@@ -37,14 +39,40 @@ TEMPLATES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
+#: Conditions and disclaimers that full licence texts share.
+_MIT_REST = "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+_ISC_REST = "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+_BSD_TWO = "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+_BSD_THIRD = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+_BSD_REST = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 
-def _pairs(text: str) -> set[str]:
+# Full texts. Those of the Apache, GNU and Mozilla licences quote their notice, which is found in them.
+_NOTICE = {name: text for name, text in TEMPLATES if name in ("MIT", "ISC", "BSD-2-Clause")}
+TEMPLATES += [
+    ("MIT", f"{_NOTICE['MIT']} {_MIT_REST}"),
+    ("ISC", f"{_NOTICE['ISC']} {_ISC_REST}"),
+    ("BSD-2-Clause", f"{_NOTICE['BSD-2-Clause']} {_BSD_TWO} {_BSD_REST}"),
+    ("BSD-3-Clause", f"{_NOTICE['BSD-2-Clause']} {_BSD_TWO} {_BSD_THIRD} {_BSD_REST}"),
+]
+
+#: Words that most texts hold, licensed or not.
+COMMON = frozenset("a all and any are as by for from in is it of on or that the this to under use with without you".split())
+
+
+def _pairs(text: str) -> list[str]:
     words = re.findall(r"[a-z0-9]+", text.lower())
-    return {f"{a} {b}" for a, b in zip(words, words[1:])}
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
-def _word_pairs(words: Column) -> Column:
-    return F.array_distinct(F.transform(F.slice(words, 2, F.size(words)), lambda w, i: F.concat(F.get(words, i), F.lit(" "), w)))
+def _marks(pairs: set[str], share: float) -> set[str]:
+    """Words of which a text with ``share`` of the pairs has at least one, rare ones first."""
+    left, marks = set(pairs), set()
+    while left and len(left) >= share * len(pairs) - 1e-9:
+        held = Counter(w for p in left for w in set(p.split()))
+        word = max(held, key=lambda w: (w not in COMMON, held[w], len(w), w))
+        marks.add(word)
+        left = {p for p in left if word not in p.split()}
+    return marks
 
 
 def licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
@@ -54,26 +82,40 @@ def licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, leas
     licence whose name comes last. Texts without a notice, and null texts, have
     null, null and an empty list.
     """
-    known = [(name, sorted(_pairs(text))) for name, text in templates]
-    # A Dice coefficient of t needs sizes within t / (2 - t) of each other.
-    bound = least / (2 - least)
-    low, high = min(len(p) for _, p in known) * bound, max(len(p) for _, p in known) / bound
-    table = F.array(*(F.struct(F.lit(n).alias("name"), F.array(*map(F.lit, p)).alias("pairs")) for n, p in known))
-
-    def compared(pairs: Column) -> Column:
-        near = F.filter(table, lambda t: (F.size(t["pairs"]) >= F.size(pairs) * bound) & (F.size(t["pairs"]) <= F.size(pairs) / bound))
-        return F.transform(near, lambda t: F.struct((2.0 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + F.size(t["pairs"]))).alias("dice"), t["name"].alias("name")))
-
-    lines = F.split(F.coalesce("document.text", F.lit("")), "\n")
-    # There are no fewer distinct pairs than distinct words less one, so a long passage falls out before its pairs are made.
-    fits = lambda w: (F.size(w) > low) & ((F.size(w) <= high + 1) | (F.size(F.array_distinct(w)) <= high + 1))
+    known = [(name, pairs) for name, text in templates if (pairs := _pairs(text))]
+    # A Dice coefficient of t needs this share of the template's pairs, and at most 1 / share times as many in the stretch.
+    share = least / (2 - least)
+    table = F.array(*(F.struct(F.lit(n).alias("name"), F.lit(int(len(p) / share) + 1).alias("span"), F.array(*map(F.lit, sorted(set(p)))).alias("pairs")) for n, p in known))
+    every = F.array(*map(F.lit, sorted({x for _, p in known for x in p})))
+    marks = "|".join(sorted({m for _, p in known for m in _marks(set(p), share)}))
+
+    def stretches(t: Column) -> Column:
+        """The greatest Dice coefficient of the stretches from each pair of the template on."""
+
+        def longer(s: Column, x: Column, start: Column) -> Column:
+            new = F.when(x["last"] < start, 1).otherwise(0)  # a pair counts once in a stretch
+            size, shared = s["size"] + new, s["shared"] + new * x["known"]
+            return F.struct(size.alias("size"), shared.alias("shared"), F.greatest(s["dice"], 2.0 * shared / (size + t["size"])).alias("dice"))
+
+        none = F.struct(F.lit(0).alias("size"), F.lit(0).alias("shared"), F.lit(0.0).alias("dice"))
+        starts = F.filter(t["steps"], lambda x: x["known"] == 1)
+        return F.array_max(F.transform(starts, lambda a: F.aggregate(F.slice(t["steps"], a["at"] + 1, t["span"]), none, lambda s, x: longer(s, x, a["at"]), lambda s: s["dice"])))
+
+    text = F.lower("document.text")
+    before = lambda k: F.get(F.col("ordered"), k - 1)
+    last = lambda x, k: F.when(before(k)["pair"] == x["pair"], before(k)["at"]).otherwise(-1)
+    steps = lambda t: F.transform("placed", lambda x: F.struct(x["at"].alias("at"), x["last"].alias("last"), F.array_contains(t["pairs"], x["pair"]).cast("int").alias("known")))
     found = (
         docs.select(F.struct("*").alias("document"))
-        .withColumn("lines", F.transform(lines, lambda p: F.filter(F.split(F.lower(p), "[^a-z0-9]+"), lambda w: w != "")))
-        .withColumn("passages", F.filter(F.concat("lines", F.array(F.flatten("lines"))), fits))
-        .withColumn("pairs", F.filter(F.transform("passages", _word_pairs), lambda p: (F.size(p) >= low) & (F.size(p) <= high)))
-        .withColumn("alike", F.filter(F.flatten(F.transform("pairs", compared)), lambda x: x["dice"] >= least))
-        .select("document", "alike")
+        .withColumn("words", F.when(text.rlike(rf"(?<![a-z0-9])(?:{marks})(?![a-z0-9])"), F.filter(F.split(text, "[^a-z0-9]+"), lambda w: w != "")))
+        .withColumn("pairs", F.transform(F.slice("words", 2, F.size("words")), lambda w, i: F.concat(F.get("words", i), F.lit(" "), w)))
+        .withColumn("shared", F.array_intersect("pairs", every))
+        .withColumn("near", F.when(F.size("shared") > 0, F.filter(table, lambda t: F.size(F.array_intersect("shared", t["pairs"])) >= share * F.size(t["pairs"]) - 1e-9)))
+        .withColumn("ordered", F.when(F.size("near") > 0, F.array_sort(F.transform("pairs", lambda p, i: F.struct(p.alias("pair"), i.alias("at"))))))
+        .withColumn("placed", F.array_sort(F.transform("ordered", lambda x, k: F.struct(x["at"].alias("at"), last(x, k).alias("last"), x["pair"].alias("pair")))))
+        .withColumn("compared", F.when(F.size("near") > 0, F.transform("near", lambda t: F.struct(t["name"].alias("name"), t["span"].alias("span"), F.size(t["pairs"]).alias("size"), steps(t).alias("steps")))))
+        .withColumn("alike", F.transform("compared", lambda t: F.struct(stretches(t).alias("dice"), t["name"].alias("name"))))
+        .select("document", F.coalesce(F.filter("alike", lambda x: x["dice"] >= least), F.array().cast("array<struct<dice:double,name:string>>")).alias("alike"))
     )
     best = F.array_max("alike")
     return fence(found).select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 from itertools import combinations
 
 import pyspark.sql.functions as F
@@ -197,6 +198,21 @@ def test_licence_notices(spark, none):
     assert licences.licences(none).count() == 0
 
 
+def test_licence_notices_over_several_lines_and_within_one(spark):
+    full = {name: text for name, text in licences.TEMPLATES}  # the last of a name is its full text
+    header = next(text for name, text in licences.TEMPLATES if name == "GPL-3.0" and "redistribute" in text)
+    cases = [
+        ("MIT", "Copyright (c) 2020 Somebody\n\n" + textwrap.fill(full["MIT"], 72)),
+        ("BSD-3-Clause", textwrap.fill(full["BSD-3-Clause"], 72)),
+        ("BSD-2-Clause", textwrap.fill(full["BSD-2-Clause"], 72)),
+        ("GPL-3.0", "A tool.\n" + textwrap.indent(textwrap.fill(header, 60), " * ") + "\nint main"),
+        ("MIT", "The code of this small tool is released under the MIT License. See the file for more."),
+        (None, "A driver needs a license. The software of the car is free to use, and the permission is granted under the usual conditions."),
+    ]
+    df = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id long, text string")
+    assert [r.licence for r in licences.licences(df).orderBy("doc_id").collect()] == [name for name, _ in cases]
+
+
 # Insults, plain and disguised, are made up for the test.
 def test_disguised_words_are_restored_and_scored(spark, none):
     dice = random.Random(2)
