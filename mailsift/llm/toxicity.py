@@ -42,8 +42,11 @@ SPACED = re.compile(r"\s((?:[a-z0-9@$!|+(] ){3,}[a-z0-9@$!|+(])(?!\S)")
 #: Letters set apart by dots or the like, or else a run of letters and what may stand for them.
 RUN = re.compile(r"(?<![a-z0-9])[a-z0-9@$!](?:[.\-_*][a-z0-9@$!]){3,}(?![a-z0-9])|[a-z0-9@$!|+(]+")
 
-#: What makes a run suspect: digits or signs among letters, a letter three times in a row, or letters set apart.
-SUSPECT = re.compile(r"([a-z])(?:\1\1|[0-9@$!|+(]{1,3}[a-z])|(?<![a-z0-9])[0-9@$!|+(]{1,2}[a-z]{2}|[.\-_*][a-z0-9@$!][.\-_*]")
+#: What makes a run suspect: a letter next to a digit or sign, a letter three times in a row, or letters set apart.
+SUSPECT = re.compile(r"([a-z])(?:\1\1|[0-9@$!|+(])|[0-9@$!|+(][a-z]|[.\-_*][a-z0-9@$!][.\-_*]")
+
+#: Signs that may stand for letters or just stand beside a word.
+SIGNS = "@$!|+("
 
 #: Accents and other marks that follow their letter in decomposed text.
 MARKS = re.compile("[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]+")
@@ -164,7 +167,8 @@ class Reader(dict):
         self.model, self.heads = model, heads
 
     def __missing__(self, written: str) -> list[str]:
-        found = [w for run in RUN.findall(written) if SUSPECT.search(run) for w in restore(run, self.model).split()]
+        runs = {form for run in RUN.findall(written) for form in (run, run.lstrip(SIGNS), run.rstrip(SIGNS), run.strip(SIGNS))}
+        found = [w for run in sorted(runs) if SUSPECT.search(run) for w in restore(run, self.model).split()]
         if len(written) <= self.LONGEST:
             if len(self) >= self.KEEP:
                 self.clear()

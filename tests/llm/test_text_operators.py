@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import textwrap
+from collections import Counter
 from itertools import combinations
 
 import pyspark.sql.functions as F
@@ -227,6 +228,17 @@ def test_disguised_words_are_restored_and_scored(spark, none):
     assert toxicity.toxicity(none, labels.limit(0)).count() == 0
 
 
+def character_model(text: str) -> toxicity.CharacterModel:
+    return toxicity.CharacterModel(Counter(toxicity.CharacterModel.codes([text] * 50).tolist()))
+
+
+# Insults are made up for the test.
+def test_words_disguised_up_to_their_end_are_restored():
+    reader = toxicity.Reader(character_model("you are an idiot and a fool full of shit what an ass he is"))
+    for written, word in {"1d107": "idiot", "idio7": "idiot", "f001": "fool", "5h17": "shit", "a$$": "ass", "(1d10t!)": "idiot", "f00l!!": "fool"}.items():
+        assert word in reader.words(f"you {written} there"), written
+
+
 def test_languages_of_mixed_text(spark, docs, none):
     dice = random.Random(4)
     stems = {"en": ["thing", "other", "with", "about"], "de": ["schon", "über", "keit", "nicht"]}
