@@ -54,9 +54,6 @@ MARKS = re.compile("[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-
 #: Stands for the rest of a character's run of three or more: one more letter or none.
 ECHO = "="
 
-#: Longest disguised stretch that is decoded as one; a longer one is decoded in pieces.
-STRETCH = 64
-
 
 def plain(text: str | None) -> str:
     """Lower case without accents."""
@@ -94,36 +91,39 @@ def restore(stretch: str, model: CharacterModel) -> str:
     spaced = " " in stretch or re.search(r"[.\-_*]", stretch) is not None
     chars = re.sub(r"[ .\-_*]", "", stretch)
     chars = re.sub(r"(.)\1{2,}", r"\1" + ECHO, chars)
-    out = [_decode(chars[i : i + STRETCH], model, spaced) for i in range(0, len(chars), STRETCH)]
-    return " ".join(out)
+    return _decode(chars, model, spaced)
 
 
 def _decode(chars: str, model: CharacterModel, spaced: bool) -> str:
-    # A state is the last three letters; it keeps its best score and the text that led there.
-    states: dict[tuple[int, int, int], tuple[float, str]] = {(0, 0, 0): (0.0, "")}
+    # A state is the last three letters; it keeps its best score and the path that led there: its end, linked to the path before.
+    states: dict[tuple[int, int, int], tuple[float, tuple | None]] = {(0, 0, 0): (0.0, None)}
     log = model.log
     for i, char in enumerate(chars):
         echo = char == ECHO and i > 0
         char = chars[i - 1] if echo else char
         letters = [(c, DISGUISED) for c in DISGUISES.get(char, "")] + ([(char, 0.0)] if "a" <= char <= "z" else [])
-        follow: dict[tuple[int, int, int], tuple[float, str]] = {}
+        follow: dict[tuple[int, int, int], tuple[float, tuple | None]] = {}
 
-        def reach(state: tuple[int, int, int], score: float, text: str) -> None:
+        def reach(state: tuple[int, int, int], score: float, path: tuple | None) -> None:
             if state not in follow or follow[state][0] < score:
-                follow[state] = (score, text)
+                follow[state] = (score, path)
 
-        for (a, b, c), (score, text) in states.items():
+        for (a, b, c), (score, path) in states.items():
             if not letters:
-                reach((a, b, c), score + DROPPED, text)
+                reach((a, b, c), score + DROPPED, path)
             if echo:
-                reach((a, b, c), score + REPEATED, text)
+                reach((a, b, c), score + REPEATED, path)
             for letter, cost in letters:
                 x = ord(letter) - 96
-                reach((b, c, x), score + cost + float(log[a, b, c, x]), text + letter)
+                reach((b, c, x), score + cost + float(log[a, b, c, x]), (path, letter))
                 if spaced and c:
-                    reach((c, 0, x), score + cost + SPLIT + float(log[a, b, c, 0] + log[b, c, 0, x]), f"{text} {letter}")
+                    reach((c, 0, x), score + cost + SPLIT + float(log[a, b, c, 0] + log[b, c, 0, x]), (path, f" {letter}"))
         states = follow
-    return max(states.items(), key=lambda s: s[1][0] + float(log[(*s[0], 0)]))[1][1]
+    path, text = max(states.items(), key=lambda s: s[1][0] + float(log[(*s[0], 0)]))[1][1], []
+    while path is not None:
+        path, end = path
+        text.append(end)
+    return "".join(reversed(text))
 
 
 def with_stems(words: set[str], heads: set[str] | None = None) -> set[str]:

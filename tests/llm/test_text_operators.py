@@ -239,6 +239,14 @@ def test_words_disguised_up_to_their_end_are_restored():
         assert word in reader.words(f"you {written} there"), written
 
 
+# Insults are made up for the test.
+def test_words_anywhere_in_a_long_spaced_text_are_restored():
+    model = character_model("we went along the river and you idiot fell in")
+    for n in range(50, 70):
+        text = ("wewentalongtheriver" * 9)[:n] + "youidiotfellin"
+        assert "idiot" in toxicity.Reader(model).words(" ".join(text)), n
+
+
 def test_languages_of_mixed_text(spark, docs, none):
     dice = random.Random(4)
     stems = {"en": ["thing", "other", "with", "about"], "de": ["schon", "über", "keit", "nicht"]}
