@@ -210,13 +210,13 @@ class Scorer:
         return 1 / (1 + math.exp(-min(30.0, max(-30.0, self.bias + sum(self.weights[w] for w in sorted(self.weights.keys() & words))))))
 
 
-def learn(docs: DataFrame, labels: DataFrame, model: CharacterModel, each: int = 10_000, evidence: float = 20.0, features: int = 1_000) -> Scorer:
+def learn(docs: DataFrame, labels: DataFrame, model: CharacterModel, each: int = 10_000, evidence: float = 20.0) -> Scorer:
     """Weights of the words that mark toxic documents, from labelled rows that aren't held out.
 
     ``labels`` has doc_id and toxic (0 or 1). About ``each`` documents of
     either label are used at most. A word counts if its log-likelihood ratio
-    for the label is ``evidence`` or more; logistic regression weighs the
-    ``features`` strongest of those.
+    for the label is ``evidence`` or more; logistic regression weighs all of
+    those.
     """
     labels = labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = saved(training_sample(labels, "toxic", each))
@@ -237,27 +237,50 @@ def learn(docs: DataFrame, labels: DataFrame, model: CharacterModel, each: int =
     part = lambda seen, of: F.when(seen > 0, seen * F.log(seen * (bad + good) / ((F.col("bad") + F.col("good")) * of))).otherwise(0.0)
     proof = 2 * (part(F.col("bad"), bad) + part(F.col("good"), good))
     strong = counts.withColumn("proof", proof).where((F.col("bad") * good > F.col("good") * bad) & (F.col("proof") >= evidence))
-    chosen = sorted(r[0] for r in strong.orderBy(F.desc("proof"), "word").limit(features).select("word").collect())
+    chosen = sorted(r[0] for r in strong.select("word").collect())
     if not chosen:
         return Scorer({}, math.log(bad / good))
-    said = F.concat_ws(" ", F.array_intersect("words", F.array(*map(F.lit, chosen))))
-    hits = rows.groupBy("toxic", said.alias("said")).count().toPandas()
-    place = {w: i for i, w in enumerate(chosen)}
-    x, y, n = np.zeros((len(hits), len(chosen) + 1), bool), hits["toxic"].to_numpy("float64"), hits["count"].to_numpy("float64")
-    x[:, -1] = True
-    for i, text in enumerate(hits["said"]):
-        x[i, [place[w] for w in text.split()]] = True
-    weights = np.zeros(x.shape[1])
-    ridge = np.append(np.full(len(chosen), 0.1), 1e-6)
-    for _ in range(25):  # Newton's method, a block of rows at a time to save memory
-        slope, curve = -ridge * weights, np.diag(ridge)
-        for low in range(0, len(x), 2000):
-            part_x, part_y, part_n = x[low : low + 2000].astype("float64"), y[low : low + 2000], n[low : low + 2000]
-            p = 1 / (1 + np.exp(-np.clip(part_x @ weights, -30, 30)))
-            slope += part_x.T @ (part_n * (part_y - p))
-            curve += (part_x * (part_n * p * (1 - p))[:, None]).T @ part_x
-        weights += np.linalg.solve(curve, slope)
-    return Scorer(dict(zip(chosen, weights[:-1].tolist())), float(weights[-1]))
+    place = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(chosen)})
+
+    @F.pandas_udf("array<int>")
+    def places(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda said: sorted(place.value[w] for w in said if w in place.value))
+
+    hits = rows.groupBy("toxic", places("words").alias("said")).count().toPandas()  # 2 * each rows at most
+    weights, bias = _regression(hits["said"].tolist(), hits["toxic"].to_numpy("float64"), hits["count"].to_numpy("float64"), len(chosen))
+    return Scorer(dict(zip(chosen, weights.tolist())), bias)
+
+
+def _regression(said: list[np.ndarray], y: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, float]:
+    """Weights and bias of a ridge logistic regression on sets of words, given by their places.
+
+    Newton's method, each step solved by conjugate gradients: memory grows with
+    the words said, not with the square of the vocabulary.
+    """
+    row = np.repeat(np.arange(len(said)), [len(s) + 1 for s in said])
+    col = np.concatenate([np.append(s, size) for s in said]).astype("int64")  # the last place is the bias
+    ahead = lambda v: np.bincount(row, v[col], len(said))
+    back = lambda u: np.bincount(col, u[row], size + 1)
+    weights, ridge = np.zeros(size + 1), np.append(np.full(size, 0.1), 1e-6)
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-np.clip(ahead(weights), -30, 30)))
+        curve = n * p * (1 - p)
+        scale = back(curve) + ridge
+        rest = back(n * (y - p)) - ridge * weights
+        goal = 1e-10 * np.linalg.norm(rest)
+        step, way, near = np.zeros(size + 1), rest / scale, rest @ (rest / scale)
+        for _ in range(500):
+            if np.linalg.norm(rest) <= goal:
+                break
+            bent = back(curve * ahead(way)) + ridge * way
+            pace = near / (way @ bent)
+            step, rest = step + pace * way, rest - pace * bent
+            before, near = near, rest @ (rest / scale)
+            way = rest / scale + near / before * way
+        weights += step
+        if np.abs(step).max() < 1e-9:
+            break
+    return weights[:-1], float(weights[-1])
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -247,6 +247,18 @@ def test_words_anywhere_in_a_long_spaced_text_are_restored():
         assert "idiot" in toxicity.Reader(model).words(" ".join(text)), n
 
 
+# The words stand for insults and are made up for the test.
+def test_every_word_with_evidence_has_a_weight(spark):
+    name = lambda i: "".join("abcdefghij"[int(d)] for d in f"{i:04d}")
+    rows = [(i, " ".join("z" + name(i // 2 * 10 % 1200 + k) for k in range(10)) if i % 2 else "the river", i % 2) for i in range(7200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = character_model("the river")
+    scorer = toxicity.learn(df.select("doc_id", "text"), df.select("doc_id", "toxic"), model, evidence=5.0)
+    assert {"z" + name(i) for i in range(1200)} <= scorer.weights.keys()
+    reader = toxicity.Reader(model)
+    assert scorer.score(reader.words(rows[1][1])) > 0.5 > scorer.score(reader.words("the river"))
+
+
 def test_languages_of_mixed_text(spark, docs, none):
     dice = random.Random(4)
     stems = {"en": ["thing", "other", "with", "about"], "de": ["schon", "über", "keit", "nicht"]}
