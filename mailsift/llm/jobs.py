@@ -9,7 +9,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsift.llm import benchmark, language, licences, mixing, outliers, passages, simhash, splitters, toxicity, wordpiece
+from mailsift.llm import benchmark, collocations, credentials, divergence, language, licences, mixing, outliers, passages, simhash, splitters, toxicity, wordpiece
 from mailsift.llm.common import documents
 from mailsift.llm.folds import held_out
 from mailsift.sources.tables import read_table
@@ -80,3 +80,22 @@ def word_piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licences.licences(documents(spark, base_dir)).select("doc_id", "licence", "similarity", "licences")
+
+
+def phrase_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that are furthest above chance."""
+    return collocations.collocations(documents(spark, base_dir))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where passwords, keys and tokens stand in every document."""
+    marked = credentials.mark(documents(spark, base_dir))
+    listed = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    plain = F.filter("secrets", lambda s: s["kind"].isin(*credentials.PLAIN_KINDS))
+    return marked.select("document.doc_id", *map(number, credentials.PLAIN_KINDS), F.sha2(listed(plain), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and which words mark them."""
+    return divergence.divergence(documents(spark, base_dir))

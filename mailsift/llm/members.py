@@ -1,0 +1,61 @@
+"""Small tools of the operators that count over all texts: bounded blocks and bounded sets."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyspark.sql.functions as F
+from pyspark.sql import DataFrame
+
+#: Bits of a key set, so that it takes 8 MB however many keys it has.
+SLOTS = 2**26
+
+#: Bytes of text that are split into words at once.
+SECTION = 4 * 2**20
+
+
+def key_set(keys: DataFrame) -> np.ndarray:
+    """The long column ``key`` as a bit field of :data:`SLOTS` bits.
+
+    Keys may share a bit, so :func:`holds` can let others through, more of
+    them as the set fills, but never misses a member.
+    """
+    slot = F.pmod("key", F.lit(SLOTS))
+    parts = keys.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(2**15 - 1))).alias("bits"))
+    out = np.zeros((SLOTS >> 15, 2**12), "uint8")
+    for part, bits in parts.collect():  # 2,048 rows of 4 KB at most
+        out[part] = np.frombuffer(bits, "uint8")
+    return out.ravel()
+
+
+def holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of some unsigned 64-bit keys may be in the set."""
+    slot = keys & np.uint64(SLOTS - 1)
+    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype("uint8")) & 1 > 0
+
+
+def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Batches put together until they have about ``size`` bytes."""
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        total += batch.nbytes
+        if total >= size:
+            yield pa.Table.from_batches(held)
+            held, total = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def sections(text: bytes, mark: bytes, size: int = SECTION) -> Iterator[bytes]:
+    """A text in parts of about ``size`` bytes that end where ``mark`` stands, so that no word is cut."""
+    start = 0
+    while len(text) - start > size:
+        end = text.find(mark, start + size)
+        if end < 0:
+            break
+        yield text[start:end]
+        start = end
+    yield text[start:] if start else text
