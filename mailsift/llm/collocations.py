@@ -1,30 +1,30 @@
 """Phrases that say more than their words: collocations of a corpus by prefix-free parsing.
 
-The text between two punctuation marks is cut where the content itself says so:
-at each group of four words whose hash falls on a multiple. Neighbouring chunks
-share those four words, so equal passages give equal chunks wherever they stand,
-and a passage copied a million times is one entry of the dictionary with that
-frequency. Phrases of up to five words are then counted inside distinct chunks,
-weighted; one that begins within the shared words is left to the next chunk.
-
-A phrase is only counted if both its parts that are one word shorter are frequent,
-so the many rare phrases never reach a shuffle.
+A text is cut where the content itself says so: at each group of four words whose
+hash falls on a multiple. Neighbouring chunks share those four words, so equal
+passages give equal chunks wherever they stand, and a passage copied a million
+times is one entry of the dictionary with that frequency. Phrases of up to five
+words are then counted inside distinct chunks, weighted; one that begins within the
+shared words is left to the next chunk.
+
+Phrases are counted under 64-bit keys, and only where all word pairs in them are
+frequent, so that few of the many rare phrases reach a shuffle. The texts of the
+frequent ones are looked up at the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, Window
-from xxhash import xxh64_intdigest
 
 from mailsift.llm.common import bound_arrow_batches, saved, small
-from mailsift.llm.members import blocks, holds, key_set, sections
+from mailsift.llm.keys import HALF, MIX, SECTION_BYTES, SENT, Text, blocks, bucket_count, holds, key_set, name_key, sections, sent, summed, totals
+from mailsift.session import run_dir
 
 #: Words of the longest phrase.
 LONGEST = 5
@@ -35,26 +35,15 @@ SHARED = LONGEST - 1
 #: One in so many word groups ends a chunk.
 SPACING = 32
 
-#: Stands for punctuation and line ends; no UTF-8 text holds this byte.
+#: Stands for punctuation and line ends, as a word of its own; no UTF-8 text holds this byte.
 BREAK = b"\xff"
 
 #: Punctuation and line ends become breaks, tabs spaces.
 MARKS = bytes.maketrans(b".,;:!?\n\v\f\r\t", BREAK * 10 + b" ")
 
-#: Text of the dictionary that is counted at once.
+#: Text whose phrases are put together before they are sent on.
 BLOCK_BYTES = 16 * 2**20
 
-MIX = np.uint64(0x9E3779B97F4A7C15)
-
-#: Hash of a break.
-BROKEN = xxh64_intdigest(BREAK)
-
-_hash = lru_cache(2**18)(xxh64_intdigest)
-
-
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_hash, words), "uint64", len(words))
-
 
 def _keys(hashes: np.ndarray, size: int, seed: np.ndarray | None = None) -> np.ndarray:
     """A key of each ``size`` consecutive words."""
@@ -62,97 +51,121 @@ def _keys(hashes: np.ndarray, size: int, seed: np.ndarray | None = None) -> np.n
     out = np.full(n, MIX) if seed is None else seed[:n]
     for j in range(size):
         out = (out ^ hashes[j : n + j]) * MIX
-    return out ^ (out >> np.uint64(32))
+        out ^= out >> HALF
+    return out
 
 
-def parse(text: bytes, spacing: int = SPACING) -> Iterator[tuple[bytes, int]]:
-    """The chunks of a text, each with the number of phrases' beginnings that are its own."""
-    for part in sections(text.lower().translate(MARKS), BREAK):
-        words = part.replace(BREAK, b" " + BREAK + b" ").split()
-        words.append(BREAK)
-        hashes = _hashes(words)
-        broken = hashes == BROKEN
-        ends = np.flatnonzero(broken)
-        passed = np.concatenate([[0], np.cumsum(broken)])
-        groups = _keys(hashes, SHARED)
-        cuts = np.flatnonzero((groups % np.uint64(spacing) == 0) & (passed[SHARED:][: len(groups)] == passed[: len(groups)]))
-        starts = np.union1d(np.concatenate([[0], ends[:-1] + 1]), cuts)
-        until = ends[np.searchsorted(ends, starts)]
-        following = np.append(starts[1:], len(words))
-        own = np.minimum(following, until) - starts
-        stop = np.where(following < until, following + SHARED, until)
-        for a, b, n in zip(starts.tolist(), stop.tolist(), own.tolist()):
-            if n:
-                yield b" ".join(words[a:b]), n
+def parse(text: bytes, spacing: int = SPACING) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The chunks of a text; of each, the words and breaks that no other chunk begins phrases with, and the words among them."""
+    words = Text(text.lower().translate(MARKS).replace(BREAK, b" " + BREAK + b" "))
+    n = len(words.first)
+    if not n:
+        return [], np.zeros(0, "int64"), np.zeros(0, "int64")
+    cuts = np.flatnonzero(_keys(words.hashes(), SHARED) % np.uint64(spacing) == 0)
+    starts = np.concatenate([[0], cuts[cuts > 0]])
+    following = np.append(starts[1:], n)
+    stop = np.minimum(following + SHARED, n)
+    spoken = np.concatenate([[0], np.cumsum(np.frombuffer(words.text, "uint8")[words.first] != BREAK[0])])
+    chunks = [words.text[i:j] for i, j in zip(words.first[starts].tolist(), words.last[stop - 1].tolist())]
+    return chunks, following - starts, spoken[following] - spoken[starts]
 
 
 def dictionary(docs: DataFrame, spacing: int = SPACING) -> DataFrame:
-    """lang, chunk, own (beginnings that are its own) and times: the distinct chunks of all texts with their frequencies."""
+    """lang, chunk, own and spoken (as :func:`parse` counts them) and times: the distinct chunks of all texts with their frequencies."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: tuple[list, list, list] = ([], [], [])
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                for chunk, own in parse(text, spacing):
-                    for column, value in zip(out, (lang, chunk, own)):
-                        column.append(value)
-                if len(out[0]) >= 50_000:
-                    yield _batch(out)
-                    out = ([], [], [])
-            yield _batch(out)
-
-    def _batch(columns: tuple[list, list, list]) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.binary(), pa.int32()))], names=["lang", "chunk", "own"])
+                for part in sections(text, b"\n"):
+                    chunks, own, spoken = parse(part, spacing)
+                    yield pa.record_batch([pa.array([lang] * len(own), pa.string()), pa.array(chunks, pa.binary()), pa.array(own, pa.int32()), pa.array(spoken, pa.int32())], names=["lang", "chunk", "own", "spoken"])
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(cut, "lang string, chunk binary, own int").groupBy("lang", "chunk", "own").agg(F.count(F.lit(1)).alias("times"))
+    return texts.mapInArrow(cut, "lang string, chunk binary, own int, spoken int").groupBy("lang", "chunk", "own", "spoken").agg(F.count(F.lit(1)).alias("times"))
 
 
-def _phrases(chunks: DataFrame, size: int, shorter: Broadcast | None) -> DataFrame:
-    """lang, phrase, f and key of the phrases of ``size`` words whose parts may both be among ``shorter``."""
+def _found(block: pa.Table, sizes: list[int], shorter: np.ndarray | None) -> Iterator[tuple[int, Text, np.ndarray, np.ndarray, np.ndarray]]:
+    """Phrases of a block of chunks whose parts of one word, or else of two, may all be in ``shorter``.
+
+    Gives size, words, where the phrases begin, their keys, and the chunks they are in.
+    """
+    lang = block["lang"].combine_chunks().dictionary_encode()
+    seeds = np.array([name_key(x) for x in lang.dictionary.to_pylist()], "uint64")[lang.indices.to_numpy()]
+    chunks, own = block["chunk"].to_pylist(), block["own"].to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum([len(c) for c in chunks]) // SECTION_BYTES)) + 1).tolist(), len(chunks)]
+    for low, high in zip(cuts, cuts[1:]):
+        if low == high:
+            continue
+        words = Text((b" " + BREAK + BREAK + b" ").join(chunks[low:high]) + b" " + BREAK + BREAK)
+        hashes = words.hashes()
+        broken = np.frombuffer(words.text, "uint8")[words.first] == BREAK[0]
+        ends = np.flatnonzero(broken & (words.last - words.first == 2))  # a doubled break stands between chunks
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        length = ends - starts + 1
+        seed = np.repeat(seeds[low:high], length)
+        passed = np.concatenate([[0], np.cumsum(broken)])
+        edges = np.zeros(len(hashes) + 1, "int8")
+        edges[starts] += 1
+        edges[starts + own[low:high]] -= 1
+        begins = np.cumsum(edges[:-1], dtype="int8") > 0
+        part = min(2, min(sizes) - 1)
+        frequent = holds(shorter, _keys(hashes, part, seed)) if shorter is not None and part else None
+        for size in sizes:
+            n = max(0, len(hashes) - size + 1)
+            counted = begins[:n] & (passed[size:] == passed[:n])
+            if frequent is not None:
+                for j in range(size - part + 1):
+                    counted &= frequent[j : n + j]
+            places = np.flatnonzero(counted)
+            yield size, words, places, _keys(hashes, size, seed)[places], low + np.searchsorted(ends, places)
+
+
+def _counted(chunks: DataFrame, sizes: list[int], least: int, buckets: int, shorter: Broadcast | None) -> DataFrame:
+    """key and f of the phrases of these sizes that occur ``least`` times or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, BLOCK_BYTES):
-            words = ((b" " + BREAK + b" ").join(block["chunk"].to_pylist()) + b" " + BREAK).split()
-            hashes = _hashes(words)
-            ends = np.flatnonzero(hashes == BROKEN)
-            starts = np.concatenate([[0], ends[:-1] + 1])
-            chunk = np.repeat(np.arange(len(ends)), ends - starts + 1)
-            lang = block["lang"].combine_chunks().dictionary_encode()
-            seed = _hashes([x.encode() for x in lang.dictionary.to_pylist()])[lang.indices.to_numpy()][chunk]
-            keys = _keys(hashes, size, seed)
-            at = np.arange(len(keys))
-            of = chunk[: len(keys)]
-            counted = (at < (starts + block["own"].to_numpy())[of]) & (at + size <= ends[of])
-            if shorter is not None:
-                frequent = holds(shorter.value, _keys(hashes, size - 1, seed))
-                counted &= frequent[:-1] & frequent[1:]
-            at = at[counted]
-            distinct, first, which = np.unique(keys[at], return_index=True, return_inverse=True)
-            times = np.bincount(which, block["times"].to_numpy()[of[at]], len(distinct)).astype("int64")
-            first = at[first]
-            yield pa.record_batch(
-                [
-                    lang.dictionary.take(lang.indices.take(pa.array(of[first]))),
-                    pa.array([b" ".join(words[i : i + size]) for i in first.tolist()], pa.binary()),
-                    pa.array(times), pa.array(distinct.view("int64")),
-                ],
-                names=["lang", "phrase", "f", "key"],
-            )
-
-    return chunks.select("lang", "chunk", "own", "times").mapInArrow(count, "lang string, phrase binary, f long, key long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"), F.min("key").alias("key"))
+            times = block["times"].to_numpy()
+            found = [(keys, times[chunk]) for _, _, _, keys, chunk in _found(block, sizes, shorter.value if shorter else None)]
+            yield sent(None, None, *summed(*map(np.concatenate, zip(*found))), buckets)
+
+    return totals(chunks.mapInArrow(count, SENT), least).select("key", F.col("n").alias("f"))
+
+
+def _spelt(chunks: DataFrame, wanted: Broadcast) -> DataFrame:
+    """key, lang, phrase and words (their number) of the phrases whose keys may be wanted."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, "uint64")
+        for block in blocks(batches, BLOCK_BYTES):
+            for size, words, places, keys, chunk in _found(block, list(range(1, LONGEST + 1)), None):
+                held = np.flatnonzero(holds(wanted.value, keys))
+                held = held[~np.isin(keys[held], seen)]
+                new, first = np.unique(keys[held], return_index=True)
+                seen = np.concatenate([seen, new]) if len(seen) < 2_000_000 else new
+                at = places[held[first]]
+                phrases = [b" ".join(words.text[i:j].split()) for i, j in zip(words.first[at].tolist(), words.last[at + size - 1].tolist())]
+                yield pa.record_batch([pa.array(new.view("int64")), block["lang"].combine_chunks().take(pa.array(chunk[held[first]])), pa.array(phrases, pa.binary()), pa.array([size] * len(new), pa.int32())], names=["key", "lang", "phrase", "words"])
+
+    return chunks.mapInArrow(spell, "key long, lang string, phrase binary, words int").distinct()
 
 
 def frequent_phrases(chunks: DataFrame, least: int = 100) -> DataFrame:
-    """lang, phrase, words (their number) and f of all phrases of up to five words that occur ``least`` times in a language."""
+    """lang, phrase, words (their number) and f of all phrases of up to five words that occur ``least`` times in a language.
+
+    Words come first, then pairs of frequent words, then all longer phrases in
+    which every pair is frequent.
+    """
+    spark = chunks.sparkSession
+    buckets = bucket_count(chunks, "chunk")
+    chunks = chunks.select("lang", "chunk", "own", "times")
     found, shorter = None, None
-    for size in range(1, LONGEST + 1):
-        level = saved(_phrases(chunks, size, shorter).where(F.col("f") >= least).select("lang", F.col("phrase").cast("string").alias("phrase"), F.lit(size).alias("words"), "f", "key"))
+    for sizes in ([1], [2], list(range(3, LONGEST + 1))):
+        level = saved(_counted(chunks, sizes, least, buckets, shorter))
         found = level if found is None else found.union(level)
-        if level.isEmpty():
-            break
-        shorter = chunks.sparkSession.sparkContext.broadcast(key_set(level))
-    return found.drop("key")
+        shorter = spark.sparkContext.broadcast(key_set(level))
+    wanted = spark.sparkContext.broadcast(key_set(found))
+    return _spelt(chunks, wanted).join(found, "key").select("lang", F.col("phrase").cast("string").alias("phrase"), "words", "f")
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
@@ -169,8 +182,10 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     length are read in sections.
     """
     bound_arrow_batches(docs.sparkSession)
-    chunks = saved(dictionary(docs))
-    totals = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("n"))
+    path = run_dir(docs.sparkSession, "phrase-chunks")
+    dictionary(docs).write.parquet(path)  # smaller than a checkpoint
+    chunks = docs.sparkSession.read.parquet(path)
+    totals = saved(chunks.groupBy("lang").agg(F.sum(F.col("spoken") * F.col("times")).alias("n")))
     known = saved(frequent_phrases(chunks, least))
     held = F.split("phrase", " ")
     part = lambda start, size: F.array_join(F.slice(held, start, size), " ")

@@ -9,113 +9,124 @@ rare terms is dropped early and never counted term by term.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import pyspark.sql.functions as F
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, Window
-from xxhash import xxh64_intdigest
 
-from mailsift.llm.common import BROADCAST_ROWS, bound_arrow_batches, saved
-from mailsift.llm.members import holds, key_set, sections
+from mailsift.llm.common import BROADCAST_ROWS, bound_arrow_batches, saved, small
+from mailsift.llm.keys import SENT, Text, bucket_count, distinct, holds, key_set, name_key, sections, sent, summed, totals
 
 #: Lower-cases A-Z and turns every other ASCII character but letters into a space.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
-#: Bytes of the first prefixes; each level doubles them.
-FIRST = 4
+#: Bytes of the first prefixes, and how many times longer those of the next level are.
+FIRST, LONGER = 6, 3
 
-#: Ends the prefix of longer terms; no term holds it.
-MORE = b"*"
+#: The lowest bit of a key: set for a complete term, clear for the prefix of longer ones.
+WHOLE = np.uint64(1)
 
-#: Counters that a task holds before it hands them on.
-HELD = 1_000_000
+#: Keys that a task holds before it sums them up and sends them on.
+HELD = 4_000_000
 
 
-class _Prefixes(dict):
-    """What each term of a language counts as at one level: itself, its prefix, or nothing."""
+def _terms(text: bytes, lang: np.uint64) -> Iterator[tuple[Text, np.ndarray]]:
+    """The terms of a text in sections, with their keys."""
+    for part in sections(text.translate(LETTERS), b" "):
+        words = Text(part)
+        yield words, (words.hashes() ^ lang) | WHOLE
 
-    def __init__(self, lang: str, length: int | None, before: int, known: np.ndarray | None) -> None:
-        super().__init__()
-        self.lang, self.length, self.before, self.known = lang.encode() + b"\0", length, before, known
 
-    def __missing__(self, term: bytes) -> bytes | None:
-        if len(self) > 300_000:
-            self.clear()
-        self[term] = out = self._of(term)
-        return out
-
-    def _of(self, term: bytes) -> bytes | None:
-        if self.length and len(term) <= self.before:
-            return None  # settled at an earlier level
-        if self.known is not None:
-            held = term[: self.before] + MORE if self.length else term
-            if not holds(self.known, np.array([xxh64_intdigest(self.lang + held, 42)], "uint64"))[0]:
-                return None
-        return term if not self.length or len(term) <= self.length else term[: self.length] + MORE
+def _prefixes(text: bytes, lang: np.uint64, length: int, before: int, known: np.ndarray | None) -> np.ndarray:
+    """Keys of a text's distinct prefixes of ``length`` bytes and of its terms that are no longer.
 
+    Terms of up to ``before`` bytes are settled; of the others, those count
+    whose prefix of that length is known.
+    """
+    found = []
+    for words, whole in _terms(text, lang):
+        size = words.last - words.first
+        start = lambda n: (words.hashes(np.minimum(words.last, words.first + n)) ^ lang) & ~WHOLE
+        keys = np.where(size > length, start(length), whole)
+        found.append(keys if known is None else keys[(size > before) & holds(known, start(before))])
+    return distinct(np.concatenate(found))
 
-def _tally(docs: DataFrame, length: int | None, before: int = 0, known: Broadcast | None = None) -> DataFrame:
-    """lang, source, term and n: documents with each prefix of ``length`` bytes, or occurrences of each known term if it is None.
 
-    Documents are counted for the whole language; ``source`` is null then.
-    """
+def _dealt(docs: DataFrame, keys_of: Callable[[bytes, np.uint64], np.ndarray], buckets: int, by_source: bool) -> DataFrame:
+    """The keys of all texts, summed in each task by language and, if wanted, by source."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prefixes: dict[str, _Prefixes] = {}
-        totals: dict[tuple[str, str | None], Counter] = {}
+        held: dict[tuple[str, str | None], list[np.ndarray]] = {}
+        names: dict[str, np.uint64] = {}
+        size = 0
         for batch in batches:
             for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if lang not in prefixes:
-                    prefixes[lang] = _Prefixes(lang, length, before, known.value if known else None)
-                total = totals.setdefault((lang, None if length else source), Counter())
-                said = (map(prefixes[lang].__getitem__, part.split()) for part in sections(text.translate(LETTERS), b" "))
-                if length:
-                    total.update(set().union(*said))
-                else:
-                    for part in said:
-                        total.update(part)
-            if sum(map(len, totals.values())) >= HELD:
-                yield from _rows(totals)
-                totals = {}
-        yield from _rows(totals)
-
-    return docs.mapInArrow(count, "lang string, source string, term binary, n long").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+                keys = keys_of(text, names[lang] if lang in names else names.setdefault(lang, name_key(lang)))
+                held.setdefault((lang, source if by_source else None), []).append(keys)
+                size += len(keys)
+                if size >= HELD:
+                    yield from hand_on(held)
+                    held, size = {}, 0
+        yield from hand_on(held)
 
+    def hand_on(held: dict[tuple[str, str | None], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), parts in held.items():
+            keys = np.concatenate(parts)
+            yield sent(lang, source, *summed(keys, np.ones(len(keys), "int64")), buckets)
 
-def _rows(totals: dict[tuple[str, str | None], Counter]) -> Iterator[pa.RecordBatch]:
-    for (lang, source), total in totals.items():
-        total.pop(None, None)
-        n = len(total)
-        yield pa.record_batch([pa.array([lang] * n, pa.string()), pa.array([source] * n, pa.string()), pa.array(total.keys(), pa.binary()), pa.array(total.values(), pa.int64())], names=["lang", "source", "term", "n"])
+    return docs.mapInArrow(count, SENT)
 
 
-def _known(terms: DataFrame) -> Broadcast:
-    key = F.xxhash64(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), F.col("term")))
-    return terms.sparkSession.sparkContext.broadcast(key_set(terms.select(key.alias("key"))))
-
-
-def common_terms(docs: DataFrame, least: int = 10) -> DataFrame:
-    """lang and term (as bytes) of the terms that at least ``least`` documents of the language hold.
+def common_terms(docs: DataFrame, least: int, buckets: int) -> DataFrame:
+    """lang and key of the terms that at least ``least`` documents of the language hold.
 
     ``docs`` has the columns lang, source and text (as bytes), none null.
     """
-    length, before, known, kept = FIRST, 0, None, []
+    length, before, known, kept = FIRST, 0, None, None
     while True:
-        level = saved(_tally(docs, length, before, known).where(F.col("n") >= least).select("lang", "term"))
-        longer = F.endswith("term", F.lit(MORE))
-        kept.append(level.where(~longer))
-        level = level.where(longer)
-        if level.isEmpty():
-            break
-        before, length, known = length, 2 * length, _known(level)
-    out = kept[0]
-    for level in kept[1:]:
-        out = out.union(level)
-    return out
+        keys_of = lambda text, lang, length=length, before=before, known=known: _prefixes(text, lang, length, before, known.value if known else None)
+        level = saved(totals(_dealt(docs, keys_of, buckets, by_source=False), least).select("lang", "key"))
+        whole = level.where(F.col("key") % 2 != 0)
+        kept = whole if kept is None else kept.union(whole)
+        longer = level.where(F.col("key") % 2 == 0)
+        if longer.isEmpty():
+            return kept
+        before, length, known = length, LONGER * length, docs.sparkSession.sparkContext.broadcast(key_set(longer))
+
+
+def _spelt(docs: DataFrame, wanted: Broadcast) -> DataFrame:
+    """key, lang and term of the terms whose keys may be wanted."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for lang, _, text in zip(*(c.to_pylist() for c in batch.columns)):
+                for words, keys in _terms(text, name_key(lang)):
+                    at = np.flatnonzero(holds(wanted.value, keys))
+                    new = {k: i for k, i in zip(keys[at].view("int64").tolist(), at.tolist()) if k not in seen}
+                    if new:
+                        seen = seen | new.keys() if len(seen) < 1_000_000 else set(new)
+                        terms = [words.text[words.first[i] : words.last[i]] for i in new.values()]
+                        yield pa.record_batch([pa.array(new.keys(), pa.int64()), pa.array([lang] * len(new), pa.string()), pa.array(terms, pa.binary())], names=["key", "lang", "term"])
+
+    return docs.mapInArrow(spell, "key long, lang string, term binary").distinct()
+
+
+def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How far each two sources of a language are apart over a batch of terms."""
+    for batch in batches:
+        for lang in batch["lang"].unique():
+            shares = batch["shares"].filter(pa.compute.equal(batch["lang"], lang))
+            table = shares.flatten().to_numpy().reshape(len(shares), -1)
+            n = table.shape[1]
+            for i in range(n):
+                one = table[:, i : i + 1]
+                value = ((one - table) ** 2 // (one + table)).sum(axis=0)
+                yield pa.record_batch([pa.array([lang.as_py()] * n, pa.string()), pa.array([i] * n, pa.int32()), pa.array(range(n), pa.int32()), pa.array(value)], names=["lang", "place", "other", "value"])
 
 
 def divergence(docs: DataFrame, least: int = 10, top: int = 10) -> DataFrame:
@@ -136,8 +147,14 @@ def divergence(docs: DataFrame, least: int = 10, top: int = 10) -> DataFrame:
     bound_arrow_batches(docs.sparkSession)
     filled = lambda name: F.coalesce(F.col(name), F.lit("")).alias(name)
     docs = docs.select(filled("lang"), filled("source"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    terms = saved(common_terms(docs, least))
-    counts = saved(_tally(docs, None, known=_known(terms)).join(terms, ["lang", "term"], "left_semi"))
+    buckets = bucket_count(docs, "text")
+    terms = saved(common_terms(docs, least, buckets))
+    known = docs.sparkSession.sparkContext.broadcast(key_set(terms))
+
+    def occurrences(text: bytes, lang: np.uint64) -> np.ndarray:
+        return np.concatenate([keys[holds(known.value, keys)] for _, keys in _terms(text, lang)])
+
+    counts = saved(totals(_dealt(docs, occurrences, buckets, by_source=True)).join(terms, ["lang", "key"], "left_semi"))
 
     sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("size"))
     groups = saved(docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").fillna(0, ["size"]))
@@ -148,27 +165,29 @@ def divergence(docs: DataFrame, least: int = 10, top: int = 10) -> DataFrame:
         langs = F.broadcast(langs)
 
     share = "1 + cast(1000000000 as decimal(10,0)) * cast({n} + 2 as decimal(20,0)) div cast({size} + 2 * terms as decimal(20,0))"
-    apart = "(({p} - {q}) * ({p} - {q})) div ({p} + {q})"
-    held = counts.groupBy("lang", "term").agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("held"), F.sum("n").alias("lang_n"))
+    held = counts.groupBy("lang", "key").agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("held"), F.sum("n").alias("lang_n"))
     shares = saved(
         held.join(langs, "lang")
-        .withColumn("counted", F.expr("transform(sources, s -> struct(s.source, s.size, coalesce(held[s.source], 0L) as n))"))
+        .withColumn("counts", F.expr("transform(sources, s -> coalesce(held[s.source], 0L))"))
         .select(
-            "lang", F.col("term").cast("string").alias("term"),
-            F.expr(f"transform(counted, s -> struct(s.source, s.n, {share.format(n='s.n', size='s.size')} as p))").alias("shares"),
+            "lang", "key", "counts",
+            F.expr(f"transform(sources, (s, i) -> {share.format(n='counts[i]', size='s.size')})").alias("shares"),
             F.expr(share.format(n="lang_n", size="lang_size")).alias("q"),
         )
     )
-
-    each = apart.format(p="a.p", q="b.p")
-    pairs = shares.select("lang", F.expr(f"inline(flatten(transform(shares, (a, i) -> transform(slice(shares, i + 2, size(shares)), b -> struct(a.source as source, b.source as item, {each} as value)))))"))
-    sums = pairs.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-    both = sums.union(sums.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
-    others = groups.select("lang", "source").join(groups.select("lang", F.col("source").alias("item")), "lang").where("source <> item")
-    near = others.join(both, ["lang", "source", "item"], "left").fillna(0, ["value"]).withColumn("part", F.lit("pair"))
-
-    used = shares.select("lang", F.col("term").alias("item"), "q", F.inline("shares")).where("n > 0 and p > q")
-    marks = used.select("lang", "source", "item", F.expr(apart.format(p="p", q="q")).alias("value"), F.lit("term").alias("part"))
-    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
+    places = saved(groups.select("lang", "source", (F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1).alias("place")))
+    mine, other = places, places.select("lang", F.col("source").alias("item"), F.col("place").alias("other"))
+    apart = shares.select("lang", "shares").mapInArrow(_apart, "lang string, place int, other int, value long").groupBy("lang", "place", "other").agg(F.sum("value").alias("value"))
+    near = mine.join(other, "lang").where("place <> other").join(apart, ["lang", "place", "other"], "left").fillna(0, ["value"]).withColumn("part", F.lit("pair"))
+
+    used = shares.select("lang", "key", "q", F.posexplode(F.arrays_zip("counts", "shares")).alias("place", "of")).where("of.counts > 0 and of.shares > q")
+    value = F.expr("((of.shares - q) * (of.shares - q)) div (of.shares + q)")
+    each = Window.partitionBy("lang", "source")
+    # Terms are spelt out only for those that can be among the top, ties included.
+    best = saved(used.join(small(places), ["lang", "place"]).select("lang", "source", "key", value.alias("value")).withColumn("at", F.rank().over(each.orderBy(F.desc("value")))).where(F.col("at") <= top))
+    wanted = docs.sparkSession.sparkContext.broadcast(key_set(best))
+    marks = best.join(_spelt(docs, wanted), ["lang", "key"]).select("lang", "source", F.col("term").cast("string").alias("item"), "value", F.lit("term").alias("part"))
+
+    rank = F.row_number().over(each.orderBy(F.desc("value"), "item"))
     columns = ["lang", "source", "part", "item", "value", "rank"]
     return near.withColumn("rank", rank).select(columns).union(marks.withColumn("rank", rank).where(F.col("rank") <= top).select(columns))
