@@ -74,11 +74,20 @@ def dictionary(docs: DataFrame, spacing: int = SPACING) -> DataFrame:
     """lang, chunk, own and spoken (as :func:`parse` counts them) and times: the distinct chunks of all texts with their frequencies."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[str, list[bytes], np.ndarray, np.ndarray]] = []
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                for part in sections(text, b"\n"):
-                    chunks, own, spoken = parse(part, spacing)
-                    yield pa.record_batch([pa.array([lang] * len(own), pa.string()), pa.array(chunks, pa.binary()), pa.array(own, pa.int32()), pa.array(spoken, pa.int32())], names=["lang", "chunk", "own", "spoken"])
+                held += ((lang, *parse(part, spacing)) for part in sections(text, b"\n"))
+                if len(held) >= 1000 or len(text) > SECTION_BYTES:
+                    yield together(held)
+                    held = []
+        if held:
+            yield together(held)
+
+    def together(held: list[tuple[str, list[bytes], np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        langs, chunks, own, spoken = zip(*held)
+        lang = pa.array([x for x, c in zip(langs, chunks) for _ in c], pa.string())
+        return pa.record_batch([lang, pa.array([x for c in chunks for x in c], pa.binary()), pa.array(np.concatenate(own), pa.int32()), pa.array(np.concatenate(spoken), pa.int32())], names=["lang", "chunk", "own", "spoken"])
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     return texts.mapInArrow(cut, "lang string, chunk binary, own int, spoken int").groupBy("lang", "chunk", "own", "spoken").agg(F.count(F.lit(1)).alias("times"))

@@ -62,9 +62,10 @@ class Text:
         return out ^ (out >> HALF)
 
 
+@cache
 def name_key(name: str) -> np.uint64:
     """The key of a name, to tell equal words of several languages apart; that of the word itself is another."""
-    return Text(name.encode().replace(b" ", b"_") or b"_").hashes()[0] * MIX
+    return (Text(name.encode().replace(b" ", b"_") or b"_").hashes() * MIX)[0]
 
 
 def summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
