@@ -75,12 +75,15 @@ def dictionary(docs: DataFrame, spacing: int = SPACING) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[str, list[bytes], np.ndarray, np.ndarray]] = []
+        size = 0
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                held += ((lang, *parse(part, spacing)) for part in sections(text, b"\n"))
-                if len(held) >= 1000 or len(text) > SECTION_BYTES:
-                    yield together(held)
-                    held = []
+                for part in sections(text, b"\n"):
+                    held.append((lang, *parse(part, spacing)))
+                    size += len(part)
+                    if size >= 4 * SECTION_BYTES:
+                        yield together(held)
+                        held, size = [], 0
         if held:
             yield together(held)
 
