@@ -34,8 +34,6 @@ FEATURE_COLUMNS = (
 # The raw-message columns extraction reads.
 MESSAGE_COLUMNS = ("Email_Subject", "Email_Content", "Label")
 
-_DATE_PART_COLUMNS = ("day", "month", "year")
-
 
 def normalized_text_expr(c: Column) -> Column:
     """Null as '' and CRLF or CR as LF: how a text-mode CSV reader hands over a field."""
@@ -142,33 +140,6 @@ def extract_sender_domain(df: DataFrame, col_name: str = "sender") -> DataFrame:
     return df.withColumn("sender_domain", sender_domain_expr(col(col_name)))
 
 
-def feature_exprs(
-    subject: Column, content: Column, label: Column
-) -> list[Column]:
-    """The ten feature columns computed from raw subject, content and label.
-
-    A single projection; :func:`extract_features` stages the same work so
-    that each regular expression runs once per row.
-    """
-    text = normalized_text_expr(content)
-    head = header_block_expr(text)
-    sender = header_value_expr(head, "from")
-    date = date_expr(header_value_expr(head, "date"))
-    links = urls_expr(text)
-    return [
-        F.dayofmonth(date).alias("day"),
-        F.month(date).alias("month"),
-        F.year(date).alias("year"),
-        F.array_join(links, "|").alias("urls"),
-        F.size(links).alias("url_count"),
-        sender_domain_expr(sender).alias("sender_domain"),
-        sender.alias("sender"),
-        F.coalesce(subject, F.lit("")).alias("title"),
-        body_expr(text, head).alias("body"),
-        F.coalesce(label, F.lit("")).alias("label"),
-    ]
-
-
 def extract_features(
     df: DataFrame,
     keep: Sequence[str] = (),

@@ -52,6 +52,8 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ``(column_name, v)`` before :func:`modes_from_counts`.
     """
     names = present(df, cols)
+    if not names:
+        return df.sparkSession.createDataFrame([], "column_name string, v string, o_long bigint, o_double double, o_ts timestamp_ntz, n bigint")
     types = {f.name: f.dataType for f in df.schema.fields}
     pairs = df.select(
         F.inline(

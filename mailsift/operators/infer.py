@@ -38,6 +38,7 @@ def type_checks(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
         F.struct(
             F.lit(n).alias("column_name"),
             F.col(f"n{i}").alias("n"),
+            F.col(f"d{i}").alias("all_digits"),
             F.col(f"i{i}").alias("all_int"),
             F.col(f"f{i}").alias("all_float"),
             F.col(f"b{i}").alias("all_bool"),
@@ -46,7 +47,7 @@ def type_checks(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     ]
     if not rows:
         return df.sparkSession.createDataFrame(
-            [], "column_name string, n bigint, all_int boolean, all_float boolean, all_bool boolean"
+            [], "column_name string, n bigint, all_digits boolean, all_int boolean, all_float boolean, all_bool boolean"
         )
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
@@ -59,6 +60,7 @@ def _check_aggregates(names: Sequence[str]) -> list:
         c = col(n)
         aggs += [
             F.count(c).alias(f"n{i}"),
+            F.bool_and(c.isNull() | c.rlike(INTEGER_PATTERN)).alias(f"d{i}"),
             F.bool_and(c.isNull() | (c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull())).alias(f"i{i}"),
             F.bool_and(c.isNull() | (c.rlike(FLOAT_PATTERN) & c.try_cast("double").isNotNull())).alias(f"f{i}"),
             F.bool_and(c.isNull() | is_one_of(c, booleans)).alias(f"b{i}"),
@@ -66,13 +68,16 @@ def _check_aggregates(names: Sequence[str]) -> list:
     return aggs
 
 
-def _choose(n, all_int, all_float, all_bool) -> str:
-    """The first type all of a column's values fit; 'string' for a column with no value."""
+def _choose(n, all_digits, all_int, all_float, all_bool) -> str:
+    """The first type all of a column's values fit; 'string' for a column with no value.
+
+    Whole numbers too long for a bigint stay text: a double would lose digits.
+    """
     if not n:
         return "string"
     if all_int:
         return "bigint"
-    if all_float:
+    if all_float and not all_digits:
         return "double"
     if all_bool:
         return "boolean"
@@ -83,12 +88,13 @@ def types_from_checks(checks: DataFrame) -> dict[str, str]:
     """The chosen type of each checked column (one small row per column reaches the driver)."""
     merged = checks.groupBy("column_name").agg(
         F.sum("n").alias("n"),
+        F.bool_and("all_digits").alias("all_digits"),
         F.bool_and("all_int").alias("all_int"),
         F.bool_and("all_float").alias("all_float"),
         F.bool_and("all_bool").alias("all_bool"),
     )
     return {
-        r["column_name"]: _choose(r["n"], r["all_int"], r["all_float"], r["all_bool"])
+        r["column_name"]: _choose(r["n"], r["all_digits"], r["all_int"], r["all_float"], r["all_bool"])
         for r in merged.collect()
     }
 
@@ -98,8 +104,8 @@ def infer_types(df: DataFrame, cols: Sequence[str] | None = None) -> dict[str, s
 
     A text column gets the first type that all of its non-null values fit;
     a column with no value at all stays 'string'. Typed columns keep their
-    type. Values must also fit the type's range, so an overlong integer
-    makes the column a double or string rather than failing.
+    type. Values must also fit the type's range: a column of whole numbers of
+    which one is too long for a bigint stays text and keeps every digit.
     """
     names = [n for n in (df.columns if cols is None else cols) if n in df.columns]
     current = {f.name: f.dataType.simpleString() for f in df.schema.fields}
@@ -109,7 +115,7 @@ def infer_types(df: DataFrame, cols: Sequence[str] | None = None) -> dict[str, s
     if tested:
         # One global aggregate; its single row reaches the driver.
         row = df.agg(*_check_aggregates(tested)).first()
-        chosen = {n: _choose(row[f"n{i}"], row[f"i{i}"], row[f"f{i}"], row[f"b{i}"]) for i, n in enumerate(tested)}
+        chosen = {n: _choose(row[f"n{i}"], row[f"d{i}"], row[f"i{i}"], row[f"f{i}"], row[f"b{i}"]) for i, n in enumerate(tested)}
     return {n: chosen.get(n, "string") if n in strings else current[n] for n in names}
 
 

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailsift.functions.tokens import LOAD_TOKENS
 from mailsift.operators.extract import FEATURE_COLUMNS, MESSAGE_COLUMNS, extract_features
+from mailsift.operators.infer import infer_and_cast
 from mailsift.operators.quality import any_blank_expr
 from mailsift.plans.rules import DEFAULT_RULES
-from mailsift.plans.metadata import clean_metadata_table
+from mailsift.plans.metadata import TYPED_COLUMNS, clean_metadata_table
 from mailsift.session import run_dir
 from mailsift.sources import sinks
-from mailsift.sources.csv_files import load_landed_table, parse_csv_files, read_large_csv
+from mailsift.sources.csv_files import choose_fields, load_landed_table, parse_csv_files, read_csv_text, read_fields
 from mailsift.sources.tables import landed_files
 
 KEYS = ("file_id", "record_no")
@@ -70,7 +72,7 @@ def run_extract_file(spark: SparkSession, path: str, out_dir: str, key: str = "r
 
     ``key`` names the file's column of whole numbers that identify its records.
     """
-    records = read_large_csv(spark, path, (key, *MESSAGE_COLUMNS))
+    records = read_csv_text(spark, path, (key, *MESSAGE_COLUMNS))
     return _extract_records(records.withColumn(key, F.col(key).cast("long")), (key,), out_dir)
 
 
@@ -140,9 +142,29 @@ def extract_job_counts_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return file_counts(landed_files(spark, base_dir))
 
 
-def landed_metadata(files: DataFrame) -> DataFrame:
-    """Landed metadata records decoded as ISO-8859-1, NA tokens null, raw names."""
-    return load_landed_table(metadata_files(files))
+#: The columns of exported campaign metadata.
+METADATA_COLUMNS = (
+    "Sending_Date", "Sending_Time", "Day", "To", "Logo", "Sender_Name", "Closing_Remarks", "CoinedWord",
+    "Sender_Email", "Sender_Title", "Url_Title", "Email_Content", "Recipients", "Open_Rate_", "Is_Bulk", "Campaign",
+)
+
+
+def metadata_table(records: DataFrame) -> DataFrame:
+    """Stored metadata records with the columns of campaign metadata, and all other cells in ``other_columns``.
+
+    ``other_columns`` lists name and value of the cells that aren't missing, by name.
+    """
+    table = choose_fields(records, METADATA_COLUMNS, keep=(*KEYS, "fields"))
+    cells = F.filter(F.map_entries("fields"), lambda c: ~c["key"].isin(*METADATA_COLUMNS) & c["value"].isNotNull() & ~c["value"].isin(*LOAD_TOKENS))
+    others = F.array_sort(F.transform(cells, lambda c: F.struct(c["key"].alias("column_name"), c["value"].alias("value"))))
+    return infer_and_cast(table.withColumn("other_columns", others).drop("fields"), TYPED_COLUMNS)
+
+
+def read_table_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All landed metadata files as one table by column name, whatever columns each has."""
+    path = run_dir(spark, "landed-records")
+    read_fields(metadata_files(landed_files(spark, base_dir))).write.parquet(path)
+    return metadata_table(spark.read.parquet(path))
 
 
 @dataclass
@@ -158,13 +180,12 @@ class CleanRun:
 def run_clean_job(files: DataFrame, out_dir: str) -> CleanRun:
     """Landed metadata files to a cleaned CSV table and a missing-value comparison.
 
-    The files are parsed once, into a loaded Parquet table below
-    ``out_dir``; type inference, the mode job, the cleaned table and both
-    profiles then read that table instead of parsing the CSV again.
+    The files are read once, into a table of records below ``out_dir``; type
+    inference, the mode job, the cleaned table and both profiles then read that
+    table instead of parsing the CSV again.
     """
     run = CleanRun(f"{out_dir}/loaded", f"{out_dir}/cleaned", f"{out_dir}/comparison")
-    landed_metadata(files).write.mode("overwrite").parquet(run.loaded_path)
-    loaded = files.sparkSession.read.parquet(run.loaded_path)
+    loaded = load_landed_table(metadata_files(files), run.loaded_path)
     result = clean_metadata_table(loaded, keys=KEYS)
     sinks.write_csv(result.cleaned, run.cleaned_path)
     result.comparison.write.mode("overwrite").parquet(run.comparison_path)

@@ -20,7 +20,7 @@ from mailsift.operators.quality import (
     run_summary as run_summary_op,
 )
 from mailsift.plans.rules import DEFAULT_RULES, CleaningRules, CleanResult, clean_table, load_tokens_to_null
-from mailsift.session import run_dir
+from mailsift.session import job_dir, run_dir
 from mailsift.sources import sinks
 from mailsift.sources.tables import mail_messages
 
@@ -160,7 +160,7 @@ def extract_then_clean_table(
 
 def extract_then_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored messages extracted and cleaned with the default rules; saved with the missing-value report and read back."""
-    return sinks.save_result(extract_then_clean_table(mail_messages(spark, base_dir)), run_dir(spark, "extract-clean"))
+    return sinks.save_result(extract_then_clean_table(mail_messages(spark, base_dir)), job_dir(spark, "extract-clean", base_dir))
 
 
 # Rules a caller aims at the feature record: title and body are scrubbed as

@@ -17,7 +17,7 @@ from mailsift.operators import impute as im
 from mailsift.operators.infer import infer_and_cast, infer_types as infer_types_op
 from mailsift.operators.quality import missing_profile as missing_profile_op, preview as preview_op
 from mailsift.plans.rules import DEFAULT_RULES, CleanResult, clean_table, imputation_modes, load_tokens_to_null
-from mailsift.session import run_dir
+from mailsift.session import job_dir, run_dir
 from mailsift.sources import sinks
 from mailsift.sources.csv_files import read_table_csv
 from mailsift.sources.tables import mail_metadata
@@ -141,7 +141,7 @@ def clean_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
 def save_clean_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the stored metadata, save it with its missing-value comparison, and return the saved table."""
     result = clean_metadata_table(mail_metadata(spark, base_dir))
-    return sinks.save_result(result, run_dir(spark, "metadata-clean"))
+    return sinks.save_result(result, job_dir(spark, "metadata-clean", base_dir))
 
 
 def metadata_missing_report(spark: SparkSession, base_dir: str) -> DataFrame:

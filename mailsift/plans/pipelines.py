@@ -19,7 +19,7 @@ from mailsift.sources.csv_files import read_messages_csv, read_table_csv
 
 
 def extract_pipeline(spark: SparkSession, src: str, out: str, audit: str) -> dict[str, int]:
-    """Raw-message CSV files under ``src`` to a feature CSV folder and an audit copy.
+    """Raw-message CSV files of any size under ``src`` to a feature CSV folder and an audit copy.
 
     Each row keeps its source file path and 1-based record number, so an
     audit row can be traced back to its file. Returns the total and

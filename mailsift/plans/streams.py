@@ -44,3 +44,9 @@ def landed_stream_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = cs.loaded_metadata_stream(spark, table_path(base_dir, LANDED_FILES))
     cs.run_loaded_stream(stream, out)
     return cs.cleaned_from_loaded(spark, out).cleaned
+
+
+def landed_stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed message files, their records and the incomplete ones by landing day, counted as files arrive."""
+    stream = es.landed_stream(spark, table_path(base_dir, LANDED_FILES))
+    return es.read_counts(spark, es.run_day_counts(stream, run_dir(spark, "landed-counts")), by=("landed_on",))

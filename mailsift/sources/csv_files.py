@@ -6,8 +6,9 @@ binds columns by position and uses one header for all files, but each
 landed file has its own header and column order, so files are parsed one
 by one inside ``mapInPandas`` with Python's ``csv`` module, which also
 gives the exact quoting, blank-line and short-record rules of a Python CSV
-reader. A file is the unit of work: records with quoted line breaks cannot
-be split across tasks. All later work on the records is Spark expressions.
+reader. Landed files are small, so each is read by one task;
+:func:`read_csv_text` shares larger ones among several. All later work on the
+records is Spark expressions.
 """
 
 from __future__ import annotations
@@ -20,20 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailsift.functions import names as name_rules
 from mailsift.functions.columns import col
 from mailsift.functions.tokens import LOAD_TOKENS
-from mailsift.operators.clean import nullify_tokens
+from mailsift.operators.clean import normalized_names, nullify_tokens
+from mailsift.session import run_dir
 from mailsift.sources import csv_tasks
 from mailsift.sources.csv_tasks import MissingColumnError
-from mailsift.sources.sinks import CSV_READ_OPTIONS
 
 cloudpickle.register_pickle_by_value(csv_tasks)
 
-# Bytes of each file sent to Python to find its header. A header record
-# longer than this is found by a second pass over the longer files.
-HEADER_PREFIX = 1 << 20
+cloudpickle.register_pickle_by_value(name_rules)
 
-__all__ = ["MissingColumnError", "parse_csv_files", "csv_headers", "read_messages_csv", "read_large_csv", "read_table_csv"]
+__all__ = ["MissingColumnError", "parse_csv_files", "read_csv_text", "read_fields", "read_messages_csv", "read_table_csv"]
 
 
 def parse_csv_files(
@@ -77,79 +77,75 @@ def parse_csv_files(
     return files.select(col(key).alias("k"), col(content).alias("c")).mapInPandas(parse, schema)
 
 
-def csv_headers(
-    files: DataFrame, key: str = "file_id", content: str = "content", encoding: str = "utf-8-sig"
-) -> list[list[str]]:
-    """The distinct header layouts of the files, earliest key first.
+def read_fields(files: DataFrame, key: str = "file_id", content: str = "content", encoding: str = "ISO-8859-1") -> DataFrame:
+    """Records of CSV files as maps, each file read once: ``key``, ``record_no`` and ``fields``.
 
-    Only the first :data:`HEADER_PREFIX` bytes of each file go to Python,
-    so finding the headers costs a fraction of parsing the files. Should a
-    header record run past that prefix, the files longer than the prefix
-    are read whole in a second pass, so the layouts are always exact. Only
-    the distinct layouts (one short list of names each) reach the driver.
+    ``fields`` has a record's cells under the normalised names of its own
+    file's header, so files may have any columns in any order, and what columns
+    there are need not be known before. Record 0 of each file is its header.
+    Two names of a file that normalise to one fail the job.
     """
-    key_type = files.schema[key].dataType
-    schema = T.StructType(
-        [T.StructField("k", key_type), T.StructField("header", T.ArrayType(T.StringType()))]
-    )
-    size = F.length(col(content))
-    prefixes = files.select(
-        col(key).alias("k"),
-        F.substring(col(content), 1, HEADER_PREFIX).alias("c"),
-        (size <= F.lit(HEADER_PREFIX)).alias("whole"),
-    )
-    found = _layouts(prefixes.mapInPandas(partial(csv_tasks.prefix_header_batches, encoding=encoding), schema))
-    firsts = {tuple(h): k for h, k in found if h is not None}
-    if len(firsts) < len(found):
-        longer = files.where(size > F.lit(HEADER_PREFIX)).select(col(key).alias("k"), col(content).alias("c"))
-        for h, k in _layouts(longer.mapInPandas(partial(csv_tasks.header_batches, encoding=encoding), schema)):
-            if tuple(h) not in firsts or k < firsts[tuple(h)]:
-                firsts[tuple(h)] = k
-    return [list(h) for h, _ in sorted(firsts.items(), key=lambda item: item[1])]
-
-
-def _layouts(heads: DataFrame) -> list[tuple]:
-    """(header, first key) of each distinct header."""
-    rows = heads.groupBy("header").agg(F.min("k").alias("first")).orderBy("first").collect()
-    return [(None if r["header"] is None else list(r["header"]), r["first"]) for r in rows]
-
-
-def union_columns(layouts: Sequence[Sequence[str]]) -> list[str]:
-    """All header names in first-seen order across the layouts."""
-    seen: dict[str, None] = {}
-    for layout in layouts:
-        for name in layout:
-            seen.setdefault(name, None)
-    return list(seen)
-
-
-def read_csv_folder_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder (or glob) of CSV files as rows of (path, content) via ``binaryFile``."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "content")
-    )
+    schema = T.StructType([files.schema[key], T.StructField("record_no", T.IntegerType()), T.StructField("fields", T.MapType(T.StringType(), T.StringType()))])
+    return files.select(col(key).alias("k"), col(content).alias("c")).mapInPandas(partial(csv_tasks.field_batches, encoding=encoding), schema)
 
 
-def read_messages_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw messages from a folder of UTF-8 CSV files: path, record_no, subject, content, label."""
-    files = read_csv_folder_files(spark, path)
-    return parse_csv_files(files, ("Email_Subject", "Email_Content", "Label"), key="path")
+def field_names(records: DataFrame, key: str = "file_id") -> list[str]:
+    """All column names of stored records, in the order of the first file and place that have them."""
+    heads = records.where("record_no = 0").select(col(key).alias("k"), F.posexplode(F.map_keys("fields")).alias("place", "name")).where("name <> ''")
+    rows = heads.groupBy("name").agg(F.min(F.struct("k", "place")).alias("first")).orderBy("first").collect()  # a row for each name
+    return [r["name"] for r in rows]
 
 
-def read_large_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Columns of one UTF-8 CSV file of any size, chosen by header name, as text.
+def choose_fields(records: DataFrame, names: Sequence[str], na_values: Sequence[str] = LOAD_TOKENS, keep: Sequence[str] = ("file_id", "record_no")) -> DataFrame:
+    """``keep`` and the named columns of stored records, one row for each; NA tokens and cells that a record lacks are null.
 
-    Spark streams the records, so the file is never held whole. A missing
-    field is '', and CRLF and lone CR become LF. All files of a folder must
-    have their columns in one order.
+    Names of several files that differ only in case fail with a clear error.
     """
-    found = spark.read.options(**CSV_READ_OPTIONS).option("mode", "PERMISSIVE").option("enforceSchema", "false").csv(path)
-    if absent := [c for c in columns if c not in found.columns]:
-        raise MissingColumnError(f"CSV file {path!r}: header {found.columns!r} lacks column(s) {absent!r}")
-    return found.select(*[F.regexp_replace(F.coalesce(col(c), F.lit("")), r"\r\n?", "\n").alias(c) for c in columns])
+    normalized_names(names)
+    cell = lambda name: F.try_element_at("fields", F.lit(name)).alias(name)
+    return nullify_tokens(records.where("record_no > 0").select(*map(col, keep), *map(cell, names)), names, na_values)
+
+
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Columns of UTF-8 CSV files of any size, chosen by header name: path, record_no and ``columns`` as text.
+
+    Several tasks share a large file. Where a split begins can't be told from
+    itself, as it may be within a quoted field with line breaks. So a first pass
+    counts each split's records for both cases, a running total over the splits
+    of a file (a row for each, on Spark's driver) says which case holds, and then
+    each task reads its records with the ``csv`` module. Records that cross an
+    edge are put together from their parts. The rules are those of
+    :func:`parse_csv_files` with its defaults.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = text.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+    survey = lines.mapInPandas(csv_tasks.survey_splits, "path string, start long, header array<string>, records0 long, quoted0 boolean, records1 long, quoted1 boolean")
+    begins, places = {}, {}
+    for row in sorted(survey.collect(), key=lambda r: (r["path"], r["start"])):
+        if row["path"] not in places:
+            header = list(row["header"] or [])
+            if absent := [c for c in columns if c not in header]:
+                raise MissingColumnError(f"CSV file {row['path']!r}: header {header!r} lacks column(s) {absent!r}")
+            if twice := [c for c in columns if header.count(c) > 1]:
+                raise csv_tasks.RepeatedColumnError(f"CSV file {row['path']!r}: header {header!r} repeats column(s) {twice!r}")
+            places[row["path"]] = [header.index(c) for c in columns]
+            quoted, number = False, 0
+        begins[row["path"], row["start"]] = quoted, number, places[row["path"]]
+        number += row[f"records{quoted:d}"]
+        quoted = row[f"quoted{quoted:d}"]
+
+    parse = partial(csv_tasks.parse_splits, begins=begins, columns=columns)
+    schema = "path string, record_no long" + "".join(f", `{c}` string" for c in columns)
+    whole = lines.mapInPandas(partial(parse, pieces=False), schema)
+    if not any(quoted for quoted, _, _ in begins.values()):
+        return whole
+    pieces = lines.mapInPandas(partial(parse, pieces=True), "path string, record_no long, start long, piece string")
+    return whole.union(pieces.groupBy("path", "record_no").applyInPandas(partial(csv_tasks.join_pieces, places=places, columns=columns), schema))
+
+
+def read_messages_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw messages from UTF-8 CSV files of any size: path, record_no, subject, content, label."""
+    return read_csv_text(spark, path, ("Email_Subject", "Email_Content", "Label"))
 
 
 def read_table_csv(
@@ -158,40 +154,27 @@ def read_table_csv(
     encoding: str = "ISO-8859-1",
     na_values: Sequence[str] = LOAD_TOKENS,
 ) -> DataFrame:
-    """Any folder of CSV files with one header layout, as text with NA tokens null.
+    """Any folder of CSV files as one table of text, with columns by name and NA tokens null.
 
-    The files are decoded as ``encoding`` whatever their real encoding, so a
-    UTF-8 file read as ISO-8859-1 shows each accented letter as two
-    characters. Line breaks inside quoted fields are kept as written.
+    Files may have different columns in any order; a column that a file lacks is
+    null for its records. Names are normalised. The files are decoded as
+    ``encoding`` whatever their real encoding, so a UTF-8 file read as ISO-8859-1
+    shows each accented letter as two characters. Line breaks inside quoted
+    fields are kept as written.
     """
-    reader = (
-        spark.read.option("header", "true")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("encoding", encoding)
-        .option("inferSchema", "false")
-        .option("enforceSchema", "false")  # a file whose columns stand in another order fails the load
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-    )
-    return nullify_tokens(reader.csv(path), None, na_values)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
+    stored = run_dir(spark, "csv-records")
+    read_fields(files, key="path", encoding=encoding).write.parquet(stored)
+    records = spark.read.parquet(stored)
+    return choose_fields(records, field_names(records, "path"), na_values, keep=())
 
 
-def load_landed_table(
-    files: DataFrame,
-    key: str = "file_id",
-    content: str = "content",
-    encoding: str = "ISO-8859-1",
-    na_values: Sequence[str] = LOAD_TOKENS,
-) -> DataFrame:
+def load_landed_table(files: DataFrame, path: str, na_values: Sequence[str] = LOAD_TOKENS) -> DataFrame:
     """Landed CSV files of one table, all columns as text with NA tokens null.
 
-    Columns are the union of the files' header names under their raw
-    names; a column a file lacks is null for its records.
+    The records are stored at ``path`` in one pass over the files. Columns are
+    the union of the files' normalised header names.
     """
-    names = union_columns(csv_headers(files, key, content, encoding))
-    parsed = parse_csv_files(
-        files, names, key=key, content=content, encoding=encoding,
-        translate_newlines=False, required=False, missing=None,
-    )
-    return nullify_tokens(parsed, names, na_values)
+    read_fields(files).write.mode("overwrite").parquet(path)
+    records = files.sparkSession.read.parquet(path)
+    return choose_fields(records, field_names(records), na_values)

@@ -1,6 +1,6 @@
 """Per-task CSV parsing code run inside ``mapInPandas``.
 
-This module imports only the standard library and pandas, and is shipped to
+This module needs only the standard library, pandas and the name rules, and is shipped with those to
 the Python workers by value with each task, so executors need no copy of
 this package installed.
 """
@@ -14,6 +14,8 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 
+from mailsift.functions.names import clashing_names, normalize_name
+
 #: A batch of records is handed on at this many rows or characters, whichever comes first.
 CHUNK_ROWS = 20_000
 CHUNK_CHARS = 2**25
@@ -81,62 +83,116 @@ def parse_batches(
         yield pd.DataFrame(buf, columns=list(out_names))
 
 
-def header_from(data: bytes, whole: bool, encoding: str) -> list[str] | None:
-    """The header record of a file or of its leading bytes; None if it may continue.
+def field_batches(batches: Iterator[pd.DataFrame], encoding: str) -> Iterator[pd.DataFrame]:
+    """Records of every file as maps from normalised header name to cell: key, record_no, fields.
 
-    With ``whole``, ``data`` is the entire file. Otherwise it is a prefix,
-    and the header is returned only when its record ends inside it (a
-    character cut at the end of the prefix is ignored).
+    Record 0 is the header itself, with empty cells, so that the columns of
+    files without records are known too.
     """
-    text = data.decode(encoding) if whole else data.decode(encoding, errors="ignore")
-    consumed = 0
+    csv.field_size_limit(sys.maxsize)
+    buf: list[tuple] = []
+    chars = 0
+    for pdf in batches:
+        for file_key, blob in zip(pdf["k"], pdf["c"]):
+            header, rows = records(decoded(blob, encoding, False))
+            if clashing := clashing_names(header):
+                raise RepeatedColumnError(f"CSV file {file_key!r}: header {header!r} repeats column(s) {clashing!r} once names are normalised")
+            names = [normalize_name(name) for name in header]
+            buf.append((file_key, 0, dict.fromkeys(names)))
+            for n, row in enumerate(rows, start=1):
+                buf.append((file_key, n, dict(zip(names, row))))
+                chars += sum(map(len, row))
+                if len(buf) >= CHUNK_ROWS or chars >= CHUNK_CHARS:
+                    yield pd.DataFrame(buf)
+                    buf, chars = [], 0
+    if buf:
+        yield pd.DataFrame(buf)
 
-    def lines():
-        nonlocal consumed
-        for line in io.StringIO(text, newline=""):
-            consumed += len(line)
-            yield line
 
-    header = next((row for row in csv.reader(lines()) if row), [])
-    if whole or consumed < len(text):
-        return header
-    return None
+def splits(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, int, list[str]]]:
+    """File, first byte and lines of each file split that a task reads."""
+    at, lines = None, []
+    for pdf in batches:
+        for (path, start), part in pdf.groupby(["path", "start"], sort=False):
+            if at != (path, start):
+                if at is not None:
+                    yield *at, lines
+                at, lines = (path, start), []
+            lines += part["value"].tolist()
+    if at is not None:
+        yield *at, lines
 
 
-def header_of(blob, encoding: str, prefix: int = 65536) -> list[str]:
-    """The header record of one CSV file, decoding only as much as it needs.
+def split_records(lines: list[str], quoted: bool) -> Iterator[tuple[int, int, list[str]]]:
+    """First line, line after the last, and fields of each record of a split.
 
-    A growing prefix is decoded until the header record ends inside it, so
-    a large file is not decoded whole just to learn its column names.
+    ``quoted`` says that the split begins within a quoted field. The last
+    record is left open by the split if its end is beyond the last line.
     """
-    data = bytes(blob)
-    size = prefix
-    while True:
-        whole = size >= len(data)
-        header = header_from(data if whole else data[:size], whole, encoding)
-        if header is not None:
-            return header
-        size *= 4
 
+    def fed() -> Iterator[str]:
+        for i, line in enumerate(lines):
+            yield f'"{line}\n' if quoted and not i else f"{line}\n"
+        yield "end\n"  # becomes a record of its own unless a quoted field is open
 
-def prefix_header_batches(batches: Iterator[pd.DataFrame], encoding: str) -> Iterator[pd.DataFrame]:
-    """The header of every file from its leading bytes: key and names, or None.
+    reader, start = csv.reader(fed()), 0
+    for row in reader:
+        if start < len(lines):
+            yield start, reader.line_num, row
+        start = reader.line_num
 
-    Each row holds a file's first bytes and whether they are the whole
-    file; None marks a file whose header record runs past its prefix.
+
+def survey_splits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What each split comes to if it begins outside a quoted field (0) or within one (1): records begun, and whether it ends in one."""
+    csv.field_size_limit(sys.maxsize)
+    for path, start, lines in splits(batches):
+        out = {"path": path, "start": start, "header": None}
+        for quoted in (False, True):
+            count, end = 0, 0
+            for first, end, row in split_records(lines, quoted):
+                if quoted and not first:
+                    continue  # the rest of a record that began earlier
+                if row and not count and not start and not quoted:
+                    out["header"] = row if end <= len(lines) else None
+                count += bool(row)
+            out |= {f"records{quoted:d}": count, f"quoted{quoted:d}": end > len(lines)}
+        yield pd.DataFrame([out])
+
+
+def parse_splits(batches: Iterator[pd.DataFrame], begins: dict, columns: Sequence[str], pieces: bool) -> Iterator[pd.DataFrame]:
+    """Records of file splits: path, record_no, then ``columns``; or, with ``pieces``, the parts of those that cross a split's edge.
+
+    ``begins`` has for each split whether it begins within a quoted field, the
+    number of the next record, and where each column stands. Parts have the
+    number of their record and the split's first byte, by which they are put together.
     """
     csv.field_size_limit(sys.maxsize)
-    for pdf in batches:
-        out = [
-            (file_key, header_from(bytes(blob), bool(whole), encoding))
-            for file_key, blob, whole in zip(pdf["k"], pdf["c"], pdf["whole"])
-        ]
-        yield pd.DataFrame(out, columns=["k", "header"])
-
-
-def header_batches(batches: Iterator[pd.DataFrame], encoding: str) -> Iterator[pd.DataFrame]:
-    """The header of every file in the batches: key and list of names."""
+    for path, start, lines in splits(batches):
+        quoted, number, places = begins[path, start]
+        out = []
+        for first, end, row in split_records(lines, quoted):
+            rest = quoted and not first
+            crosses = rest or end > len(lines)
+            if pieces and crosses:
+                out.append((path, number - 1 if rest else number, start, "".join(f"{line}\n" for line in lines[first:end])))
+            elif not pieces and not crosses and number and row:
+                out.append((path, number, *chosen(row, places)))
+            number += bool(row) and not rest
+            if len(out) >= CHUNK_ROWS:
+                yield pd.DataFrame(out)
+                out = []
+        if out:
+            yield pd.DataFrame(out)
+
+
+def chosen(row: list[str], places: Sequence[int]) -> list[str]:
+    """The fields at some places; one that a short record lacks is ''."""
+    return [row[i] if i < len(row) else "" for i in places]
+
+
+def join_pieces(pdf: pd.DataFrame, places: dict[str, list[int]], columns: Sequence[str]) -> pd.DataFrame:
+    """One record from its parts in several splits."""
     csv.field_size_limit(sys.maxsize)
-    for pdf in batches:
-        out = [(file_key, header_of(blob, encoding)) for file_key, blob in zip(pdf["k"], pdf["c"])]
-        yield pd.DataFrame(out, columns=["k", "header"])
+    path, number = pdf["path"].iloc[0], pdf["record_no"].iloc[0]
+    row = next(csv.reader(io.StringIO("".join(pdf.sort_values("start")["piece"]), newline="")))
+    return pd.DataFrame([(path, number, *chosen(row, places[path]))], columns=["path", "record_no", *columns])

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from mailsift.functions.columns import col
 from mailsift.operators.extract import FEATURE_COLUMNS
 from mailsift.operators.quality import any_blank_expr, incomplete_rows
+from mailsift.session import scratch_dir
 
 # Writer options: a header, minimal quoting with doubled quotes, nulls and
 # empty strings both written as nothing, values never trimmed, zone-free
@@ -119,8 +120,22 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> Dat
     return spark.read.schema(schema).format(fmt).load(path)
 
 
+def replace_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Save tables as Parquet folders below ``out_dir``, in place of what an earlier run left there.
+
+    All of them are computed and stored in a scratch folder first. Only then are
+    the old ones overwritten, by plain copies, so a run that fails on the way
+    leaves the earlier results as they were.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    with scratch_dir(spark, "staged") as staged:
+        for name, table in tables.items():
+            table.write.parquet(f"{staged}/{name}")
+        for name in tables:
+            spark.read.parquet(f"{staged}/{name}").write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+
 def save_result(result, out_dir: str) -> DataFrame:
     """Save a cleaning result's table and its missing-value comparison below ``out_dir``; return the saved table."""
-    result.comparison.write.mode("overwrite").parquet(f"{out_dir}/comparison")
-    result.cleaned.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
+    replace_tables({"cleaned": result.cleaned, "comparison": result.comparison}, out_dir)
     return result.cleaned.sparkSession.read.parquet(f"{out_dir}/cleaned")

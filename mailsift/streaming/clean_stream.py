@@ -1,6 +1,6 @@
 """A restartable stream that loads landed metadata files as they arrive.
 
-Each micro-batch parses its files, nulls load tokens and appends the raw
+Each micro-batch parses its files and appends the raw
 records to a loaded table (idempotently per batch id), together with small
 per-batch statistics: type checks and value counts of the imputed columns.
 Cleaning imputes with modes over every record seen so far, so the cleaned
@@ -17,42 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.columns import present
-from mailsift.functions.tokens import LOAD_TOKENS
-from mailsift.operators.clean import nullify_tokens
 from mailsift.operators.impute import modes_from_counts, value_counts
 from mailsift.operators.infer import apply_types, type_checks, types_from_checks
 from mailsift.plans.landed import KEYS, metadata_files
 from mailsift.plans.metadata import TYPED_COLUMNS, loaded
 from mailsift.plans.rules import DEFAULT_RULES, CleaningRules, CleanResult, prepare_imputed, clean_table
-from mailsift.sources.csv_files import csv_headers, parse_csv_files, union_columns
+from mailsift.sources.csv_files import choose_fields, field_names, read_fields
 from mailsift.streaming.extract_stream import file_stream_reader, stream_path
 
 
-def metadata_columns(spark: SparkSession, source: str) -> list[str]:
-    """Raw header names of the metadata files present now, fixing the stream's schema."""
-    return union_columns(csv_headers(metadata_files(spark.read.parquet(source)), encoding="ISO-8859-1"))
-
-
-def loaded_metadata_stream(
-    spark: SparkSession, source: str, columns: Sequence[str] | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Landed metadata records as a stream: keys, raw names, load tokens null."""
-    names = list(columns) if columns is not None else metadata_columns(spark, source)
+def loaded_metadata_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed metadata records as a stream of maps, so that files may bring new columns at any time."""
     schema = spark.read.parquet(source).schema
     reader = file_stream_reader(spark, source, schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = metadata_files(reader.parquet(stream_path(source)))
-    parsed = parse_csv_files(
-        files, names, encoding="ISO-8859-1", translate_newlines=False, required=False, missing=None
-    )
-    return nullify_tokens(parsed, names, LOAD_TOKENS)
+    return read_fields(metadata_files(reader.parquet(stream_path(source))))
 
 
 def _statistics(batch: DataFrame, keys: Sequence[str], rules: CleaningRules):
     """Per-batch type checks and value counts of the columns cleaning imputes."""
-    table = loaded(batch)
+    table = loaded(choose_fields(batch, field_names(batch), keep=keys))
     checks = type_checks(table, [c for c in table.columns if c not in keys])
     prepared = prepare_imputed(table, rules)
     imputed = present(table, rules.timestamp_columns) + present(table, rules.category_columns)
@@ -115,8 +100,8 @@ def cleaned_from_loaded(
     read once, by the cleaning projection itself.
     """
     paths = StreamTables(out_dir)
-    # Later batches may have brought columns that the first ones lack.
-    table = loaded(spark.read.option("mergeSchema", "true").parquet(paths.loaded).drop("batch_id"))
+    records = spark.read.parquet(paths.loaded)
+    table = loaded(choose_fields(records, field_names(records), keep=keys))
     types = types_from_checks(spark.read.parquet(paths.type_checks).drop("batch_id").where(F.col("column_name").isin(*TYPED_COLUMNS)))
     typed = apply_types(table, types)
     prepared_types = {f.name: f.dataType for f in prepare_imputed(table, rules).schema.fields}

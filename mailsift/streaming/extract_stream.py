@@ -9,32 +9,34 @@ features depend on that row alone.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsift.operators.extract import MESSAGE_COLUMNS, extract_features
-from mailsift.operators.quality import incomplete_rows
 from mailsift.sources.csv_files import parse_csv_files
-from mailsift.plans.landed import landed_features
+from mailsift.plans.landed import file_counts, landed_features
 from mailsift.plans.messages import features
+from mailsift.sources.sinks import write_counts, write_with_audit
 from mailsift.sources.tables import spread
 
 
 @dataclass
 class StreamOutput:
-    """Folders a stream writes: features, audit rows and its progress."""
+    """Folders a stream writes: features, audit rows, counts of both, and its progress."""
 
     features_path: str
     audit_path: str
+    counts_path: str
     checkpoint_path: str
 
 
 def stream_outputs(out_dir: str) -> StreamOutput:
     """The standard layout of a stream's folders below ``out_dir``."""
-    return StreamOutput(f"{out_dir}/features", f"{out_dir}/audit", f"{out_dir}/_progress")
+    return StreamOutput(f"{out_dir}/features", f"{out_dir}/audit", f"{out_dir}/counts", f"{out_dir}/_progress")
 
 
 BatchTransform = Callable[[DataFrame], DataFrame]
@@ -53,10 +55,11 @@ def _batch_writer(out: StreamOutput, with_audit: bool, per_batch: BatchTransform
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = per_batch(batch) if per_batch is not None else batch
         features_dir = f"{out.features_path}/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(features_dir)
         if with_audit:
-            written = batch.sparkSession.read.parquet(features_dir)
-            incomplete_rows(written).write.mode("overwrite").parquet(f"{out.audit_path}/batch_id={batch_id}")
+            counts = write_with_audit(rows, features_dir, f"{out.audit_path}/batch_id={batch_id}", fmt="parquet")
+            write_counts(batch.sparkSession, counts, f"{out.counts_path}/batch_id={batch_id}")
+        else:
+            rows.write.mode("overwrite").parquet(features_dir)
 
     return write
 
@@ -90,6 +93,29 @@ def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_counts(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """The counts that a stream has written for its batches, summed up."""
+    counts = spark.read.parquet(path).drop("batch_id")
+    return counts.groupBy(*by).agg(*(F.sum(c).alias(c) for c in counts.columns if c not in by))
+
+
+def run_day_counts(stream: DataFrame, out_dir: str) -> str:
+    """Count landed message files and their records by landing day as files arrive; return the folder of the counts.
+
+    Each micro-batch keeps its own counts under its batch id, and a batch that
+    is run again replaces them, so a restart neither loses a file nor counts it
+    twice. No day is ever closed: late files add to it in a later batch.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        days = file_counts(spread(batch)).groupBy(F.to_date("landed_at").alias("landed_on"))
+        counts = days.agg(F.count(F.lit(1)).alias("files"), F.sum("total_rows").alias("total_rows"), F.sum("incomplete_rows").alias("incomplete_rows"))
+        counts.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
+
+    stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{out_dir}/_progress").trigger(availableNow=True).start().awaitTermination()
+    return f"{out_dir}/counts"
+
+
 def stream_path(source: str) -> str:
     """``source`` in a form the file stream source accepts.
 

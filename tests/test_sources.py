@@ -4,19 +4,26 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 
 import pytest
 
 from datasets import dataset
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsift.operators.extract import extract_features
 from mailsift.plans.landed import landed_features, landed_messages
 from mailsift.plans.messages import FEATURE_SCHEMA
+from mailsift.session import shared_dir
 from mailsift.sources import sinks
 from mailsift.sources.csv_files import (
+    choose_fields,
+    field_names,
     load_landed_table,
     parse_csv_files,
+    read_csv_text,
+    read_fields,
     read_messages_csv,
     read_table_csv,
 )
@@ -70,11 +77,11 @@ def test_landed_features_match_in_memory_extraction(spark):
     assert [tuple(r)[2:] for r in feats] == [tuple(r) for r in direct]
 
 
-def test_metadata_files_are_read_as_latin1_with_tokens_null(spark):
+def test_metadata_files_are_read_as_latin1_with_tokens_null(spark, scratch):
     header = " Sending Date,Day ,Coined.Word\r\n"
     utf8 = (header + "2024-01-02,Monday,café\r\n,NA,x\r\n").encode("utf-8")
     latin = (header + "1/2/2024,Unknown,né\r\n").encode("latin-1")
-    got = sorted(tuple(r) for r in load_landed_table(files(spark, utf8, latin, kind="metadata")).collect())
+    got = sorted(tuple(r) for r in load_landed_table(files(spark, utf8, latin, kind="metadata"), f"{scratch}/records").collect())
     assert got == [
         (1, 1, "2024-01-02", "Monday", "cafÃ©"),
         (1, 2, None, None, "x"),
@@ -173,33 +180,55 @@ def test_metadata_round_trip_reads_back_as_the_loader_sees_it(spark):
     assert sorted((tuple(r) for r in back.collect()), key=repr) == expected
 
 
-def test_header_discovery_reads_long_and_quoted_headers():
-    from mailsift.sources.csv_tasks import header_of
-
-    assert header_of(b'"a\nb",c\n1,2\n', "utf-8", prefix=4) == ["a\nb", "c"]
-    assert header_of(("x," * 50000 + "y\n1").encode(), "utf-8", prefix=16)[-1] == "y"
-    assert header_of("\ufeffA,B\nrow".encode("utf-8"), "utf-8-sig", prefix=3) == ["A", "B"]
-    assert header_of(b"", "utf-8") == []
-
-
-@pytest.mark.parametrize("prefix", [8, 1 << 20])
-def test_headers_from_prefixes_equal_headers_of_whole_files(spark, monkeypatch, prefix):
-    from mailsift.sources import csv_files
-    from mailsift.sources.csv_tasks import header_of
-
-    monkeypatch.setattr(csv_files, "HEADER_PREFIX", prefix)
-    contents = [
-        b"A,B\n1,2\n",
-        ("Col" + "x" * 40 + ",B\n1,2\n").encode("utf-8"),
-        b'"multi\nline",B\n1,2\n',
-        "\ufeffA,B\nrow,2\n".encode("utf-8"),
-        b"",
-        b"A,B\n3,4\n",
-    ]
-    got = csv_files.csv_headers(files(spark, *contents))
-    expected = []
-    for c in contents:
-        h = header_of(c, "utf-8-sig")
-        if h not in expected:
-            expected.append(h)
-    assert got == expected
+def test_files_with_other_columns_load_by_name(spark, scratch):
+    a = b" Day ,Coined.Word,To\r\nMonday,W#,\r\n\r\nFriday\r\n"
+    b = b"Extra,Day\n5,NA\n"
+    records = read_fields(files(spark, a, b, b"To\n", kind="metadata"))
+    assert field_names(records) == ["Day", "CoinedWord", "To", "Extra"]
+    table = choose_fields(records, ["Extra", "Day"])
+    assert sorted(map(tuple, table.collect())) == [(1, 1, None, "Monday"), (1, 2, None, "Friday"), (2, 1, "5", None)]
+    with pytest.raises(Exception, match="once names are normalised"):
+        read_fields(files(spark, b"A b,A_b\n1,2\n")).collect()
+    os.makedirs(f"{scratch}/t")
+    for name, data in (("a.csv", a), ("b.csv", b)):
+        with open(f"{scratch}/t/{name}", "wb") as f:
+            f.write(data)
+    assert sorted(map(tuple, read_table_csv(spark, f"{scratch}/t").collect()), key=repr) == [("Friday", None, None, None), ("Monday", "W#", None, None), (None, None, None, "5")]
+
+
+def odd_csv(seed: int) -> bytes:
+    """Random records with stray quotes, line breaks in fields, mixed line ends, and short and blank ones."""
+    dice = random.Random(seed)
+    cell = lambda: dice.choice(["plain", "", 'stray "quote', '"a" b', '"line\nbreak, ""said"""', '"two\r\n\r\nbreaks"', '"\r"', "é", '"' + "long, \n" * 40 + '"', '""', '"end"', "end"])
+    end = lambda: dice.choice(["\n", "\r\n", "\r", "\n\n"])
+    lines = ["Label,Email_Subject,label,Email_Content\n"] + [",".join(cell() for _ in range(dice.randint(1, 5))) + end() for _ in range(120)]
+    return "".join(lines).encode()
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_tasks_that_share_a_file_read_what_one_task_reads(spark, scratch, seed):
+    data = odd_csv(seed)
+    with open(f"{scratch}/one.csv", "wb") as f:
+        f.write(b"\xef\xbb\xbf" * (seed % 2) + data)
+    columns = ("Email_Subject", "Email_Content", "Label")
+    expected = sorted(tuple(r)[1:] for r in parse_csv_files(files(spark, data), columns).collect())
+    for size in ("100000", "700", "97"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        try:
+            got = read_csv_text(spark, f"{scratch}/one.csv", columns)
+            assert sorted(tuple(r)[1:] for r in got.collect()) == expected
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_results_are_replaced_only_when_complete(spark, scratch):
+    table = spark.range(3)
+    sinks.replace_tables({"a": table, "b": table}, f"{scratch}/out")
+    sinks.replace_tables({"a": spark.range(5), "b": table}, f"{scratch}/out")
+    failing = table.select(F.raise_error(F.lit("stop")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        sinks.replace_tables({"a": spark.range(9), "b": failing}, f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out/a").count() == 5 and spark.read.parquet(f"{scratch}/out/b").count() == 3
+    assert not glob.glob(f"{shared_dir(spark).removeprefix('file:')}/mailsift/staged-*")
