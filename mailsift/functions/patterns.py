@@ -44,3 +44,8 @@ DAY_FIRST_DATE = r"^(3[01]|[12][0-9]|0?[1-9])/(1[0-2]|0?[1-9])/([0-9]{4})$"
 # The mail domain: the first run of ASCII letters, digits, dots and hyphens
 # right after an '@'.
 SENDER_DOMAIN_PATTERN = r"@([A-Za-z0-9.\-]+)"
+
+# A mail address: what stands before an '@' with a domain (groups 1 and 2), back to
+# white space, a bracket, quote, comma, colon, semicolon or another '@'.
+_AROUND_ADDRESS = WS_CLASS + r'<>()\[\],;:"@'
+SENDER_ADDRESS_PATTERN = rf"(?<![^{_AROUND_ADDRESS}])([^{_AROUND_ADDRESS}]*+)@([A-Za-z0-9.\-]+)"
