@@ -155,3 +155,30 @@ def test_one_large_file(spark, scratch):
     assert (run.total_rows, run.incomplete_rows) == (2, 1)
     assert rows[7].title == "one,\ntwo" and rows[7].body == 'see "this", http://good.test/a' and rows[7].sender_domain == "shop.test"
     assert [r.row_id for r in spark.read.parquet(run.audit_path).collect()] == [8]
+
+
+def test_metadata_table_by_column_name(spark):
+    for name in ("sf0.01", "odd"):
+        header, records, keys = brute_force_metadata(dataset(name))
+        got = landed.read_table_csv(spark, dataset(name))
+        assert got.columns == ["file_id", "record_no", *landed.METADATA_COLUMNS, "other_columns"]
+        text = got.select(*[got[c].cast("string") for c in ("file_id", "record_no", "Closing_Remarks", "CoinedWord", "Recipients")])
+        at = [[h.strip() for h in header].index(h) for h in ("Closing Remarks", "Coined.Word", "Recipients")]
+        assert sorted(map(tuple, text.collect()), key=repr) == sorted(((str(f), str(n), *(r[i] for i in at)) for (f, n), r in zip(keys, records)), key=repr)
+
+
+def test_cells_of_unknown_columns_are_listed(spark, scratch):
+    from mailsift.sources.csv_files import read_fields
+
+    files = _landed(spark, b"Zeta,Day,alpha b,Recipients\n1,Monday,NA,5\n2,,x\n")
+    read_fields(files).write.parquet(f"{scratch}/records")
+    rows = landed.metadata_table(spark.read.parquet(f"{scratch}/records")).orderBy("record_no").collect()
+    assert [[tuple(o) for o in r.other_columns] for r in rows] == [[("Zeta", "1")], [("Zeta", "2"), ("alpha_b", "x")]]
+    assert [(r.Day, r.Recipients, r.Campaign) for r in rows] == [("Monday", 5, None), (None, None, None)]
+
+
+def test_long_integers_keep_every_digit(spark):
+    from mailsift.operators.infer import infer_and_cast
+
+    df = spark.createDataFrame([("12345678901234567890", "1"), ("7", "2.5")], "a string, b string")
+    assert infer_and_cast(df).collect() == [("12345678901234567890", 1.0), ("7", 2.5)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsift.plans import landed, messages, streams
@@ -133,3 +134,38 @@ def test_metadata_stream_matches_batch_on_numeric_categories(spark, scratch):
     batch = landed.clean_job(spark, folder)
     assert streamed.where("Day IS NULL OR Sending_Time IS NULL").count() == 0
     assert _same(streamed, batch)
+
+
+def test_day_counts_survive_a_restart_and_late_files(spark, scratch):
+    files = spark.read.parquet(f"{dataset('sf0.01')}/landed_files.parquet")
+    late, rest = files.where("file_id % 3 = 0"), files.where("file_id % 3 <> 0")
+    out = f"{scratch}/out"
+    for part in (rest, late, late.limit(0)):
+        part.write.mode("append").parquet(f"{scratch}/landed")
+        counts = es.run_day_counts(es.landed_stream(spark, f"{scratch}/landed"), out)
+    got = es.read_counts(spark, counts, by=("landed_on",))
+    each = landed.file_counts(files).groupBy(F.to_date("landed_at").alias("landed_on"))
+    assert _same(got, each.agg(F.count("file_id").alias("files"), F.sum("total_rows").alias("total_rows"), F.sum("incomplete_rows").alias("incomplete_rows")))
+
+
+def test_extraction_stream_keeps_the_counts_of_the_batch_job(spark, scratch):
+    folder = dataset("sf0.01")
+    out = es.stream_outputs(scratch)
+    source = f"{folder}/landed_files.parquet"
+    for _ in range(2):  # the second run finds nothing new
+        es.run_stream(es.landed_stream(spark, source), out, per_batch=es.batch_landed_features)
+    assert tuple(es.read_counts(spark, out.counts_path).first()) == tuple(landed.landed_run_summary(spark, folder).first())
+
+
+def test_a_running_metadata_stream_takes_up_new_columns(spark, scratch):
+    from datetime import datetime
+
+    from mailsift.streaming import clean_stream as cs
+
+    # Made-up metadata files: the second brings a column that the first lacks.
+    schema = "file_id long, path string, kind string, content binary, landed_at timestamp"
+    for i, data in enumerate([b"Day\nMonday\n", b"Campaign,Day\n0042,NA\n"]):
+        spark.createDataFrame([(i, "in", "metadata", data, datetime(2024, 1, 1))], schema).write.mode("append").parquet(f"{scratch}/landed")
+        cs.run_loaded_stream(cs.loaded_metadata_stream(spark, f"{scratch}/landed"), f"{scratch}/out")
+    cleaned = cs.cleaned_from_loaded(spark, f"{scratch}/out").cleaned
+    assert sorted((r.file_id, r.Day, r.Campaign) for r in cleaned.collect()) == [(0, "Monday", None), (1, "Monday", "0042")]
