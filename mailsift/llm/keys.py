@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 #: Bits of a key set, so that it takes 8 MB however many keys it has.
 SLOTS = 2**26
 
+#: Where in a key its second bit of the set is read.
+SECOND = 27
+
 #: Bytes of text that are split into words at once.
 SECTION_BYTES = 2**20
 
@@ -122,19 +125,19 @@ def totals(dealt: DataFrame, least: int = 1) -> DataFrame:
 
 
 def bucket_count(df: DataFrame, text: str) -> int:
-    """Buckets for the words of a text column: one for every 32 MB, and no fewer than the session shuffles to."""
-    size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
+    """Buckets for the words of a text column: one for every 32 MB."""
+    return (df.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BUCKET_BYTES + 1
 
 
 def key_set(keys: DataFrame) -> np.ndarray:
     """The long column ``key`` as a bit field of :data:`SLOTS` bits.
 
-    Keys may share a bit, so :func:`holds` can let others through, more of
-    them as the set fills, but never misses a member.
+    A key sets two bits, which it may share with others, so :func:`holds` can let
+    others through, more of them as the set fills, but never misses a member.
     """
-    slot = F.pmod("key", F.lit(SLOTS))
-    parts = keys.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(2**15 - 1))).alias("bits"))
+    both = F.array(F.col("key"), F.shiftrightunsigned("key", SECOND))
+    slot = F.pmod("slot", F.lit(SLOTS))
+    parts = keys.select(F.explode(both).alias("slot")).groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(2**15 - 1))).alias("bits"))
     out = np.zeros((SLOTS >> 15, 2**12), "uint8")
     for part, bits in parts.collect():  # 2,048 rows of 4 KB at most
         out[part] = np.frombuffer(bits, "uint8")
@@ -143,8 +146,15 @@ def key_set(keys: DataFrame) -> np.ndarray:
 
 def holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of some unsigned 64-bit keys may be in the set."""
-    slot = keys & np.uint64(SLOTS - 1)
-    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype("uint8")) & 1 > 0
+
+    def bit(keys: np.ndarray) -> np.ndarray:
+        slot = keys & np.uint64(SLOTS - 1)
+        return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype("uint8")) & 1 > 0
+
+    out = bit(keys)
+    likely = np.flatnonzero(out)
+    out[likely] = bit(keys[likely] >> np.uint64(SECOND))
+    return out
 
 
 def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
