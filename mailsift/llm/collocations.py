@@ -144,14 +144,16 @@ def _counted(chunks: DataFrame, sizes: list[int], least: int, buckets: int, shor
     return totals(chunks.mapInArrow(count, SENT), least).select("key", F.col("n").alias("f"))
 
 
-def _spelt(chunks: DataFrame, wanted: Broadcast) -> DataFrame:
-    """key, lang, phrase and words (their number) of the phrases whose keys may be wanted."""
+def _spelt(chunks: DataFrame, wanted: Broadcast, thinned: bool) -> DataFrame:
+    """key, lang, phrase and words (their number) of the phrases whose keys may be wanted; if ``thinned``, read from one in 16 of their places."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, "uint64")
         for block in blocks(batches, BLOCK_BYTES):
             for size, words, places, keys, chunk in _found(block, list(range(1, LONGEST + 1)), None):
                 held = np.flatnonzero(holds(wanted.value, keys))
+                if thinned:
+                    held = held[(keys[held] + places[held].astype("uint64")) * MIX >> np.uint64(60) == 0]
                 held = held[~np.isin(keys[held], seen)]
                 new, first = np.unique(keys[held], return_index=True)
                 seen = np.concatenate([seen, new]) if len(seen) < 2_000_000 else new
@@ -176,8 +178,12 @@ def frequent_phrases(chunks: DataFrame, least: int = 100) -> DataFrame:
         level = saved(_counted(chunks, sizes, least, buckets, shorter))
         found = level if found is None else found.union(level)
         shorter = spark.sparkContext.broadcast(key_set(level))
-    wanted = spark.sparkContext.broadcast(key_set(found))
-    return _spelt(chunks, wanted).join(found, "key").select("lang", F.col("phrase").cast("string").alias("phrase"), "words", "f")
+    # A frequent phrase stands in many places, so a few are read first, and all of them for what was missed.
+    spelt = saved(_spelt(chunks, spark.sparkContext.broadcast(key_set(found)), thinned=True).join(found, "key").dropDuplicates(["key"]))
+    missed = saved(found.join(spelt, "key", "left_anti"))
+    if not missed.isEmpty():
+        spelt = spelt.unionByName(_spelt(chunks, spark.sparkContext.broadcast(key_set(missed)), thinned=False).join(missed, "key"))
+    return spelt.select("lang", F.col("phrase").cast("string").alias("phrase"), "words", "f")
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:

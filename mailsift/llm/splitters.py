@@ -57,11 +57,12 @@ def shard(docs: DataFrame, shards: int, ranges: int | None = None) -> DataFrame:
     """
     spark = docs.sparkSession
     bound_arrow_batches(spark)
-    text = F.col("document.text")
-    records = docs.select(F.struct("*").alias("document")).withColumns({
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns)}  # so that no user column has a name used here
+    text = F.col(names["text"])
+    records = docs.toDF(*names.values()).withColumns({
         "bytes": record_size(text),
         "place": F.xxhash64(F.coalesce(text, F.lit(""))),
-        "tie": F.xxhash64("document.doc_id", F.lit("tie")),
+        "tie": F.xxhash64(names["doc_id"], F.lit("tie")),
     })
     keys = saved(records.select("bytes", "place", "tie"))
     total, rows, largest = keys.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count(F.lit(1)), F.max("bytes")).first()
@@ -117,5 +118,5 @@ def shard(docs: DataFrame, shards: int, ranges: int | None = None) -> DataFrame:
 
     heads = {r[0]: r[1] for r in placed(keys).groupBy("shard").agg(F.min("nth")).collect()}
     head = F.element_at(F.create_map(*(F.lit(x) for k, v in sorted(heads.items()) for x in (k, v))), F.col("shard"))
-    kept = [F.col("document")[c].alias(c) for c in docs.columns if c not in ("size", "shard", "slot")]
+    kept = [F.col(names[c]).alias(c) for c in docs.columns if c not in ("size", "shard", "slot")]
     return placed(records.withColumn("piece", piece_of(edges))).select(*kept, F.col("bytes").alias("size"), "shard", (F.col("nth") - head).alias("slot"))
