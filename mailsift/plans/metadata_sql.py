@@ -177,6 +177,7 @@ def _inferred(c: str) -> str:
     return (
         f"CASE WHEN count({col}) = 0 THEN 'string' "
         f"WHEN bool_and({col} IS NULL OR (regexp_matches({col}, '{integer}') AND try_cast({col} AS BIGINT) IS NOT NULL)) THEN 'bigint' "
+        f"WHEN bool_and({col} IS NULL OR regexp_matches({col}, '{integer}')) THEN 'string' "
         f"WHEN bool_and({col} IS NULL OR (regexp_matches({col}, '{number}') AND try_cast({col} AS DOUBLE) IS NOT NULL)) THEN 'double' "
         f"WHEN bool_and({col} IS NULL OR {col} IN {bools}) THEN 'boolean' ELSE 'string' END"
     )
