@@ -48,3 +48,11 @@ def bound_arrow_batches(spark: SparkSession, size: str = "16m") -> None:
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(key, None) in (None, "-1", str(2**63 - 1), str(2**31 - 1)):
         spark.conf.set(key, size)
+
+
+def with_fields(df: DataFrame, made: Column, fields: list[str]) -> DataFrame:
+    """Add the fields of a struct column as columns, whatever names the table has; equal names are replaced."""
+    name = "made"
+    while name in {c.lower() for c in df.columns}:
+        name += "_"
+    return df.withColumn(name, made).withColumns({f: F.col(name)[f] for f in fields}).drop(name)
