@@ -4,7 +4,8 @@ Every stretch of a text, over line ends and within longer lines, is compared
 with licence templates by the Dice coefficient of their sets of word pairs. The
 best stretch begins with a pair of the template, so only those are starts. A
 similar stretch holds most of a template's pairs, so texts that lack them fall
-out before any stretch is compared.
+out before any stretch is compared. Of the licences that one stretch resembles,
+only the closest counts.
 """
 
 from __future__ import annotations
@@ -26,19 +27,36 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
+#: GNU licences: what stands before "General Public License", and the version.
+GNU = {"GPL-1.0": ("", "1"), "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.0": ("Library ", "2"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3")}
+
+#: Creative Commons licences by their short and long names, each in these versions.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+TEMPLATES += [(f"Apache-{v}", text.replace("2.0", v)) for v in ("1.0", "1.1") for name, text in TEMPLATES if name == "Apache-2.0"]
+TEMPLATES += [
+    (name, text)
+    for name, (kind, v) in GNU.items()
+    for text in (
+        f"This work is licensed under the GNU {kind}General Public License, version {v}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published by the Free Software Foundation, either version {v} of the License, or (at your option) any later version.",
+    )
+]
+TEMPLATES += [
+    (f"CC-{code}-{v}", text)
+    for code, terms in CREATIVE_COMMONS.items()
+    for v, scope in CREATIVE_COMMONS_VERSIONS.items()
+    for text in (f"Licensed under CC {code} {v}.", f"This work is licensed under a Creative Commons {terms} {v} {scope} License.")
+]
+
 #: Conditions and disclaimers that full licence texts share.
 _MIT_REST = "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
 _ISC_REST = "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
@@ -75,22 +93,42 @@ def _marks(pairs: set[str], share: float) -> set[str]:
     return marks
 
 
+def _closest(found: Column) -> Column:
+    """Of stretches that overlap, in the order of their places, the one with most pairs in common and fewest besides."""
+    shape = "struct<at:int,end:int,gain:double,name:string,dice:double>"
+    none = F.struct(F.array().cast(f"array<{shape}>").alias("kept"), F.lit(None).cast(shape).alias("held"))
+    with_held = lambda s: F.when(s["held"].isNull(), s["kept"]).otherwise(F.concat(s["kept"], F.array(s["held"])))
+
+    def add(s: Column, x: Column) -> Column:
+        apart = F.coalesce(x["at"] >= s["held"]["end"], F.lit(True))
+        return F.struct(F.when(apart, with_held(s)).otherwise(s["kept"]).alias("kept"), F.when(apart | (x["gain"] >= s["held"]["gain"]), x).otherwise(s["held"]).alias("held"))
+
+    return F.aggregate(F.array_sort(found), none, add, with_held)
+
+
 def licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """Add ``licence`` (the most similar one), ``similarity`` and ``licences`` (all found, sorted).
 
-    A template counts from a Dice coefficient of ``least``. Ties go to the
-    licence whose name comes last. Texts without a notice, and null texts, have
-    null, null and an empty list.
+    A template counts from a Dice coefficient of ``least``, unless another
+    licence fits the same stretch better. Ties go to the licence whose name
+    comes last. Texts without a notice, null and empty texts have null, null
+    and an empty list. Texts of any length are read whole; repeated notices
+    count once. Columns of these three names are replaced, all others stay.
     """
     known = [(name, pairs) for name, text in templates if (pairs := _pairs(text))]
     # A Dice coefficient of t needs this share of the template's pairs, and at most 1 / share times as many in the stretch.
     share = least / (2 - least)
-    table = F.array(*(F.struct(F.lit(n).alias("name"), F.lit(int(len(p) / share) + 1).alias("span"), F.array(*map(F.lit, sorted(set(p)))).alias("pairs")) for n, p in known))
-    every = F.array(*map(F.lit, sorted({x for _, p in known for x in p})))
+    table = F.array(*(F.struct(F.lit(n).alias("name"), F.lit(int(len(p) / share) + 1).alias("span"), F.split(F.lit("|".join(sorted(set(p)))), "[|]").alias("pairs")) for n, p in known))
+    every = F.split(F.lit("|".join(sorted({x for _, p in known for x in p}))), "[|]")
     marks = "|".join(sorted({m for _, p in known for m in _marks(set(p), share)}))
 
     def stretches(t: Column) -> Column:
-        """The greatest Dice coefficient of the stretches from each pair of the template on."""
+        """The stretches that are alike enough, one at most from each pair of the template on.
+
+        A stretch is taken to be as long as the template. With ``n`` pairs in
+        each and a coefficient of ``d``, the pairs in common less those that
+        either has alone are ``n * (3 * d - 2)``.
+        """
 
         def longer(s: Column, x: Column, start: Column) -> Column:
             new = F.when(x["last"] < start, 1).otherwise(0)  # a pair counts once in a stretch
@@ -99,7 +137,9 @@ def licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, leas
 
         none = F.struct(F.lit(0).alias("size"), F.lit(0).alias("shared"), F.lit(0.0).alias("dice"))
         starts = F.filter(t["steps"], lambda x: x["known"] == 1)
-        return F.array_max(F.transform(starts, lambda a: F.aggregate(F.slice(t["steps"], a["at"] + 1, t["span"]), none, lambda s, x: longer(s, x, a["at"]), lambda s: s["dice"])))
+        best = lambda a: F.aggregate(F.slice(t["steps"], a["at"] + 1, t["span"]), none, lambda s, x: longer(s, x, a["at"]), lambda s: s["dice"])
+        alike = F.filter(F.transform(starts, lambda a: F.struct(a["at"].alias("at"), best(a).alias("dice"))), lambda a: a["dice"] >= least)
+        return F.transform(alike, lambda a: F.struct(a["at"].alias("at"), (a["at"] + t["size"]).alias("end"), (t["size"] * (3 * a["dice"] - 2)).alias("gain"), t["name"].alias("name"), a["dice"].alias("dice")))
 
     text = F.lower("document.text")
     before = lambda k: F.get(F.col("ordered"), k - 1)
@@ -114,8 +154,9 @@ def licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, leas
         .withColumn("ordered", F.when(F.size("near") > 0, F.array_sort(F.transform("pairs", lambda p, i: F.struct(p.alias("pair"), i.alias("at"))))))
         .withColumn("placed", F.array_sort(F.transform("ordered", lambda x, k: F.struct(x["at"].alias("at"), last(x, k).alias("last"), x["pair"].alias("pair")))))
         .withColumn("compared", F.when(F.size("near") > 0, F.transform("near", lambda t: F.struct(t["name"].alias("name"), t["span"].alias("span"), F.size(t["pairs"]).alias("size"), steps(t).alias("steps")))))
-        .withColumn("alike", F.transform("compared", lambda t: F.struct(stretches(t).alias("dice"), t["name"].alias("name"))))
-        .select("document", F.coalesce(F.filter("alike", lambda x: x["dice"] >= least), F.array().cast("array<struct<dice:double,name:string>>")).alias("alike"))
+        .withColumn("stretches", F.flatten(F.transform("compared", stretches)))
+        .withColumn("alike", F.transform(_closest(F.col("stretches")), lambda x: F.struct(x["dice"].alias("dice"), x["name"].alias("name"))))
+        .select("document", F.coalesce("alike", F.array().cast("array<struct<dice:double,name:string>>")).alias("alike"))
     )
     best = F.array_max("alike")
     return fence(found).select(
