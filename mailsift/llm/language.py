@@ -17,7 +17,7 @@ import pandas as pd
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
-from mailsift.llm.common import bound_arrow_batches
+from mailsift.llm.common import bound_arrow_batches, with_fields
 from mailsift.llm.folds import held_out, training_sample
 
 #: Rows of the table of feature weights.
@@ -211,11 +211,12 @@ def _fit(texts: list[str], labels: list[str], lexicon: dict[str, set[str]], step
     return model
 
 
-def learn(docs: DataFrame, each: int = 150) -> Model | None:
+def learn(docs: DataFrame, each: int = 150, longest: int = 50_000) -> Model | None:
     """A model of the languages that ``lang`` names, from documents that aren't held out.
 
     Lexicons are counted over all of them; weights and transitions are fitted
-    on about ``each`` documents of every language. None without any label.
+    on about ``each`` documents of every language, of which long ones give a
+    stretch of ``longest`` characters from anywhere. None without any label.
     """
     labelled = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = labelled.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''").groupBy("lang", "word").count()
@@ -225,38 +226,62 @@ def learn(docs: DataFrame, each: int = 150) -> Model | None:
     for lang, word, _ in counts.where((F.col("count") >= least) & (F.col("count") > 2)).collect():
         if word.lower().isalpha():
             lexicon.setdefault(word, set()).add(lang)
-    rows = [r for r in training_sample(labelled, "lang", each).select("text", "lang").collect() if any(map(str.isalpha, r[0]))]
+    spare = F.greatest(F.length("text") - longest, F.lit(0))
+    stretch = F.substring("text", (F.pmod(F.xxhash64("doc_id", F.lit("stretch")), spare + 1) + 1).cast("int"), F.lit(longest))
+    rows = [r for r in training_sample(labelled, "lang", each).select(stretch, "lang").collect() if any(map(str.isalpha, r[0]))]
     return _fit([r[0] for r in rows], [r[1] for r in rows], lexicon) if rows else None
 
 
+def _parts(text: str) -> Iterator[str]:
+    """A text in parts of at most ``CHUNK`` characters, cut at spaces where there are any."""
+    at = 0
+    while len(text) - at > CHUNK:
+        end = text.rfind(" ", at, at + CHUNK) + 1 or at + CHUNK
+        yield text[at:end]
+        at = end
+    yield text[at:]
+
+
 def predict(docs: DataFrame, model: Model | None) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the mean probability of that language over the words.
 
     A text that is null or has no letter gets ``und`` and 0; so does every
-    text without a model.
+    text without a model. Very long texts are labelled whole, in parts of half
+    a million characters that don't see each other's words. Columns of these
+    two names are replaced, all others stay.
     """
     bound_arrow_batches(docs.sparkSession)
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = held.value
         for texts in batches:
-            texts = [t or "" for t in texts]
             best, score = np.full(len(texts), "und", object), np.zeros(len(texts))
-            ends = np.cumsum([len(t) for t in texts])
-            cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK)) + 1), len(texts)]
-            for a, b in zip(cuts, cuts[1:]):
-                if held.value is None or a == b:
-                    continue
-                words = Words.of(texts[a:b])
-                if not len(words.first):
-                    continue
-                chance = marginals(held.value.scores(words), held.value.transitions, words.doc)
-                first = np.flatnonzero(np.diff(words.doc, prepend=-1))
-                mean = np.add.reduceat(chance, first, axis=0) / np.diff(first, append=len(chance))[:, None]
-                at = a + words.doc[first]
-                best[at] = np.array(held.value.labels, object)[mean.argmax(axis=1)]
-                score[at] = np.minimum(mean.max(axis=1), 1.0)
+            if model is not None and len(texts):
+                total, n = _summed(texts.tolist(), model)
+                said = n > 0
+                mean = total[said] / n[said, None]
+                best[said] = np.array(model.labels, object)[mean.argmax(axis=1)]
+                score[said] = np.minimum(mean.max(axis=1), 1.0)
             yield pd.DataFrame({"lang_pred": best, "score": score})
 
-    return docs.withColumn("found", judge("text")).withColumns({"lang_pred": F.col("found.lang_pred"), "score": F.col("found.score")}).drop("found")
+    return with_fields(docs, judge("text"), ["lang_pred", "score"])
+
+
+def _summed(texts: list[str | None], model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the words' probabilities, and the number of words, of each text."""
+    parts = [(i, part) for i, text in enumerate(texts) for part in _parts(text or "")]
+    owner = np.array([i for i, _ in parts])
+    total, n = np.zeros((len(texts), len(model.labels))), np.zeros(len(texts), "int64")
+    ends = np.cumsum([len(part) for _, part in parts])
+    cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK)) + 1), len(parts)]
+    for a, b in zip(cuts, cuts[1:]):
+        words = Words.of([part for _, part in parts[a:b]])
+        if len(words.first):
+            chance = marginals(model.scores(words), model.transitions, words.doc)
+            first = np.flatnonzero(np.diff(words.doc, prepend=-1))
+            at = owner[a + words.doc[first]]
+            np.add.at(total, at, np.add.reduceat(chance, first, axis=0))
+            np.add.at(n, at, np.diff(first, append=len(chance)))
+    return total, n
