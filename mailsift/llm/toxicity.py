@@ -25,7 +25,7 @@ from mailsift.llm.common import bound_arrow_batches, saved
 from mailsift.llm.folds import held_out, training_sample
 
 #: Letters that a character may stand for, besides itself.
-DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
+DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou"}
 
 #: Log probability of a disguise, of a dropped separator, of a letter that was repeated, and of a word's end within spaced letters.
 DISGUISED, DROPPED, REPEATED, SPLIT = -0.7, -0.3, -0.5, -1.0
@@ -37,21 +37,27 @@ ORDER = 4
 PLAIN = re.compile(r"[a-z]{3,}")
 
 #: Letters set apart by spaces.
-SPACED = re.compile(r"\s((?:[a-z0-9@$!|+(] ){3,}[a-z0-9@$!|+(])(?!\S)")
+SPACED = re.compile(r"\s((?:[a-z0-9@$!|+(*] ){2,}[a-z0-9@$!|+(*])(?!\S)")
 
 #: Letters set apart by dots or the like, or else a run of letters and what may stand for them.
-RUN = re.compile(r"(?<![a-z0-9])[a-z0-9@$!](?:[.\-_*][a-z0-9@$!]){3,}(?![a-z0-9])|[a-z0-9@$!|+(]+")
+RUN = re.compile(r"(?<![a-z0-9])[a-z0-9@$!](?:[.\-_*/][a-z0-9@$!]){2,}(?![a-z0-9])|[a-z0-9@$!|+(*]+")
+
+#: Single letters with one space, dot or the like between them.
+APART = re.compile(r".(?:[ .\-_*/].){2,}")
 
 #: What makes a run suspect: a letter next to a digit or sign, a letter three times in a row, or letters set apart.
-SUSPECT = re.compile(r"([a-z])(?:\1\1|[0-9@$!|+(])|[0-9@$!|+(][a-z]|[.\-_*][a-z0-9@$!][.\-_*]")
+SUSPECT = re.compile(r"([a-z])(?:\1\1|[0-9@$!|+(]|\*+[a-z])|[0-9@$!|+(][a-z]|[.\-_*/][a-z0-9@$!][.\-_*/]")
+
+#: A word with a letter twice in a row.
+DOUBLED = re.compile(r"[a-z]*?([a-z])\1[a-z]*")
 
 #: Signs that may stand for letters or just stand beside a word.
-SIGNS = "@$!|+("
+SIGNS = "@$!|+(*"
 
-#: Accents and other marks that follow their letter in decomposed text.
-MARKS = re.compile("[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]+")
+#: Accents and other marks that follow their letter in decomposed text, and characters of no width.
+MARKS = re.compile("[\u00ad\u200b-\u200f\u2060\ufeff\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]+")
 
-#: Stands for the rest of a character's run of three or more: one more letter or none.
+#: Stands for the rest of a character's run: one more letter or none.
 ECHO = "="
 
 
@@ -88,9 +94,8 @@ class CharacterModel:
 
 def restore(stretch: str, model: CharacterModel) -> str:
     """The likeliest plain words behind a disguised stretch."""
-    spaced = " " in stretch or re.search(r"[.\-_*]", stretch) is not None
-    chars = re.sub(r"[ .\-_*]", "", stretch)
-    chars = re.sub(r"(.)\1{2,}", r"\1" + ECHO, chars)
+    spaced = APART.fullmatch(stretch) is not None
+    chars = re.sub(r"(.)\1+", r"\1" + ECHO, stretch[::2] if spaced else stretch)
     return _decode(chars, model, spaced)
 
 
@@ -127,7 +132,7 @@ def _decode(chars: str, model: CharacterModel, spaced: bool) -> str:
 
 
 def with_stems(words: set[str], heads: set[str] | None = None) -> set[str]:
-    """Words, and the beginnings that at least two of them and one in a hundred share, marked by a star.
+    """Words, and the beginnings that at least two of them share, marked by a star.
 
     Insults inflect and compound; their stem shows where the single forms are
     too rare. Given ``heads``, only stems that begin with one of these four
@@ -135,8 +140,7 @@ def with_stems(words: set[str], heads: set[str] | None = None) -> set[str]:
     """
     inflected = words if heads is None else [w for w in words if w[:4] in heads]
     stems = Counter(w[:n] for w in inflected for n in range(4, min(8, len(w))))
-    least = max(2, len(words) / 100)
-    return words | {f"{stem}*" for stem, n in stems.items() if n >= least}
+    return words | {f"{stem}*" for stem, n in stems.items() if n > 1}
 
 
 def suspects(text: str) -> set[str]:
@@ -168,7 +172,7 @@ class Reader(dict):
 
     def __missing__(self, written: str) -> list[str]:
         runs = {form for run in RUN.findall(written) for form in (run, run.lstrip(SIGNS), run.rstrip(SIGNS), run.strip(SIGNS))}
-        found = [w for run in sorted(runs) if SUSPECT.search(run) for w in restore(run, self.model).split()]
+        found = [w for run in sorted(runs) if SUSPECT.search(run) or DOUBLED.search(run) for w in restore(run, self.model).split()]
         if len(written) <= self.LONGEST:
             if len(self) >= self.KEEP:
                 self.clear()
@@ -178,7 +182,7 @@ class Reader(dict):
     def words(self, text: str | None) -> set[str]:
         text = plain(text)
         found = set(PLAIN.findall(text))
-        for written in suspects(text):
+        for written in suspects(text).union(m.group() for m in DOUBLED.finditer(" ".join(found))):
             found.update(self[written])
         for stretch in set(SPACED.findall(f" {text}")):
             found.update(restore(stretch, self.model).split())

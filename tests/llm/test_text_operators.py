@@ -176,20 +176,30 @@ def test_repeated_passages_match_brute_force(docs, none):
 
 def test_piece_counts_match_greedy_search():
     dice = random.Random(9)
-    pieces = lambda: {"".join(dice.choices("ab", k=dice.randint(1, 5))) for _ in range(12)}
-    for _ in range(30):
-        starts, inner = pieces(), pieces()
-        counter = wordpiece.PieceCounter(starts, inner)
+    for _ in range(60):
+        pieces = {"".join(dice.choices("▁abü", k=dice.randint(1, 5))) for _ in range(16)}
+        counter = wordpiece.PieceCounter(pieces)
         for _ in range(60):
-            word = "".join(dice.choices("ab", k=dice.randint(1, 12)))
+            token = dice.choice(["", " "]) + "".join(dice.choices("abüc", k=dice.randint(1, 12)))
+            word = token.replace(" ", "▁")
             at = n = 0
             while at < len(word):
-                end = next((e for e in range(len(word), at, -1) if word[at:e] in (inner if at else starts)), None)
-                if end is None:
-                    n = 1
-                    break
-                at, n = end, n + 1
-            assert counter[word] == n, (starts, inner, word)
+                end = next((e for e in range(len(word), at, -1) if word[at:e] in pieces), None)
+                n += 1 if end else len(word[at].encode())
+                at = end or at + 1
+            assert counter[token] == n, (pieces, token)
+
+
+def test_token_counts_of_odd_rows(spark, none):
+    chinese = "今天天气很好我们去公园散步吧"
+    texts = [None, "", " \n", "the river", "the river", f"{chinese}。", "x" * 100_000, "the " * 50_000, "the, (river)"]
+    df = spark.createDataFrame([(i, t, "mine") for i, t in enumerate(texts)], "doc_id long, text string, made string")
+    rows = wordpiece.token_counts(df).orderBy("doc_id").collect()
+    assert {r.made for r in rows} == {"mine"}
+    assert [r.n_words for r in rows] == [0, 0, 0, 2, 2, len(chinese) + 1, 1, 50_000, 5]
+    tokens = [r.n_tokens for r in rows]
+    assert tokens[:5] == [0, 0, 0, 2, 2] and tokens[5] > len(chinese) and 10_000 < tokens[6] <= 100_001 and tokens[7] == 50_000
+    assert wordpiece.token_counts(none).count() == 0
 
 
 def test_licence_notices(spark, none):
@@ -214,6 +224,43 @@ def test_licence_notices_over_several_lines_and_within_one(spark):
     assert [r.licence for r in licences.licences(df).orderBy("doc_id").collect()] == [name for name, _ in cases]
 
 
+def test_each_licence_and_version_is_told_from_its_kin(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    cases = [
+        ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+        ("CC-BY-SA-3.0", "Text licensed under CC BY-SA 3.0."),
+        ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+        ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+        ("Apache-1.1", "Licensed under the Apache License, Version 1.1 (the \"License\"); you may not use this file except in compliance with the License."),
+        ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
+        ("LGPL-2.1", gnu.format("library", "Lesser", "2.1")),
+        ("AGPL-3.0", gnu.format("program", "Affero", "3")),
+        ("GPL-2.0", gnu.format("program", "", "2")),
+        ("GPL-3.0", gnu.format("program", "", "3")),
+    ]
+    df = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id long, text string")
+    assert [r["licences"] for r in licences.licences(df).orderBy("doc_id").collect()] == [[name] for name, _ in cases]
+
+
+def test_similarity_matches_every_stretch_compared(spark):
+    dice = random.Random(8)
+    said = lambda n: " ".join(dice.choices("oak elm fir ash yew".split(), k=n))
+    pairs = lambda text: [tuple(p) for p in zip(text.split(), text.split()[1:])]
+    for _ in range(4):
+        template = said(9)
+        texts = [" ".join([said(dice.randint(0, 9)), *(w for w in template.split() if dice.random() < 0.9), said(5)]) for _ in range(40)]
+        known = set(pairs(template))
+        best = []
+        for text in texts:
+            steps = pairs(text)
+            stretches = [set(steps[i:j]) for i in range(len(steps)) for j in range(i + 1, min(len(steps), i + 2 * len(template.split())) + 1)]
+            best.append(max(2 * len(s & known) / (len(s) + len(known)) for s in stretches))
+        got = licences.licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), [("X", template)]).orderBy("doc_id").collect()
+        for r, most in zip(got, best):
+            assert (r.similarity is not None) == (most >= 0.8)
+            assert r.similarity is None or 0.8 <= r.similarity <= most + 1e-9
+
+
 # Insults, plain and disguised, are made up for the test.
 def test_disguised_words_are_restored_and_scored(spark, none):
     dice = random.Random(2)
@@ -239,6 +286,47 @@ def test_words_disguised_up_to_their_end_are_restored():
         assert word in reader.words(f"you {written} there"), written
 
 
+# Insults are made up for the test.
+def test_doubled_and_separated_letters_are_restored():
+    reader = toxicity.Reader(character_model("you are an idiot and a fool full of shit what an ass he is"))
+    forms = {"idioot": "idiot", "iddiot": "idiot", "a s s": "ass", "a.s.s": "ass", "i/d/i/o/t": "idiot", "i\u200bd\u200biot": "idiot", "id*ot": "idiot", "i*d*i*o*t": "idiot", "sshit": "shit"}
+    for written, word in forms.items():
+        assert word in reader.words(f"you {written} there"), written
+
+
+def test_decoding_finds_the_likeliest_reading():
+    from itertools import product
+    from math import isclose
+
+    model = character_model("the cat sat on a mat and ate the tart that the cat had")
+    letters = lambda char: [(c, toxicity.DISGUISED) for c in toxicity.DISGUISES.get(char, "")] + ([(char, 0.0)] if char.isalpha() else [])
+
+    def likelihood(word: str) -> float:
+        codes = [0, 0, 0, *(ord(c) - 96 for c in word), 0]
+        return float(sum(model.log[tuple(codes[i : i + 4])] for i in range(len(codes) - 3)))
+
+    for written in ("c4t", "7h3", "m@t", "t4r7", "tthat", "maat", "h*d", "a73", "1l1"):
+        options = []
+        for i, char in enumerate(written):
+            echo = i > 0 and written[i - 1] == char
+            options.append(letters(char) + ([("", toxicity.REPEATED)] if echo else []))
+        readings = {}
+        for path in product(*options):
+            word = "".join(c for c, _ in path)
+            readings[word] = max(readings.get(word, -1e9), sum(cost for _, cost in path) + likelihood(word))
+        assert isclose(readings[toxicity.restore(written, model)], max(readings.values()), rel_tol=1e-5), written
+
+
+# Insults are made up for the test.
+def test_inflected_insults_count_in_long_texts():
+    dice = random.Random(12)
+    prose = [" ".join("".join(dice.choices("abcdefghij", k=6)) for _ in range(n)) for n in (30, 10_000)]
+    reader = toxicity.Reader(character_model("the river"), {"idio"})
+    scorer = toxicity.Scorer({"idiot*": 6.0}, -3.0)
+    for text in prose:
+        assert scorer.score(reader.words(f"{text} idiotic idiots")) > 0.5 > scorer.score(reader.words(text))
+
+
 # Insults are made up for the test.
 def test_words_anywhere_in_a_long_spaced_text_are_restored():
     model = character_model("we went along the river and you idiot fell in")
@@ -272,6 +360,19 @@ def test_languages_of_mixed_text(spark, docs, none):
     assert {r.lang_pred for r in language.predict(docs.limit(3), language.learn(none)).collect()} == {"und"}
 
 
+def test_long_texts_are_labelled_in_parts(spark, monkeypatch):
+    df = spark.createDataFrame([(i, ("the other thing " if i % 2 else "nicht schon wieder ") * 20, "en" if i % 2 else "de", "mine") for i in range(60)], "doc_id long, text string, lang string, made string")
+    model = language.learn(df, longest=100)
+    texts = ["the other thing " * 500, "x" * 3000, None, "nicht " * 400 + "thing " * 1000]
+    whole, n = language._summed(texts, model)
+    monkeypatch.setattr(language, "CHUNK", 700)
+    assert all(len(p) <= 700 for t in texts for p in language._parts(t or ""))
+    parts, m = language._summed(texts, model)
+    assert n.tolist() == [1500, 1, 0, 1400] and m.tolist() == [1500, 5, 0, 1400]  # a word without end is cut
+    assert abs(whole[[0, 3]] - parts[[0, 3]]).max() < 3
+    assert {r.made for r in language.predict(df, model).collect()} == {"mine"}
+
+
 def test_forward_backward_is_exact():
     import numpy as np
 
