@@ -13,7 +13,7 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,7 +49,7 @@ APART = re.compile(r".(?:[ .\-_*/].){2,}")
 SUSPECT = re.compile(r"([a-z])(?:\1\1|[0-9@$!|+(]|\*+[a-z])|[0-9@$!|+(][a-z]|[.\-_*/][a-z0-9@$!][.\-_*/]")
 
 #: A word with a letter twice in a row.
-DOUBLED = re.compile(r"[a-z]*?([a-z])\1[a-z]*")
+DOUBLED = re.compile(r"\b[a-z]*?([a-z])\1[a-z]*")
 
 #: Signs that may stand for letters or just stand beside a word.
 SIGNS = "@$!|+(*"
@@ -160,18 +160,32 @@ def suspects(text: str) -> set[str]:
 class Reader(dict):
     """Reads the plain words and stems of texts, disguised ones restored.
 
+    Given the ``weighted`` words and stems, it looks for no other stems and
+    leaves out words of plain letters that can't be one of them, whichever of
+    their repeated letters are dropped.
+
     Works as a mapping from a disguised word to what it says, and remembers
     those of up to ``LONGEST`` characters.
     """
 
     KEEP, LONGEST = 200_000, 100
 
-    def __init__(self, model: CharacterModel, heads: set[str] | None = None) -> None:
+    def __init__(self, model: CharacterModel, weighted: Iterable[str] | None = None) -> None:
         super().__init__()
-        self.model, self.heads = model, heads
+        self.model = model
+        self.heads = None if weighted is None else {w[:4] for w in weighted if w[-1] == "*"}
+        self.cores = None if weighted is None else {self._core(w) for w in weighted}
+
+    @staticmethod
+    def _core(word: str) -> str:
+        """The first two letters of a word without repetition."""
+        return re.sub(r"(.)\1+", r"\1", word)[:2]
 
     def __missing__(self, written: str) -> list[str]:
-        runs = {form for run in RUN.findall(written) for form in (run, run.lstrip(SIGNS), run.rstrip(SIGNS), run.strip(SIGNS))}
+        if self.cores is not None and written.isascii() and written.isalpha() and self._core(written) not in self.cores:
+            runs = set()
+        else:
+            runs = {form for run in RUN.findall(written) for form in (run, run.lstrip(SIGNS), run.rstrip(SIGNS), run.strip(SIGNS))}
         found = [w for run in sorted(runs) if SUSPECT.search(run) or DOUBLED.search(run) for w in restore(run, self.model).split()]
         if len(written) <= self.LONGEST:
             if len(self) >= self.KEEP:
@@ -295,7 +309,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model, scorer = held.value
-        reader = Reader(model, {w[:4] for w in scorer.weights if w[-1] == "*"})
+        reader = Reader(model, scorer.weights)
         for texts in batches:
             yield pd.Series([scorer.score(reader.words(t)) for t in texts], dtype="float64")
 

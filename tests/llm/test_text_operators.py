@@ -290,8 +290,10 @@ def test_words_disguised_up_to_their_end_are_restored():
 def test_doubled_and_separated_letters_are_restored():
     reader = toxicity.Reader(character_model("you are an idiot and a fool full of shit what an ass he is"))
     forms = {"idioot": "idiot", "iddiot": "idiot", "a s s": "ass", "a.s.s": "ass", "i/d/i/o/t": "idiot", "i\u200bd\u200biot": "idiot", "id*ot": "idiot", "i*d*i*o*t": "idiot", "sshit": "shit"}
+    knowing = toxicity.Reader(reader.model, {"idiot", "ass", "shit"})
     for written, word in forms.items():
         assert word in reader.words(f"you {written} there"), written
+        assert word in knowing.words(f"you {written} there"), written
 
 
 def test_decoding_finds_the_likeliest_reading():
@@ -321,7 +323,7 @@ def test_decoding_finds_the_likeliest_reading():
 def test_inflected_insults_count_in_long_texts():
     dice = random.Random(12)
     prose = [" ".join("".join(dice.choices("abcdefghij", k=6)) for _ in range(n)) for n in (30, 10_000)]
-    reader = toxicity.Reader(character_model("the river"), {"idio"})
+    reader = toxicity.Reader(character_model("the river"), {"idiot*"})
     scorer = toxicity.Scorer({"idiot*": 6.0}, -3.0)
     for text in prose:
         assert scorer.score(reader.words(f"{text} idiotic idiots")) > 0.5 > scorer.score(reader.words(text))
