@@ -25,7 +25,10 @@ FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 #: Benchmark text broadcast at once; a larger benchmark is scanned for in several passes.
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
+
+#: Ids that one row holds of the items with equal text, about.
+NAMES = 10_000
 
 
 def fold(text: str | None) -> list[bytes]:
@@ -34,27 +37,34 @@ def fold(text: str | None) -> list[bytes]:
 
 
 class WindowSet:
-    """Windows of benchmark items by length, with the items each one occurs in.
+    """Windows of benchmark items by length, and the items each one occurs in.
 
     A window is ``size`` consecutive words of an item, or the whole item if it
-    has fewer. Words are numbered, so a window is an array of numbers; a
-    64-bit hash finds candidates and the numbers themselves decide.
+    has fewer. Words are numbered and the numbers of all items stand in one
+    array. Each length has the 64-bit hashes of its windows in order, with
+    their places in that array: hashes find candidates, the numbers decide.
     """
 
-    def __init__(self, items: list[tuple[str | None, str | None]], size: int) -> None:
+    def __init__(self, items: list[tuple[str | None, list[str]]], size: int) -> None:
+        self.names = [names for _, names in items]
         self.vocabulary: dict[bytes, int] = {}
-        self.items: dict[int, dict[bytes, set[str]]] = {}
-        for item, text in items:
-            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in fold(text)], "int32")
-            if length := min(size, len(ids)):
-                of_length = self.items.setdefault(length, {})
-                for i in range(len(ids) - length + 1):
-                    of_length.setdefault(ids[i : i + length].tobytes(), set()).update([item] if item is not None else [])
         self.factors = np.random.default_rng(7).integers(1, 2**63, size, "uint64") * np.uint64(2) + np.uint64(1)
-        self.hashes = {n: np.unique(self._hash(np.frombuffer(b"".join(found), "int32").reshape(-1, n))) for n, found in self.items.items()}
-
-    def _hash(self, windows: np.ndarray) -> np.ndarray:
-        return (windows.astype("uint64") * self.factors[: windows.shape[1]]).sum(axis=1, dtype="uint64")
+        numbered = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in fold(text)], "int32") for text, _ in items]
+        self.words = np.concatenate([np.zeros(0, "int32"), *numbered])
+        counts = np.array([len(n) for n in numbered], "int64")
+        self.ends = np.cumsum(counts)
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length in np.unique(np.minimum(counts[counts > 0], size)).tolist():
+            last = len(self.words) - length + 1
+            starts = np.zeros(last, bool)
+            for i in np.flatnonzero(np.minimum(counts, size) == length):
+                starts[self.ends[i] - counts[i] : self.ends[i] - length + 1] = True
+            hashes = np.zeros(last, "uint64")
+            for j in range(length):
+                hashes += self.words[j : last + j].astype("uint64") * self.factors[j]
+            places = np.flatnonzero(starts).astype("int32")
+            order = np.argsort(hashes[places], kind="stable")
+            self.windows[length] = hashes[places][order], places[order]
 
     def scan(self, text: str | None) -> tuple[np.ndarray, set[str]]:
         """Which words of a text lie in a benchmark window, and the items found."""
@@ -62,20 +72,39 @@ class WindowSet:
         ids = np.fromiter(map(self.vocabulary.get, tokens, repeat(0)), "int32", len(tokens))
         unknown = np.concatenate([[0], np.cumsum(ids == 0)])
         edges, found = np.zeros(len(ids) + 1, "int64"), set()
-        for length, hashes in self.hashes.items():
+        for length, (hashes, places) in self.windows.items():
             if len(ids) < length:
                 continue
             starts = np.flatnonzero(unknown[length:] == unknown[:-length])
             if not len(starts):
                 continue
-            windows = np.lib.stride_tricks.sliding_window_view(ids, length)
+            windows, held = np.lib.stride_tricks.sliding_window_view(ids, length), {}
             for part in np.array_split(starts, len(starts) // 65536 + 1):
-                for at in part[np.isin(self._hash(windows[part]), hashes)]:
-                    if (items := self.items[length].get(windows[at].tobytes())) is not None:
-                        found |= items
+                codes = (windows[part].astype("uint64") * self.factors[:length]).sum(axis=1, dtype="uint64")
+                low = np.searchsorted(hashes, codes)
+                for k in np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == codes):
+                    at = part[k]
+                    key = windows[at].tobytes()
+                    if key not in held:
+                        same = places[low[k] : np.searchsorted(hashes, codes[k], side="right")]
+                        known = np.lib.stride_tricks.sliding_window_view(self.words, length)
+                        same = same[(known[same] == windows[at]).all(axis=1)]
+                        held[key] = len(same) > 0
+                        found.update(np.searchsorted(self.ends, same, side="right").tolist())
+                    if held[key]:
                         edges[at] += 1
                         edges[at + length] -= 1
-        return np.cumsum(edges[:-1]) > 0, found
+        return np.cumsum(edges[:-1]) > 0, {name for i in found for name in self.names[i]}
+
+
+def merged(benchmark: DataFrame) -> DataFrame:
+    """``text`` and ``names``: each item text once, with the ids of its items.
+
+    A text of very many items has several rows, of about ``NAMES`` ids each.
+    """
+    spread = benchmark.count() // NAMES + 1
+    group = F.pmod(F.xxhash64("item_id"), F.lit(spread))
+    return benchmark.groupBy("text", group.alias("part")).agg(F.collect_set(F.col("item_id").cast("string")).alias("names")).select("text", "names")
 
 
 def _scanner(windows: Broadcast):
@@ -102,16 +131,18 @@ def mark(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: i
     ``spans`` has the first word and the word after the last of each run of
     hit words, one after the other; ``items`` the ids of the items found, as
     sorted strings. Items without an id mark words but aren't listed; repeated
-    items count once. A null text has no words.
+    items count once. A null text has no words. Texts of any length are
+    scanned whole; repeated rows are each marked.
     """
     spark = docs.sparkSession
     bound_arrow_batches(spark)
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    known = saved(merged(benchmark))
+    size = known.agg(F.sum(F.octet_length("text") + 10 * F.size("names"))).first()[0] or 0
     passes = size // block_bytes + 1
-    part = F.pmod(F.xxhash64("text"), F.lit(passes))
+    part = F.pmod(F.xxhash64("text", "names"), F.lit(passes))
     marked = docs.select(F.struct("*").alias("document"), F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("spans"), F.array().cast("array<string>").alias("items"))
     for k in range(passes):
-        rows = benchmark.where(part == k).select(F.col("item_id").cast("string"), "text").collect()  # about block_bytes
+        rows = known.where(part == k).collect()  # about block_bytes
         windows = spark.sparkContext.broadcast(WindowSet([tuple(r) for r in rows], window))
 
         marked = marked.withColumn("found", _scanner(windows)("document.text", "spans", "items")).select("document", "found.*")
