@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,6 +48,41 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def write_csv_file(df: DataFrame, path: str) -> None:
+    """Write ``df`` as one new UTF-8 CSV file named ``path``, of any size.
+
+    Spark writes the records in parts, and one task for each part copies it to
+    its place in the file, so no task handles the whole. That takes a folder
+    that all machines mount; other stores can't be written at several places
+    at once, so there one task writes ``path`` as a folder with a single file.
+    """
+    spark = df.sparkSession
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = file.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(file):
+        raise FileExistsError(path)
+    if store.getUri().getScheme() != "file":
+        return write_csv(df.coalesce(1), path)
+    store.mkdirs(file.getParent())
+    target = store.makeQualified(file).toUri().getPath()
+
+    def copy(place: tuple[str, int]) -> None:
+        part, start = place
+        with open(part, "rb") as source, open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as whole:
+            whole.seek(start)
+            shutil.copyfileobj(source, whole)
+
+    with scratch_dir(spark, "csv-parts") as parts:
+        write_csv(df.limit(0), f"{parts}/0-header")
+        df.write.options(**CSV_WRITE_OPTIONS | {"header": "false"}).csv(f"{parts}/1-records")
+        written = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(parts).select("path", "length")
+        places, start = [], 0
+        for name, length in sorted(written.collect()):  # a row for each part
+            places.append((spark._jvm.org.apache.hadoop.fs.Path(name).toUri().getPath(), start))
+            start += length
+        spark.sparkContext.parallelize(places, len(places)).foreach(copy)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,

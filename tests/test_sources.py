@@ -119,6 +119,26 @@ def test_write_csv_round_trip(spark, scratch):
             assert f.readline().startswith("row_id,day,month")
 
 
+def test_one_csv_file_is_written_by_several_tasks(spark, scratch):
+    df = spark.range(0, 50, 1, 5).select("id", F.when(F.col("id") % 3 > 0, F.lit('a "b",\r\né')).alias("some text"))
+    sinks.write_csv(df.coalesce(1), f"{scratch}/folder")
+    spark.sparkContext.setJobGroup("one-file", "")
+    try:
+        sinks.write_csv_file(df, f"{scratch}/new/one.csv")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    with open(glob.glob(f"{scratch}/folder/part-*")[0], "rb") as expected, open(f"{scratch}/new/one.csv", "rb") as got:
+        assert got.read() == expected.read()
+    status = spark.sparkContext.statusTracker()
+    tasks = [status.getStageInfo(s).numTasks for j in status.getJobIdsForGroup("one-file") for s in status.getJobInfo(j).stageIds]
+    assert tasks.count(5) == 1 and max(tasks) == 6  # five parts written, then copied with the header
+    with pytest.raises(FileExistsError):
+        sinks.write_csv_file(df, f"{scratch}/new/one.csv")
+    sinks.write_csv_file(df.limit(0), f"{scratch}/none.csv")
+    with open(f"{scratch}/none.csv", encoding="utf-8") as f:
+        assert f.read() == "id,some text\n"
+
+
 def test_write_with_audit_copies_incomplete_rows_and_counts(spark, scratch):
     df = spark.createDataFrame(ODD_FEATURES, FEATURES_WITH_KEY)
     counts = sinks.write_with_audit(df, f"{scratch}/main", f"{scratch}/audit")
