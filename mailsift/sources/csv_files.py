@@ -7,14 +7,15 @@ landed file has its own header and column order, so files are parsed one
 by one inside ``mapInPandas`` with Python's ``csv`` module, which also
 gives the exact quoting, blank-line and short-record rules of a Python CSV
 reader. Landed files are small, so each is read by one task;
-:func:`read_csv_text` shares larger ones among several. All later work on the
-records is Spark expressions.
+:func:`read_csv_text` and :func:`read_table_csv` share larger ones among
+several. All later work on the records is Spark expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -106,41 +107,61 @@ def choose_fields(records: DataFrame, names: Sequence[str], na_values: Sequence[
     return nullify_tokens(records.where("record_no > 0").select(*map(col, keep), *map(cell, names)), names, na_values)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Columns of UTF-8 CSV files of any size, chosen by header name: path, record_no and ``columns`` as text.
+def _survey(lines: DataFrame, encoding: str | None = None) -> tuple[dict[str, list[str]], dict[tuple[str, int], tuple[bool, int]], bool]:
+    """Each file's header, how each of its splits begins, and whether any record crosses a split's edge.
 
-    Several tasks share a large file. Where a split begins can't be told from
-    itself, as it may be within a quoted field with line breaks. So a first pass
-    counts each split's records for both cases, a running total over the splits
-    of a file (a row for each, on Spark's driver) says which case holds, and then
-    each task reads its records with the ``csv`` module. Records that cross an
-    edge are put together from their parts. The rules are those of
-    :func:`parse_csv_files` with its defaults.
+    Where a split begins can't be told from itself, as it may be within a quoted
+    field with line breaks. So each split's records are counted for both cases,
+    and a running total over the splits of a file (a row for each, on Spark's
+    driver) says which case holds.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text(path)
-    lines = text.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
-    survey = lines.mapInPandas(csv_tasks.survey_splits, "path string, start long, header array<string>, records0 long, quoted0 boolean, records1 long, quoted1 boolean")
-    begins, places = {}, {}
-    for row in sorted(survey.collect(), key=lambda r: (r["path"], r["start"])):
-        if row["path"] not in places:
-            header = list(row["header"] or [])
-            if absent := [c for c in columns if c not in header]:
-                raise MissingColumnError(f"CSV file {row['path']!r}: header {header!r} lacks column(s) {absent!r}")
-            if twice := [c for c in columns if header.count(c) > 1]:
-                raise csv_tasks.RepeatedColumnError(f"CSV file {row['path']!r}: header {header!r} repeats column(s) {twice!r}")
-            places[row["path"]] = [header.index(c) for c in columns]
-            quoted, number = False, 0
-        begins[row["path"], row["start"]] = quoted, number, places[row["path"]]
+    found = lines.mapInPandas(
+        partial(csv_tasks.survey_splits, encoding=encoding),
+        "path string, start long, header array<string>, records0 long, quoted0 boolean, records1 long, quoted1 boolean",
+    )
+    headers, begins, crossing = {}, {}, False
+    for row in sorted(found.collect(), key=lambda r: (r["path"], r["start"])):
+        path = row["path"]
+        if path not in headers:
+            headers[path], quoted, number = list(row["header"] or []), False, 0
+        elif number <= quoted:
+            raise MissingColumnError(f"CSV file {path!r}: its header doesn't end within the first split of the file")
+        begins[path, row["start"]] = quoted, number
         number += row[f"records{quoted:d}"]
         quoted = row[f"quoted{quoted:d}"]
+        crossing |= quoted
+    return headers, begins, crossing
+
 
-    parse = partial(csv_tasks.parse_splits, begins=begins, columns=columns)
-    schema = "path string, record_no long" + "".join(f", `{c}` string" for c in columns)
+def _parse(lines: DataFrame, begins: dict, crossing: bool, places: dict[str, list[int | None]], missing: str | None, encoding: str | None = None) -> DataFrame:
+    """Path, record_no and cells of every record; those that cross an edge are put together from their parts."""
+    parse = partial(csv_tasks.parse_splits, begins=begins, places=places, missing=missing, encoding=encoding)
+    schema = "path string, record_no long, cells array<string>"
     whole = lines.mapInPandas(partial(parse, pieces=False), schema)
-    if not any(quoted for quoted, _, _ in begins.values()):
+    if not crossing:
         return whole
-    pieces = lines.mapInPandas(partial(parse, pieces=True), "path string, record_no long, start long, piece string")
-    return whole.union(pieces.groupBy("path", "record_no").applyInPandas(partial(csv_tasks.join_pieces, places=places, columns=columns), schema))
+    pieces = lines.mapInPandas(partial(parse, pieces=True), "path string, record_no long, start long, piece string").where("record_no > 0")
+    return whole.union(pieces.groupBy("path", "record_no").applyInPandas(partial(csv_tasks.join_pieces, places=places, missing=missing), schema))
+
+
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Columns of UTF-8 CSV files of any size, chosen by header name: path, record_no and ``columns`` as text.
+
+    Several tasks share a large file. A first pass finds how each split begins,
+    then each task reads its records with the ``csv`` module. The rules are those
+    of :func:`parse_csv_files` with its defaults.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = text.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+    headers, begins, crossing = _survey(lines)
+    for file, header in headers.items():
+        if absent := [c for c in columns if c not in header]:
+            raise MissingColumnError(f"CSV file {file!r}: header {header!r} lacks column(s) {absent!r}")
+        if twice := [c for c in columns if header.count(c) > 1]:
+            raise csv_tasks.RepeatedColumnError(f"CSV file {file!r}: header {header!r} repeats column(s) {twice!r}")
+    places = {file: [header.index(c) for c in columns] for file, header in headers.items()}
+    records = _parse(lines, begins, crossing, places, "")
+    return records.select("path", "record_no", *(F.col("cells")[i].alias(c) for i, c in enumerate(columns)))
 
 
 def read_messages_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -160,13 +181,31 @@ def read_table_csv(
     null for its records. Names are normalised. The files are decoded as
     ``encoding`` whatever their real encoding, so a UTF-8 file read as ISO-8859-1
     shows each accented letter as two characters. Line breaks inside quoted
-    fields are kept as written.
+    fields are kept as written. A UTF-8 byte-order mark is skipped.
+
+    Several tasks share a large file, as in :func:`read_csv_text`. Only encodings
+    that write a line break as several bytes (UTF-16) need a task for each whole file.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
     stored = run_dir(spark, "csv-records")
-    read_fields(files, key="path", encoding=encoding).write.parquet(stored)
-    records = spark.read.parquet(stored)
-    return choose_fields(records, field_names(records, "path"), na_values, keep=())
+    if len("\n".encode(encoding)) > 1:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
+        read_fields(files, key="path", encoding=encoding).write.parquet(stored)
+        records = spark.read.parquet(stored)
+        return choose_fields(records, field_names(records, "path"), na_values, keep=())
+
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    lines = text.select(F.col("value").cast("binary"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+    headers, begins, crossing = _survey(lines, encoding)
+    for file, header in headers.items():
+        if clashing := name_rules.clashing_names(header):
+            raise csv_tasks.RepeatedColumnError(f"CSV file {file!r}: header {header!r} repeats column(s) {clashing!r} once names are normalised")
+    own = {file: [name_rules.normalize_name(name) for name in header] for file, header in headers.items()}
+    names = [name for name in dict.fromkeys(chain.from_iterable(own.values())) if name]
+    normalized_names(names)  # fails if names of several files differ only in case
+    places = {file: [has.index(name) if name in has else None for name in names] for file, has in own.items()}
+    _parse(lines, begins, crossing, places, None, encoding).write.parquet(stored)
+    cells = spark.read.parquet(stored).select(*(F.col("cells")[i].alias(name) for i, name in enumerate(names)))
+    return nullify_tokens(cells, names, na_values)
 
 
 def load_landed_table(files: DataFrame, path: str, na_values: Sequence[str] = LOAD_TOKENS) -> DataFrame:

@@ -10,7 +10,9 @@ from __future__ import annotations
 import csv
 import io
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 
@@ -109,90 +111,108 @@ def field_batches(batches: Iterator[pd.DataFrame], encoding: str) -> Iterator[pd
         yield pd.DataFrame(buf)
 
 
-def splits(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, int, list[str]]]:
-    """File, first byte and lines of each file split that a task reads."""
-    at, lines = None, []
+def file_lines(batches: Iterator[pd.DataFrame], encoding: str | None) -> Iterator[tuple[tuple[str, int], str]]:
+    """Each line of file splits after its file and the split's first byte.
+
+    Lines are text without their breaks, which become LF, or with an ``encoding``
+    the bytes between LFs, whose other breaks are kept.
+    """
     for pdf in batches:
-        for (path, start), part in pdf.groupby(["path", "start"], sort=False):
-            if at != (path, start):
-                if at is not None:
-                    yield *at, lines
-                at, lines = (path, start), []
-            lines += part["value"].tolist()
-    if at is not None:
-        yield *at, lines
+        for path, start, value in zip(pdf["path"], pdf["start"], pdf["value"]):
+            line = f"{value if encoding is None else bytes(value).decode(encoding)}\n"
+            for part in io.StringIO(line, newline="") if "\r" in line else (line,):
+                yield (path, start), part
+
+
+def splits(batches: Iterator[pd.DataFrame], encoding: str | None) -> Iterator[tuple[str, int, Iterator[str]]]:
+    """File, first byte and lines of each file split that a task reads."""
+    for (path, start), lines in groupby(file_lines(batches, encoding), itemgetter(0)):
+        yield path, start, map(itemgetter(1), lines)
 
 
-def split_records(lines: list[str], quoted: bool) -> Iterator[tuple[int, int, list[str]]]:
-    """First line, line after the last, and fields of each record of a split.
+def split_records(lines: Iterable[str], quoted: bool, brief: bool = False) -> Iterator[tuple[list[str], list[str], bool]]:
+    """Fields and lines of each record of a split, and whether the split leaves it open.
 
-    ``quoted`` says that the split begins within a quoted field. The last
-    record is left open by the split if its end is beyond the last line.
+    ``quoted`` says that the split begins within a quoted field. With ``brief``,
+    lines that only lengthen a quoted field are left out, except in the first
+    record of a split that doesn't begin in one; so a long field takes no memory.
     """
+    taken: list[str] = []
+    over, whole = False, not (brief and quoted)
 
     def fed() -> Iterator[str]:
-        for i, line in enumerate(lines):
-            yield f'"{line}\n' if quoted and not i else f"{line}\n"
+        nonlocal over
+        mark = '"' if quoted else ""
+        for line in lines:
+            if whole or '"' in line or not (taken or mark):
+                taken.append(line)
+                yield mark + line
+                mark = ""
+        over = True
         yield "end\n"  # becomes a record of its own unless a quoted field is open
 
-    reader, start = csv.reader(fed()), 0
-    for row in reader:
-        if start < len(lines):
-            yield start, reader.line_num, row
-        start = reader.line_num
+    for row in csv.reader(fed()):
+        if taken:
+            yield row, taken, over
+            taken.clear()
+            whole = whole and not (brief and row)
 
 
-def survey_splits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def survey_splits(batches: Iterator[pd.DataFrame], encoding: str | None = None) -> Iterator[pd.DataFrame]:
     """What each split comes to if it begins outside a quoted field (0) or within one (1): records begun, and whether it ends in one."""
     csv.field_size_limit(sys.maxsize)
-    for path, start, lines in splits(batches):
-        out = {"path": path, "start": start, "header": None}
+    for path, start, lines in splits(batches, encoding):
+        out, lines = {"path": path, "start": start, "header": None}, list(lines)
         for quoted in (False, True):
-            count, end = 0, 0
-            for first, end, row in split_records(lines, quoted):
-                if quoted and not first:
-                    continue  # the rest of a record that began earlier
-                if row and not count and not start and not quoted:
-                    out["header"] = row if end <= len(lines) else None
-                count += bool(row)
-            out |= {f"records{quoted:d}": count, f"quoted{quoted:d}": end > len(lines)}
+            count, is_open, rest = 0, quoted, quoted
+            for row, _, is_open in split_records(lines, quoted, brief=True):
+                if not rest:  # else it is the rest of a record that began earlier
+                    if row and not count and not start and not quoted:
+                        out["header"] = None if is_open else row
+                    count += bool(row)
+                rest = False
+            out |= {f"records{quoted:d}": count, f"quoted{quoted:d}": is_open}
         yield pd.DataFrame([out])
 
 
-def parse_splits(batches: Iterator[pd.DataFrame], begins: dict, columns: Sequence[str], pieces: bool) -> Iterator[pd.DataFrame]:
-    """Records of file splits: path, record_no, then ``columns``; or, with ``pieces``, the parts of those that cross a split's edge.
+def parse_splits(
+    batches: Iterator[pd.DataFrame], begins: dict, places: dict[str, list[int | None]], missing: str | None, pieces: bool, encoding: str | None = None
+) -> Iterator[pd.DataFrame]:
+    """Records of file splits: path, record_no and cells; or, with ``pieces``, the parts of those that cross a split's edge.
 
-    ``begins`` has for each split whether it begins within a quoted field, the
-    number of the next record, and where each column stands. Parts have the
-    number of their record and the split's first byte, by which they are put together.
+    ``begins`` has for each split whether it begins within a quoted field and the
+    number of the next record, ``places`` for each file where the wanted cells
+    stand. Parts have the number of their record and the split's first byte, by
+    which they are put together.
     """
     csv.field_size_limit(sys.maxsize)
-    for path, start, lines in splits(batches):
-        quoted, number, places = begins[path, start]
-        out = []
-        for first, end, row in split_records(lines, quoted):
-            rest = quoted and not first
-            crosses = rest or end > len(lines)
+    for path, start, lines in splits(batches, encoding):
+        rest, number = begins[path, start]
+        out, chars = [], 0
+        for row, own, is_open in split_records(lines, rest):
+            crosses = rest or is_open
             if pieces and crosses:
-                out.append((path, number - 1 if rest else number, start, "".join(f"{line}\n" for line in lines[first:end])))
+                out.append((path, number - 1 if rest else number, start, "".join(own)))
             elif not pieces and not crosses and number and row:
-                out.append((path, number, *chosen(row, places)))
+                out.append((path, number, chosen(row, places[path], missing)))
+                chars += sum(map(len, row))
             number += bool(row) and not rest
-            if len(out) >= CHUNK_ROWS:
+            rest = False
+            if len(out) >= CHUNK_ROWS or chars >= CHUNK_CHARS:
                 yield pd.DataFrame(out)
-                out = []
+                out, chars = [], 0
         if out:
             yield pd.DataFrame(out)
 
 
-def chosen(row: list[str], places: Sequence[int]) -> list[str]:
-    """The fields at some places; one that a short record lacks is ''."""
-    return [row[i] if i < len(row) else "" for i in places]
+def chosen(row: list[str], places: Sequence[int | None], missing: str | None) -> list[str | None]:
+    """The fields at some places; one that a short record or the whole file lacks is ``missing``."""
+    return [row[i] if i is not None and i < len(row) else missing for i in places]
 
 
-def join_pieces(pdf: pd.DataFrame, places: dict[str, list[int]], columns: Sequence[str]) -> pd.DataFrame:
+def join_pieces(pdf: pd.DataFrame, places: dict[str, list[int | None]], missing: str | None) -> pd.DataFrame:
     """One record from its parts in several splits."""
     csv.field_size_limit(sys.maxsize)
     path, number = pdf["path"].iloc[0], pdf["record_no"].iloc[0]
     row = next(csv.reader(io.StringIO("".join(pdf.sort_values("start")["piece"]), newline="")))
-    return pd.DataFrame([(path, number, *chosen(row, places[path]))], columns=["path", "record_no", *columns])
+    return pd.DataFrame([(path, number, chosen(row, places[path], missing))], columns=["path", "record_no", "cells"])

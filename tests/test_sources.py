@@ -243,6 +243,42 @@ def test_tasks_that_share_a_file_read_what_one_task_reads(spark, scratch, seed):
             spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_tasks_that_share_a_table_file_keep_its_line_breaks(spark, scratch, seed):
+    # Made up for this test: one file's last quote is left open on purpose.
+    data = odd_csv(seed).replace(b",label,", b",path,") + b'last,"never closed\r\n' * (seed % 2)
+    os.makedirs(f"{scratch}/t")
+    for name, content in (("a.csv", data), ("b.csv", b"Extra,Label\r\nNA,x\r\n")):
+        with open(f"{scratch}/t/{name}", "wb") as f:
+            f.write(content)
+    names = ["Label", "Email_Subject", "path", "Email_Content", "Extra"]
+    whole = choose_fields(read_fields(files(spark, data, b"Extra,Label\r\nNA,x\r\n")), names, keep=())
+    expected = sorted(map(tuple, whole.collect()), key=repr)
+    for size in ("100000", "700", "97"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        try:
+            got = read_table_csv(spark, f"{scratch}/t")
+            assert got.columns == names and sorted(map(tuple, got.collect()), key=repr) == expected
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_a_large_table_file_is_shared_among_tasks(spark, scratch, monkeypatch):
+    with open(f"{scratch}/one.csv", "w", encoding="utf-8") as f:
+        f.write("Day,Text\n" + "Monday,x\n" * 2000)
+    monkeypatch.setattr("mailsift.sources.csv_files.run_dir", lambda spark, name: f"{scratch}/{name}")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        assert read_table_csv(spark, f"{scratch}/one.csv").count() == 2000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(glob.glob(f"{scratch}/csv-records/part-*")) >= 5  # one for each task that read a part of the file, of 4,000 bytes at most
+
+
 def test_results_are_replaced_only_when_complete(spark, scratch):
     table = spark.range(3)
     sinks.replace_tables({"a": table, "b": table}, f"{scratch}/out")
